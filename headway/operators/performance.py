@@ -116,10 +116,10 @@ def score_predictions(raw_updates: DataFrame, raw_stop_times: DataFrame,
 def lenient_stop_times(raw: DataFrame) -> DataFrame:
     """``stg_stop_times`` where unparsable parts become null instead of failing."""
     def part(c, n):
-        return F.try_cast(F.split_part(F.col(c), F.lit(":"), F.lit(n)), "int")
+        return F.split_part(F.col(c), F.lit(":"), F.lit(n)).try_cast("int")
     return raw.select(
         "trip_id", "stop_id",
-        F.try_cast(F.col("stop_sequence"), "int").alias("stop_sequence"),
+        F.col("stop_sequence").try_cast("int").alias("stop_sequence"),
         part("arrival_time", 1).alias("arrival_hour"),
         part("arrival_time", 2).alias("arrival_minute"),
         part("arrival_time", 3).alias("arrival_second"),
