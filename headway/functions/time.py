@@ -11,7 +11,11 @@ the query instead of turning silently into null.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def epoch_ntz() -> Column:
+    """The Unix epoch as a ``timestamp_ntz`` literal."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c):
@@ -20,7 +24,7 @@ def _col(c):
 
 def epoch_to_ntz(seconds) -> Column:
     """Epoch seconds as the UTC wall-clock time."""
-    return F.timestamp_add("SECOND", _col(seconds), EPOCH_NTZ)
+    return F.timestamp_add("SECOND", _col(seconds), epoch_ntz())
 
 
 def utc_to_local(ts, tz: str) -> Column:
@@ -40,7 +44,7 @@ def local_to_epoch(ts, tz: str) -> Column:
     by the gap, which is the same instant as reading it with the offset in
     force before the change.
     """
-    return seconds_between(EPOCH_NTZ, F.convert_timezone(F.lit(tz), F.lit("UTC"), _col(ts)))
+    return seconds_between(epoch_ntz(), F.convert_timezone(F.lit(tz), F.lit("UTC"), _col(ts)))
 
 
 def clock_part(text, n: int) -> Column:

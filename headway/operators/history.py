@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from headway.functions.time import EPOCH_NTZ, seconds_between
+from headway.functions.time import epoch_ntz, seconds_between
 from headway.schemas import FEED_COLUMNS, HISTORY_COLUMNS, VISIT_KEYS
 
 # Tie-break order for "the latest prediction of a visit": feed time, load
@@ -115,7 +115,7 @@ def ingest_lag_by_load(history: DataFrame) -> DataFrame:
         F.min(positive).alias("min_feed_timestamp"),
         F.max(positive).alias("max_feed_timestamp"),
     )
-    load_epoch = seconds_between(EPOCH_NTZ, F.date_trunc("second", F.col("ingested_at")))
+    load_epoch = seconds_between(epoch_ntz(), F.date_trunc("second", F.col("ingested_at")))
     return loads.withColumn("lag_seconds", load_epoch - F.col("max_feed_timestamp"))
 
 
