@@ -32,19 +32,63 @@ def utc_to_local(ts, tz: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), _col(ts))
 
 
+def wall_seconds(seconds, tz: str) -> Column:
+    """Epoch seconds as the local wall clock of ``tz``, counted in seconds since 1970-01-01 00:00.
+
+    ``from_utc_timestamp`` works on the instant itself, so the value does not
+    depend on the session zone; it is much cheaper per row than converting
+    ``timestamp_ntz`` values between zones.
+    """
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(_col(seconds)), tz))
+
+
+def wall_to_ntz(wall) -> Column:
+    """Wall-clock seconds since 1970-01-01 00:00 as a ``timestamp_ntz``."""
+    return F.timestamp_add("SECOND", _col(wall), epoch_ntz())
+
+
 def epoch_to_local(seconds, tz: str) -> Column:
     """Epoch seconds as the local wall-clock time of ``tz``; null stays null."""
-    return utc_to_local(epoch_to_ntz(seconds), tz)
+    return wall_to_ntz(wall_seconds(seconds, tz))
+
+
+def wall_to_epoch(wall, tz: str) -> Column:
+    """Wall-clock seconds of ``tz`` read as an instant, in epoch seconds.
+
+    A wall time inside the hour skipped at the spring change is read with the
+    offset in force before the change.
+    """
+    return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(_col(wall)), tz))
 
 
 def local_to_epoch(ts, tz: str) -> Column:
-    """A wall-clock time of ``tz`` read as an instant, in epoch seconds.
+    """A ``timestamp_ntz`` wall-clock time of ``tz`` read as an instant, in epoch seconds."""
+    return wall_to_epoch(seconds_between(epoch_ntz(), ts), tz)
+
+
+def service_day(text) -> Column:
+    """Days since 1970-01-01 of a ``yyyyMMdd`` service date; malformed text fails the query.
 
-    A wall time inside the hour skipped at the spring change is moved forward
-    by the gap, which is the same instant as reading it with the offset in
-    force before the change.
+    Built from the three digit groups, which is several times cheaper per row
+    than a pattern-based parse; ANSI casts and ``make_date`` reject
+    non-digits and impossible dates, and the length check rejects the rest.
     """
-    return seconds_between(epoch_ntz(), F.convert_timezone(F.lit(tz), F.lit("UTC"), _col(ts)))
+    s = _col(text)
+    day = F.make_date(F.substring(s, 1, 4).cast("int"), F.substring(s, 5, 2).cast("int"),
+                      F.substring(s, 7, 2).cast("int"))
+    return (F.when(s.isNull(), F.lit(None).cast("int"))
+            .when(F.length(s) == 8, F.unix_date(day))
+            .otherwise(F.raise_error(F.concat(F.lit("malformed service date: "), s)).cast("int")))
+
+
+def try_service_day(text) -> Column:
+    """``service_day``, but null for text that is not a ``yyyyMMdd`` date."""
+    return F.unix_date(F.try_to_date(_col(text), "yyyyMMdd"))
+
+
+def hour_of_wall(wall) -> Column:
+    """Hour of day, 0 to 23, of wall-clock seconds."""
+    return F.floor(F.pmod(_col(wall), F.lit(86400)) / 3600).cast("int")
 
 
 def clock_part(text, n: int) -> Column:

@@ -48,7 +48,8 @@ def dst_shifted_events(updates: DataFrame, stop_times: DataFrame,
                        tz: str = DEFAULT_TIMEZONE) -> DataFrame:
     """Per service date and shift: events whose wall-clock delay differs from elapsed time."""
     scored = with_elapsed_delay(
-        measured(score_predictions(updates, stop_times, tz, extra=["start_date", "arrival_time"])),
+        measured(score_predictions(updates, stop_times, tz,
+                                   extra=["start_date", "arrival_time", "scheduled_arrival_wall"])),
         tz)
     shift = F.col("arrival_delay_seconds") - F.col("elapsed_delay_seconds")
     return (scored.select("start_date", shift.alias("shift_seconds"))

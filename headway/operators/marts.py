@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from headway import DEFAULT_TIMEZONE, EARLY_SECONDS, LATE_SECONDS
 from headway.functions.rounding import round_ratio
-from headway.functions.time import scheduled_hour
 from headway.operators.measures import (
     MEASURE_COLUMNS, delay_counts, exact_percentiles, measured, on_time_measures,
 )
@@ -36,9 +35,8 @@ def route_mart(perf: DataFrame, delay: str = "arrival_delay_seconds") -> DataFra
 
 
 def hour_mart(perf: DataFrame) -> DataFrame:
-    """The five measures per scheduled hour of a scored table, by hour."""
-    hourly = perf.withColumn("scheduled_hour", scheduled_hour("scheduled_arrival_timestamp"))
-    return order_by_hour(on_time_measures(hourly, ["scheduled_hour"]))
+    """The five measures per scheduled hour of a scored table (with ``scheduled_hour``), by hour."""
+    return order_by_hour(on_time_measures(perf, ["scheduled_hour"]))
 
 
 def on_time_performance_by_route(updates: DataFrame, stop_times: DataFrame,
@@ -50,7 +48,7 @@ def on_time_performance_by_route(updates: DataFrame, stop_times: DataFrame,
 def on_time_performance_by_hour(updates: DataFrame, stop_times: DataFrame,
                                 tz: str = DEFAULT_TIMEZONE) -> DataFrame:
     """Per scheduled hour of day (25:30:00 falls in hour 1): the five measures."""
-    return hour_mart(score_predictions(updates, stop_times, tz))
+    return hour_mart(score_predictions(updates, stop_times, tz, extra=["scheduled_hour"]))
 
 
 def _service_date():
@@ -60,7 +58,7 @@ def _service_date():
 def on_time_by_keys(updates: DataFrame, stop_times: DataFrame, keys, derived=None,
                     tz: str = DEFAULT_TIMEZONE) -> DataFrame:
     """The five measures grouped by ``keys``; ``derived`` maps new key names to columns."""
-    scored = score_predictions(updates, stop_times, tz, extra=["start_date"])
+    scored = score_predictions(updates, stop_times, tz, extra=["start_date", "scheduled_hour"])
     if derived:
         scored = scored.withColumns(derived)
     return on_time_measures(scored, keys)
@@ -68,8 +66,7 @@ def on_time_by_keys(updates: DataFrame, stop_times: DataFrame, keys, derived=Non
 
 def on_time_by_route_and_hour(updates, stop_times, tz=DEFAULT_TIMEZONE):
     """Route-by-hour grid of the five measures."""
-    return on_time_by_keys(updates, stop_times, ["route_id", "scheduled_hour"],
-                           {"scheduled_hour": scheduled_hour("scheduled_arrival_timestamp")}, tz)
+    return on_time_by_keys(updates, stop_times, ["route_id", "scheduled_hour"], None, tz)
 
 
 def on_time_by_route_and_direction(updates, stop_times, tz=DEFAULT_TIMEZONE):
@@ -143,8 +140,8 @@ def on_time_by_route_min_events(updates, stop_times, min_events: int = 100,
 
 def elapsed_delay_by_route(updates, stop_times, tz=DEFAULT_TIMEZONE):
     """Route measures on truly elapsed seconds instead of wall-clock seconds."""
-    scored = with_elapsed_delay(score_predictions(updates, stop_times, tz,
-                                                  extra=["arrival_time"]), tz)
+    scored = with_elapsed_delay(score_predictions(
+        updates, stop_times, tz, extra=["arrival_time", "scheduled_arrival_wall"]), tz)
     scored = scored.withColumn(
         "elapsed_delay_seconds",
         F.when(F.col("arrival_delay_seconds").isNotNull(), F.col("elapsed_delay_seconds")))

@@ -5,8 +5,16 @@ Every prediction is joined to every scheduled call of the same trip and stop
 schedule under ``spark.sql.autoBroadcastJoinThreshold`` (and AQE re-checking
 the real size at run time) it is a broadcast hash join and the history is
 never shuffled; beyond it, a sort-merge join on ``(trip_id, stop_id)`` whose
-skewed partitions AQE splits.  Dates and clocks are parsed after the join, so
-an unmatched prediction with an empty ``start_date`` does no harm.
+skewed partitions AQE splits.
+
+Times are carried as *wall-clock seconds*: seconds since 1970-01-01 00:00 on
+the local clock.  The predicted side is ``from_utc_timestamp`` of the epoch
+(cheap and independent of the session zone), the scheduled side is the
+service day times 86,400 plus the clock offset, so ``25:30:00`` lands at
+01:30 of the next day.  A delay is one subtraction of two longs, and the
+``timestamp_ntz`` columns are only built when they are selected.  Dates and
+clocks are parsed after the join, so an unmatched prediction with an empty
+``start_date`` does no harm.
 """
 
 from __future__ import annotations
@@ -18,8 +26,8 @@ from pyspark.sql import functions as F
 
 from headway import DEFAULT_TIMEZONE
 from headway.functions.time import (
-    add_seconds, clock_seconds, epoch_to_local, local_to_epoch, seconds_between,
-    service_midnight,
+    clock_seconds, hour_of_wall, service_day, try_service_day, wall_seconds, wall_to_epoch,
+    wall_to_ntz,
 )
 from headway.operators.staging import stg_stop_times
 
@@ -30,105 +38,108 @@ PERFORMANCE_COLUMNS = [
     "scheduled_departure_timestamp", "actual_departure_timestamp", "departure_delay_seconds",
 ]
 
-_CLOCKS = ["arrival_hour", "arrival_minute", "arrival_second",
-           "departure_hour", "departure_minute", "departure_second"]
+# Extra columns ``score_predictions`` can carry besides history columns.
+WALL_COLUMNS = ["scheduled_arrival_wall", "actual_arrival_wall", "scheduled_hour"]
 
 
 def match_schedule(updates: DataFrame, calls: DataFrame, by_sequence: bool = False) -> DataFrame:
-    """Inner, many-to-many join of predictions to staged calls.
+    """Inner, many-to-many join of predictions to scheduled calls.
 
-    ``calls`` is ``stg_stop_times`` output.  With ``by_sequence`` the
-    prediction's ``stop_sequence`` must also equal the call's.
+    ``calls`` has ``trip_id, stop_id, stop_sequence`` and clock offsets.  With
+    ``by_sequence`` the prediction's ``stop_sequence`` must also equal the call's.
     """
-    keys = ["trip_id", "stop_id"]
     if by_sequence:
         calls = calls.withColumnRenamed("stop_sequence", "scheduled_sequence")
         cond = [updates.trip_id == calls.trip_id, updates.stop_id == calls.stop_id,
                 updates.stop_sequence == calls.scheduled_sequence]
         return (updates.join(calls, cond, "inner")
                 .drop(calls.trip_id).drop(calls.stop_id).drop("scheduled_sequence"))
-    return updates.join(calls.drop("stop_sequence"), keys, "inner")
+    return updates.join(calls.drop("stop_sequence"), ["trip_id", "stop_id"], "inner")
+
+
+def scheduled_offsets(staged_calls: DataFrame) -> DataFrame:
+    """Staged calls reduced to ``trip_id, stop_id, stop_sequence`` and two clock offsets in seconds."""
+    return staged_calls.select(
+        "trip_id", "stop_id", "stop_sequence",
+        clock_seconds("arrival_hour", "arrival_minute", "arrival_second").alias("arrival_offset"),
+        clock_seconds("departure_hour", "departure_minute", "departure_second")
+        .alias("departure_offset"))
 
 
 def anchor_schedule(joined: DataFrame, lenient: bool = False) -> DataFrame:
-    """Scheduled arrival and departure as service-date midnight plus the clock offset.
+    """Scheduled arrival and departure as wall-clock seconds: service day plus clock offset.
 
-    ``25:30:00`` lands at 01:30 of the next day.  With ``lenient`` a malformed
-    ``start_date`` gives null instead of failing.
+    With ``lenient`` a malformed ``start_date`` gives null instead of failing.
     """
-    if lenient:
-        midnight = F.try_to_date(F.col("start_date"), "yyyyMMdd").cast("timestamp_ntz")
-    else:
-        midnight = service_midnight("start_date")
+    day = try_service_day("start_date") if lenient else service_day("start_date")
+    midnight = day.cast("long") * 86400
     return joined.withColumns({
-        "scheduled_arrival_timestamp": add_seconds(
-            midnight, clock_seconds("arrival_hour", "arrival_minute", "arrival_second")),
-        "scheduled_departure_timestamp": add_seconds(
-            midnight, clock_seconds("departure_hour", "departure_minute", "departure_second")),
+        "scheduled_arrival_wall": midnight + F.col("arrival_offset"),
+        "scheduled_departure_wall": midnight + F.col("departure_offset"),
     })
 
 
 def compute_delays(anchored: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Arrival and departure delay in wall-clock seconds; projects the model columns.
 
-    ``extra`` names further input columns to carry along (such as
-    ``start_date``).
+    ``extra`` names further columns to carry along (history columns, or the
+    wall-clock columns of ``WALL_COLUMNS``).
     """
     return anchored.withColumns({
-        "arrival_delay_seconds": seconds_between("scheduled_arrival_timestamp",
-                                                 "actual_arrival_timestamp"),
-        "departure_delay_seconds": seconds_between("scheduled_departure_timestamp",
-                                                   "actual_departure_timestamp"),
+        "arrival_delay_seconds": F.col("actual_arrival_wall") - F.col("scheduled_arrival_wall"),
+        "departure_delay_seconds": F.col("actual_departure_wall")
+        - F.col("scheduled_departure_wall"),
+        "scheduled_arrival_timestamp": wall_to_ntz("scheduled_arrival_wall"),
+        "actual_arrival_timestamp": wall_to_ntz("actual_arrival_wall"),
+        "scheduled_departure_timestamp": wall_to_ntz("scheduled_departure_wall"),
+        "actual_departure_timestamp": wall_to_ntz("actual_departure_wall"),
+        "scheduled_hour": hour_of_wall("scheduled_arrival_wall"),
     }).select(*PERFORMANCE_COLUMNS, *extra)
 
 
+def lenient_stop_times(raw: DataFrame) -> DataFrame:
+    """``stg_stop_times`` where unparsable parts become null instead of failing."""
+    def part(c, n):
+        return F.split_part(F.col(c), F.lit(":"), F.lit(n)).try_cast("int")
+    return raw.select(
+        "trip_id", "stop_id",
+        F.col("stop_sequence").try_cast("int").alias("stop_sequence"),
+        part("arrival_time", 1).alias("arrival_hour"),
+        part("arrival_time", 2).alias("arrival_minute"),
+        part("arrival_time", 3).alias("arrival_second"),
+        part("departure_time", 1).alias("departure_hour"),
+        part("departure_time", 2).alias("departure_minute"),
+        part("departure_time", 3).alias("departure_second"),
+    )
+
+
 def score_predictions(raw_updates: DataFrame, raw_stop_times: DataFrame,
                       tz: str = DEFAULT_TIMEZONE, extra: Sequence[str] = (),
                       by_sequence: bool = False, lenient: bool = False) -> DataFrame:
     """Join, anchor and delay in one plan: ``int_trip_performance`` plus ``extra`` columns.
 
-    ``extra`` may name any history column (``start_date``, ``arrival_time``,
-    ``feed_timestamp`` ...).  With ``lenient``, epoch 0 counts as missing and
+    ``extra`` may name history columns (``start_date``, ``arrival_time`` ...)
+    and ``WALL_COLUMNS``.  With ``lenient``, epoch 0 counts as missing and
     unparsable dates or clocks give null delays instead of failing.
     """
     extra = list(extra)
     carry = ["trip_id", "route_id", "direction_id", "start_date", "stop_id", "stop_sequence",
-             "vehicle_id", "schedule_relationship", "arrival_time", "departure_time"]
-    carry += [c for c in extra if c not in carry]
-    updates = raw_updates.select(*carry)
+             "vehicle_id", "schedule_relationship"]
+    carry += [c for c in extra if c not in carry and c not in WALL_COLUMNS]
     arrival = F.col("arrival_time")
     departure = F.col("departure_time")
     if lenient:
         arrival = F.nullif(arrival, F.lit(0))
         departure = F.nullif(departure, F.lit(0))
-    updates = updates.withColumns({
-        "actual_arrival_timestamp": epoch_to_local(arrival, tz),
-        "actual_departure_timestamp": epoch_to_local(departure, tz),
-    })
-    if lenient:
-        calls = lenient_stop_times(raw_stop_times)
-    else:
-        calls = stg_stop_times(raw_stop_times)
-    joined = match_schedule(updates, calls, by_sequence=by_sequence)
+    updates = raw_updates.select(
+        *carry,
+        wall_seconds(arrival, tz).alias("actual_arrival_wall"),
+        wall_seconds(departure, tz).alias("actual_departure_wall"))
+    staged = lenient_stop_times(raw_stop_times) if lenient else stg_stop_times(raw_stop_times)
+    joined = match_schedule(updates, scheduled_offsets(staged), by_sequence=by_sequence)
     return compute_delays(anchor_schedule(joined, lenient=lenient), extra)
 
 
-def lenient_stop_times(raw: DataFrame) -> DataFrame:
-    """``stg_stop_times`` where unparsable parts become null instead of failing."""
-    def part(c, n):
-        return F.split_part(F.col(c), F.lit(":"), F.lit(n)).try_cast("int")
-    return raw.select(
-        "trip_id", "stop_id",
-        F.col("stop_sequence").try_cast("int").alias("stop_sequence"),
-        part("arrival_time", 1).alias("arrival_hour"),
-        part("arrival_time", 2).alias("arrival_minute"),
-        part("arrival_time", 3).alias("arrival_second"),
-        part("departure_time", 1).alias("departure_hour"),
-        part("departure_time", 2).alias("departure_minute"),
-        part("departure_time", 3).alias("departure_second"),
-    )
-
-
 def int_trip_performance(raw_updates: DataFrame, raw_stop_times: DataFrame,
                          tz: str = DEFAULT_TIMEZONE) -> DataFrame:
     """Every prediction matched to its scheduled calls, with arrival and departure delay."""
@@ -144,9 +155,10 @@ def int_trip_performance_by_sequence(raw_updates: DataFrame, raw_stop_times: Dat
 def with_elapsed_delay(scored: DataFrame, tz: str = DEFAULT_TIMEZONE) -> DataFrame:
     """Adds ``elapsed_delay_seconds``: predicted epoch minus the scheduled instant.
 
-    ``scored`` must carry ``arrival_time`` (see ``score_predictions(extra=...)``).
-    Unlike the wall-clock delay it is not off by an hour across a daylight-saving change.
+    ``scored`` must carry ``arrival_time`` and ``scheduled_arrival_wall`` (see
+    ``score_predictions(extra=...)``).  Unlike the wall-clock delay it is not
+    off by an hour across a daylight-saving change.
     """
     return scored.withColumn(
         "elapsed_delay_seconds",
-        F.col("arrival_time") - local_to_epoch("scheduled_arrival_timestamp", tz))
+        F.col("arrival_time") - wall_to_epoch("scheduled_arrival_wall", tz))

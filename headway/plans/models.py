@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway import DEFAULT_TIMEZONE
-from headway.functions.time import scheduled_hour
 from headway.operators.marts import order_by_hour, order_worst_first
 from headway.operators.measures import delay_counts, measures_from_counts
 from headway.operators.performance import int_trip_performance, score_predictions
@@ -39,8 +38,7 @@ def publish_models(updates: DataFrame, stop_times: DataFrame, stops: DataFrame |
 def build_marts(spark: SparkSession, updates: DataFrame, stop_times: DataFrame, marts_root: str,
                 tz: str = DEFAULT_TIMEZONE) -> str:
     """Scores all history once and publishes both marts as one new version under ``marts_root``."""
-    scored = score_predictions(updates, stop_times, tz).withColumn(
-        "scheduled_hour", scheduled_hour("scheduled_arrival_timestamp"))
+    scored = score_predictions(updates, stop_times, tz, extra=["scheduled_hour"])
     cube = delay_counts(scored, ["route_id", "scheduled_hour"])
     version = new_version(marts_root)
     cube.write.parquet(f"{version}/delay_counts")
