@@ -232,3 +232,23 @@ def current_archives(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
               .agg(F.max(F.struct("modification_time", "path"))["path"].alias("path")))
     current = archives.join(newest.select("path"), "path", "left_semi")
     return current, rejected
+
+
+def normalize_headers(df: DataFrame) -> DataFrame:
+    """Column names lower-cased, with a leading byte-order mark removed."""
+    return df.toDF(*[c.lstrip("﻿").strip().lower() for c in df.columns])
+
+
+def read_schedule_csv(spark, path: str, multi_line: bool = True) -> DataFrame:
+    """An extracted schedule CSV file (or folder of them): header names, every column text.
+
+    Quoted fields keep commas, doubled quotes and line breaks.  ``multi_line``
+    allows quoted line breaks but keeps each file in one task; turn it off for
+    a very large ``stop_times.txt`` without quoted line breaks so Spark can
+    split the file.  Empty fields and the null tokens become null.
+    """
+    df = (spark.read.option("header", "true").option("inferSchema", "false")
+          .option("multiLine", str(multi_line).lower()).option("escape", '"')
+          .option("encoding", "UTF-8").csv(path))
+    df = normalize_headers(df)
+    return df.select(*[null_tokens_to_null(F.col(c)).alias(c) for c in df.columns])

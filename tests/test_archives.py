@@ -65,3 +65,13 @@ def test_refresh_uses_newest_complete_archive(spark, scratch_dir):
     current, rejected = archives.current_archives(archives_df(spark))
     assert [r.path for r in current.collect()] == ["file:/s/feed/a.zip"]
     assert [r.path for r in rejected.collect()] == ["file:/s/feed/b.zip"]
+
+
+def test_extracted_members_read_back_with_spark_csv(spark, scratch_dir):
+    dest = f"{scratch_dir}/members"
+    archives.extract_schedule_archives(archives_df(spark), dest).collect()
+    stops = archives.read_schedule_csv(spark, f"{dest}/archive=a.zip/member=stops.txt")
+    got = stops.collect()
+    assert stops.columns == ["stop_id", "stop_name", "stop_desc"]
+    assert [r.stop_id for r in got] == ["007", "8", None]
+    assert got[0].stop_name == 'Main St, "North"' and got[1].stop_desc is None
