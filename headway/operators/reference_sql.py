@@ -341,3 +341,122 @@ union all select 'stg_trips', 'trip_id', count(*) - count(trip_id) from trips
 union all select 'stg_trip_updates', 'trip_id', count(*) - count(trip_id) from trip_updates
 union all select 'stg_trip_updates', 'stop_id', count(*) - count(stop_id) from trip_updates
 """
+
+_HOUR_MART = f"""
+with hour_mart as (
+    select cast(hour(scheduled_arrival_timestamp) as integer) as scheduled_hour, {_MEASURES}
+    from measured group by 1
+)
+"""
+
+_ROUTE_MART = f"""
+with route_mart as (select route_id, {_MEASURES} from measured group by route_id)
+"""
+
+DAYPART_SUMMARY_SQL = _SCORED + ", " + _HOUR_MART.strip().removeprefix("with ") + """
+, parts as (
+    select *, case when scheduled_hour in (0, 3, 4, 5) then 'overnight'
+                   when scheduled_hour between 7 and 9 then 'morning'
+                   when scheduled_hour between 14 and 19 then 'afternoon_evening'
+                   when scheduled_hour between 21 and 23 then 'late_evening' end as period
+    from hour_mart
+)
+select period, count(*) as hours, min(pct_on_time) as min_pct_on_time,
+       max(pct_on_time) as max_pct_on_time, min(avg_delay_seconds) as min_avg_delay_seconds,
+       max(avg_delay_seconds) as max_avg_delay_seconds
+from parts where period is not null group by 1
+"""
+
+WORST_HOUR_SQL = _SCORED + ", " + _HOUR_MART.strip().removeprefix("with ") + """
+select * from hour_mart order by pct_on_time, scheduled_hour limit 1
+"""
+
+WORST_ROUTE_SQL = _SCORED + ", " + _ROUTE_MART.strip().removeprefix("with ") + """
+select * from route_mart order by pct_on_time, route_id limit 1
+"""
+
+RUN_QUALITY_CHECKS_SQL = """
+with u as (
+    select 'stg_stops' as model, 'stop_id' as column_name, 'unique' as check_name,
+           (select count(*) from (select stop_id from stops where stop_id is not null
+                                  group by 1 having count(*) > 1)) as failures
+    union all
+    select 'stg_stops', 'stop_id', 'not_null', (select count(*) - count(stop_id) from stops)
+    union all
+    select 'stg_trips', 'trip_id', 'unique',
+           (select count(*) from (select trip_id from trips where trip_id is not null
+                                  group by 1 having count(*) > 1))
+    union all
+    select 'stg_trips', 'trip_id', 'not_null', (select count(*) - count(trip_id) from trips)
+    union all
+    select 'stg_trip_updates', 'trip_id', 'not_null',
+           (select count(*) - count(trip_id) from trip_updates)
+    union all
+    select 'stg_trip_updates', 'stop_id', 'not_null',
+           (select count(*) - count(stop_id) from trip_updates)
+)
+select model, column_name, check_name, cast(failures as bigint) as failures, failures = 0 as passed
+from u
+"""
+
+INT_TRIP_PERFORMANCE_BY_SEQUENCE_SQL = _SCORED + """
+select trip_id, route_id, direction_id, stop_id, stop_sequence, vehicle_id, schedule_relationship,
+       scheduled_arrival_timestamp, actual_arrival_timestamp, arrival_delay_seconds,
+       scheduled_departure_timestamp, actual_departure_timestamp, departure_delay_seconds
+from perf where stop_sequence = sched_sequence
+"""
+
+_ELAPSED = _SCORED + """
+, elapsed as (
+    select *, arrival_time - cast(epoch(timezone('America/New_York', scheduled_arrival_timestamp))
+                                  as bigint) as elapsed_delay_seconds
+    from measured
+)
+"""
+
+ELAPSED_DELAY_BY_ROUTE_SQL = _ELAPSED + """
+, flagged as (
+    select route_id, elapsed_delay_seconds as d,
+           case when elapsed_delay_seconds between -120 and 300 then 1 else 0 end as ok
+    from elapsed
+)
+select route_id, count(*) as total_stop_events, round(avg(d), 1) + 0.0 as avg_delay_seconds,
+       round(median(d), 1) + 0.0 as median_delay_seconds, cast(sum(ok) as bigint) as on_time_count,
+       round(100.0 * sum(ok) / count(*), 1) + 0.0 as pct_on_time
+from flagged group by 1 order by pct_on_time, route_id
+"""
+
+DST_SHIFTED_EVENTS_SQL = _ELAPSED + """
+select start_date, arrival_delay_seconds - elapsed_delay_seconds as shift_seconds, count(*) as events
+from elapsed where arrival_delay_seconds <> elapsed_delay_seconds group by 1, 2
+"""
+
+ON_TIME_BY_ROUTE_LATEST_PREDICTION_SQL = _SCORED.replace(
+    "from trip_updates tu join st",
+    "from (" + LATEST_PREDICTION_PER_VISIT_SQL + ") tu join st") + f"""
+select route_id, {_MEASURES} from measured group by route_id order by pct_on_time, route_id
+"""
+
+ON_TIME_BY_ROUTE_LENIENT_SQL = """
+with st as (
+    select trip_id, stop_id,
+           try_cast(split_part(arrival_time, ':', 1) as integer) * 3600
+         + try_cast(split_part(arrival_time, ':', 2) as integer) * 60
+         + try_cast(split_part(arrival_time, ':', 3) as integer) as arr_s
+    from stop_times
+),
+perf as (
+    select tu.route_id,
+           cast(epoch(to_timestamp(nullif(tu.arrival_time, 0)) at time zone 'America/New_York')
+              - epoch(try_strptime(tu.start_date, '%Y%m%d') + to_seconds(st.arr_s)) as bigint) as d
+    from trip_updates tu join st on tu.trip_id = st.trip_id and tu.stop_id = st.stop_id
+),
+flagged as (
+    select route_id, d, case when d between -120 and 300 then 1 else 0 end as ok
+    from perf where d is not null
+)
+select route_id, count(*) as total_stop_events, round(avg(d), 1) + 0.0 as avg_delay_seconds,
+       round(median(d), 1) + 0.0 as median_delay_seconds, cast(sum(ok) as bigint) as on_time_count,
+       round(100.0 * sum(ok) / count(*), 1) + 0.0 as pct_on_time
+from flagged group by 1 order by pct_on_time, route_id
+"""

@@ -65,6 +65,18 @@ CASES = {
     "stream_on_time_by_route": (runs.run_stream_on_time_by_route, R.ON_TIME_BY_ROUTE_SQL, True),
     "stream_on_time_by_hour": (runs.run_stream_on_time_by_hour, R.ON_TIME_BY_HOUR_SQL, True),
     "refresh_models": (runs.run_refresh_models, R.ON_TIME_BY_ROUTE_SQL, True),
+    "daypart_summary": (runs.run_daypart_summary, R.DAYPART_SUMMARY_SQL, False),
+    "worst_hour": (runs.run_worst_hour, R.WORST_HOUR_SQL, True),
+    "worst_route": (runs.run_worst_route, R.WORST_ROUTE_SQL, True),
+    "run_quality_checks": (runs.run_run_quality_checks, R.RUN_QUALITY_CHECKS_SQL, False),
+    "int_trip_performance_by_sequence": (runs.run_int_trip_performance_by_sequence,
+                                         R.INT_TRIP_PERFORMANCE_BY_SEQUENCE_SQL, False),
+    "elapsed_delay_by_route": (runs.run_elapsed_delay_by_route, R.ELAPSED_DELAY_BY_ROUTE_SQL, True),
+    "dst_shifted_events": (runs.run_dst_shifted_events, R.DST_SHIFTED_EVENTS_SQL, False),
+    "on_time_by_route_latest_prediction": (runs.run_on_time_by_route_latest_prediction,
+                                           R.ON_TIME_BY_ROUTE_LATEST_PREDICTION_SQL, True),
+    "on_time_by_route_lenient": (runs.run_on_time_by_route_lenient,
+                                 R.ON_TIME_BY_ROUTE_LENIENT_SQL, True),
 }
 
 
