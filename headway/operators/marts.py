@@ -69,6 +69,18 @@ def on_time_by_route_and_hour(updates, stop_times, tz=DEFAULT_TIMEZONE):
     return on_time_by_keys(updates, stop_times, ["route_id", "scheduled_hour"], None, tz)
 
 
+def on_time_by_route_and_daypart(updates, stop_times, tz=DEFAULT_TIMEZONE):
+    """The five measures per route and reported day part of the scheduled hour.
+
+    Day parts are those of ``reports.DAYPARTS``; hours outside every part are
+    left out, so rush hours can be compared across routes.
+    """
+    from headway.operators.reports import daypart_of
+    scored = score_predictions(updates, stop_times, tz, extra=["scheduled_hour"])
+    scored = scored.withColumn("period", daypart_of(F.col("scheduled_hour")))
+    return on_time_measures(scored.where(F.col("period").isNotNull()), ["route_id", "period"])
+
+
 def on_time_by_route_and_direction(updates, stop_times, tz=DEFAULT_TIMEZONE):
     """The five measures per route and direction of travel."""
     return on_time_by_keys(updates, stop_times, ["route_id", "direction_id"], None, tz)

@@ -460,3 +460,15 @@ select route_id, count(*) as total_stop_events, round(avg(d), 1) + 0.0 as avg_de
        round(100.0 * sum(ok) / count(*), 1) + 0.0 as pct_on_time
 from flagged group by 1 order by pct_on_time, route_id
 """
+
+ON_TIME_BY_ROUTE_AND_DAYPART_SQL = _SCORED + f"""
+, parts as (
+    select *, case when hour(scheduled_arrival_timestamp) in (0, 3, 4, 5) then 'overnight'
+                   when hour(scheduled_arrival_timestamp) between 7 and 9 then 'morning'
+                   when hour(scheduled_arrival_timestamp) between 14 and 19 then 'afternoon_evening'
+                   when hour(scheduled_arrival_timestamp) between 21 and 23 then 'late_evening'
+              end as period
+    from measured
+)
+select route_id, period, {_MEASURES} from parts where period is not null group by 1, 2
+"""

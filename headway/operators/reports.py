@@ -14,13 +14,19 @@ DAYPARTS = {
 }
 
 
-def daypart_summary(by_hour: DataFrame) -> DataFrame:
-    """Per period with at least one hour in the hour mart: hours and min/max share and mean delay."""
+def daypart_of(hour) -> F.Column:
+    """The reported period of an hour of day, or null for hours in no period."""
     period = None
     for name, hours in DAYPARTS.items():
-        cond = F.col("scheduled_hour").isin(hours)
+        cond = hour.isin(hours)
         period = F.when(cond, F.lit(name)) if period is None else period.when(cond, F.lit(name))
-    return (by_hour.withColumn("period", period).where(F.col("period").isNotNull())
+    return period
+
+
+def daypart_summary(by_hour: DataFrame) -> DataFrame:
+    """Per period with at least one hour in the hour mart: hours and min/max share and mean delay."""
+    return (by_hour.withColumn("period", daypart_of(F.col("scheduled_hour")))
+            .where(F.col("period").isNotNull())
             .groupBy("period").agg(
                 F.count(F.lit(1)).alias("hours"),
                 F.min("pct_on_time").alias("min_pct_on_time"),

@@ -85,6 +85,10 @@ def run_on_time_by_route_and_hour(spark, d):
     return marts.on_time_by_route_and_hour(_tu(spark, d), _st(spark, d))
 
 
+def run_on_time_by_route_and_daypart(spark, d):
+    return marts.on_time_by_route_and_daypart(_tu(spark, d), _st(spark, d))
+
+
 def run_on_time_by_route_and_direction(spark, d):
     return marts.on_time_by_route_and_direction(_tu(spark, d), _st(spark, d))
 
