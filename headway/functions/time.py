@@ -69,13 +69,14 @@ def local_to_epoch(ts, tz: str) -> Column:
 def service_day(text) -> Column:
     """Days since 1970-01-01 of a ``yyyyMMdd`` service date; malformed text fails the query.
 
-    Built from the three digit groups, which is several times cheaper per row
-    than a pattern-based parse; ANSI casts and ``make_date`` reject
-    non-digits and impossible dates, and the length check rejects the rest.
+    The text is cast once to an integer and split arithmetically, several
+    times cheaper per row than a pattern-based parse.  The ANSI cast rejects
+    non-digits, ``make_date`` rejects impossible dates and the length check
+    rejects the rest.
     """
     s = _col(text)
-    day = F.make_date(F.substring(s, 1, 4).cast("int"), F.substring(s, 5, 2).cast("int"),
-                      F.substring(s, 7, 2).cast("int"))
+    v = s.cast("int")
+    day = F.make_date((v / 10000).cast("int"), (v / 100).cast("int") % 100, v % 100)
     return (F.when(s.isNull(), F.lit(None).cast("int"))
             .when(F.length(s) == 8, F.unix_date(day))
             .otherwise(F.raise_error(F.concat(F.lit("malformed service date: "), s)).cast("int")))

@@ -1,11 +1,11 @@
 """The core model: match predictions to scheduled calls and compute delays.
 
 Every prediction is joined to every scheduled call of the same trip and stop
-(exact text, null never matches).  The join is left to Catalyst: with the
-schedule under ``spark.sql.autoBroadcastJoinThreshold`` (and AQE re-checking
-the real size at run time) it is a broadcast hash join and the history is
-never shuffled; beyond it, a sort-merge join on ``(trip_id, stop_id)`` whose
-skewed partitions AQE splits.
+(exact text, null never matches).  The schedule side, projected to the join
+keys and two clock offsets, is measured first (``joins.size_checked``): when
+it fits the session's broadcast limit it is broadcast and the history is
+never shuffled; beyond it the join is a sort-merge join on
+``(trip_id, stop_id)`` whose skewed partitions AQE splits.
 
 Times are carried as *wall-clock seconds*: seconds since 1970-01-01 00:00 on
 the local clock.  The predicted side is ``from_utc_timestamp`` of the epoch
@@ -29,6 +29,7 @@ from headway.functions.time import (
     clock_seconds, hour_of_wall, service_day, try_service_day, wall_seconds, wall_to_epoch,
     wall_to_ntz,
 )
+from headway.operators.joins import size_checked
 from headway.operators.staging import stg_stop_times
 
 PERFORMANCE_COLUMNS = [
@@ -42,19 +43,25 @@ PERFORMANCE_COLUMNS = [
 WALL_COLUMNS = ["scheduled_arrival_wall", "actual_arrival_wall", "scheduled_hour"]
 
 
-def match_schedule(updates: DataFrame, calls: DataFrame, by_sequence: bool = False) -> DataFrame:
+def match_schedule(updates: DataFrame, calls: DataFrame, by_sequence: bool = False,
+                   broadcast_bytes: int | None = None) -> DataFrame:
     """Inner, many-to-many join of predictions to scheduled calls.
 
     ``calls`` has ``trip_id, stop_id, stop_sequence`` and clock offsets.  With
     ``by_sequence`` the prediction's ``stop_sequence`` must also equal the call's.
+    ``broadcast_bytes`` overrides the session's broadcast limit for the calls.
     """
+    if not calls.isStreaming:
+        calls = size_checked(calls, broadcast_bytes)
     if by_sequence:
         calls = calls.withColumnRenamed("stop_sequence", "scheduled_sequence")
         cond = [updates.trip_id == calls.trip_id, updates.stop_id == calls.stop_id,
                 updates.stop_sequence == calls.scheduled_sequence]
         return (updates.join(calls, cond, "inner")
                 .drop(calls.trip_id).drop(calls.stop_id).drop("scheduled_sequence"))
-    return updates.join(calls.drop("stop_sequence"), ["trip_id", "stop_id"], "inner")
+    if "stop_sequence" in calls.columns:
+        calls = calls.drop("stop_sequence")
+    return updates.join(calls, ["trip_id", "stop_id"], "inner")
 
 
 def scheduled_offsets(staged_calls: DataFrame) -> DataFrame:
@@ -115,7 +122,8 @@ def lenient_stop_times(raw: DataFrame) -> DataFrame:
 
 def score_predictions(raw_updates: DataFrame, raw_stop_times: DataFrame,
                       tz: str = DEFAULT_TIMEZONE, extra: Sequence[str] = (),
-                      by_sequence: bool = False, lenient: bool = False) -> DataFrame:
+                      by_sequence: bool = False, lenient: bool = False,
+                      broadcast_bytes: int | None = None) -> DataFrame:
     """Join, anchor and delay in one plan: ``int_trip_performance`` plus ``extra`` columns.
 
     ``extra`` may name history columns (``start_date``, ``arrival_time`` ...)
@@ -136,7 +144,11 @@ def score_predictions(raw_updates: DataFrame, raw_stop_times: DataFrame,
         wall_seconds(arrival, tz).alias("actual_arrival_wall"),
         wall_seconds(departure, tz).alias("actual_departure_wall"))
     staged = lenient_stop_times(raw_stop_times) if lenient else stg_stop_times(raw_stop_times)
-    joined = match_schedule(updates, scheduled_offsets(staged), by_sequence=by_sequence)
+    calls = scheduled_offsets(staged)
+    if not by_sequence:
+        calls = calls.drop("stop_sequence")
+    joined = match_schedule(updates, calls, by_sequence=by_sequence,
+                            broadcast_bytes=broadcast_bytes)
     return compute_delays(anchor_schedule(joined, lenient=lenient), extra)
 
 

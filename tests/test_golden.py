@@ -134,3 +134,15 @@ def test_plan_has_no_python_and_no_nested_loop(spark):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+
+
+@pytest.mark.parametrize("bad", ["", "2026031", "2026-3-1", "20261301", "20260230", "2026030a"])
+def test_malformed_service_date_fails_only_when_matched(spark, bad):
+    updates, stop_times = golden_tables(spark)
+    broken = updates.withColumn("start_date", F.when(F.col("trip_id") == "T1", F.lit(bad))
+                                .otherwise(F.col("start_date")))
+    with pytest.raises(Exception):
+        int_trip_performance(broken, stop_times).collect()
+    unmatched = updates.withColumn("start_date", F.when(F.col("trip_id") == "ADDED-1", F.lit(bad))
+                                   .otherwise(F.col("start_date")))
+    assert int_trip_performance(unmatched, stop_times).count() == 12
