@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.sources.archives import (
-    current_archives, read_schedule_stop_times, read_schedule_stops, read_schedule_trips,
-)
+from headway.sources.archives import current_archives, pick_columns, schedule_records
 from headway.sources.tables import publish_version
 
 SCHEDULE_TABLES = ["stops", "trips", "stop_times"]
@@ -22,11 +21,8 @@ def next_schedule(archives: DataFrame) -> dict[str, DataFrame]:
     the union over feeds; every data row is kept.
     """
     current, _ = current_archives(archives)
-    return {
-        "stops": read_schedule_stops(current).drop("path"),
-        "trips": read_schedule_trips(current).drop("path"),
-        "stop_times": read_schedule_stop_times(current).drop("path"),
-    }
+    records = schedule_records(current)
+    return {name: pick_columns(records, f"{name}.txt").drop("path") for name in SCHEDULE_TABLES}
 
 
 def refresh_schedule(spark: SparkSession, archives: DataFrame, schedule_root: str) -> DataFrame:
@@ -35,9 +31,15 @@ def refresh_schedule(spark: SparkSession, archives: DataFrame, schedule_root: st
     Incomplete archives are written to the new version's ``rejected_archives``
     table.  Returns ``table_name, row_count`` of the rows written.
     """
-    tables = next_schedule(archives)
-    _, rejected = current_archives(archives)
-    version = publish_version(spark, {**tables, "rejected_archives": rejected}, schedule_root)
+    current, rejected = current_archives(archives)
+    records = schedule_records(current).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tables = {name: pick_columns(records, f"{name}.txt").drop("path")
+                  for name in SCHEDULE_TABLES}
+        version = publish_version(spark, {**tables, "rejected_archives": rejected},
+                                  schedule_root)
+    finally:
+        records.unpersist()
     counts = [
         spark.read.parquet(f"{version}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("table_name"), "row_count")

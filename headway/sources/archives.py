@@ -85,7 +85,7 @@ def list_schedule_members(archives: DataFrame) -> DataFrame:
     return src.mapInArrow(_member_lister(list(REQUIRED_MEMBERS)), _MEMBERS)
 
 
-def _csv_reader(member):
+def _csv_reader(members):
     def run(batches):
         import csv
         import io
@@ -97,27 +97,31 @@ def _csv_reader(member):
             for path, content in zip(cols["path"], cols["content"]):
                 try:
                     z = zipfile.ZipFile(io.BytesIO(content))
-                    raw = z.read(member)
-                except (zipfile.BadZipFile, KeyError):
-                    continue
-                text = raw.decode("utf-8-sig")
-                reader = csv.reader(io.StringIO(text, newline=""))
-                header = next(reader, None)
-                if header is None:
+                except zipfile.BadZipFile:
                     continue
-                header = [h.lower() for h in header]
-                out = {"path": [], "member": [], "record_number": [], "header": [], "values": []}
-                for n, rec in enumerate(reader, start=1):
-                    out["path"].append(path)
-                    out["member"].append(member)
-                    out["record_number"].append(n)
-                    out["header"].append(header)
-                    out["values"].append(rec)
-                    if len(out["path"]) >= 8192:
+                names = set(z.namelist())
+                for member in members:
+                    if member not in names:
+                        continue
+                    text = z.read(member).decode("utf-8-sig")
+                    reader = csv.reader(io.StringIO(text, newline=""))
+                    header = next(reader, None)
+                    if header is None:
+                        continue
+                    header = [h.lower() for h in header]
+                    out = {"path": [], "member": [], "record_number": [], "header": [],
+                           "values": []}
+                    for n, rec in enumerate(reader, start=1):
+                        out["path"].append(path)
+                        out["member"].append(member)
+                        out["record_number"].append(n)
+                        out["header"].append(header)
+                        out["values"].append(rec)
+                        if len(out["path"]) >= 8192:
+                            yield pa.RecordBatch.from_pydict(out, schema=schema)
+                            out = {k: [] for k in out}
+                    if out["path"]:
                         yield pa.RecordBatch.from_pydict(out, schema=schema)
-                        out = {k: [] for k in out}
-                if out["path"]:
-                    yield pa.RecordBatch.from_pydict(out, schema=schema)
 
     from pyspark.sql.pandas.types import to_arrow_schema
     schema = to_arrow_schema(_RECORDS)
@@ -129,18 +133,21 @@ def null_tokens_to_null(c) -> F.Column:
     return F.when((c == F.lit("")) | c.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
-def read_schedule_member(archives: DataFrame, member: str, columns=None) -> DataFrame:
-    """Records of ``member`` (such as ``stops.txt``) from every archive that holds it.
+def schedule_records(archives: DataFrame, members=REQUIRED_MEMBERS) -> DataFrame:
+    """CSV records of the given members of every archive, in one pass over the zips.
 
-    Columns: ``path`` then ``columns`` (default: the standard columns of that
-    file), matched by lower-cased header name; a column the header lacks is
-    null.
+    Columns ``path, member, record_number, header, values``; ``header`` holds
+    the lower-cased names of the member's header line.
     """
+    return archives.select("path", "content").mapInArrow(_csv_reader(list(members)), _RECORDS)
+
+
+def pick_columns(records: DataFrame, member: str, columns=None) -> DataFrame:
+    """The records of one member as ``path`` plus text columns picked by header name."""
     table = member.removesuffix(".txt")
     if columns is None:
         columns = SCHEDULE_COLUMNS[table]
-    src = archives.select("path", "content")
-    records = src.mapInArrow(_csv_reader(member), _RECORDS)
+    records = records.where(F.col("member") == member)
     picked = []
     for c in columns:
         pos = F.array_position(F.col("header"), F.lit(c))
@@ -149,6 +156,16 @@ def read_schedule_member(archives: DataFrame, member: str, columns=None) -> Data
     return records.select("path", *picked)
 
 
+def read_schedule_member(archives: DataFrame, member: str, columns=None) -> DataFrame:
+    """Records of ``member`` (such as ``stops.txt``) from every archive that holds it.
+
+    Columns: ``path`` then ``columns`` (default: the standard columns of that
+    file), matched by lower-cased header name; a column the header lacks is
+    null.
+    """
+    return pick_columns(schedule_records(archives, [member]), member, columns)
+
+
 def read_schedule_stops(archives: DataFrame) -> DataFrame:
     """``stops.txt`` of every archive, text columns named by the lower-cased header."""
     return read_schedule_member(archives, "stops.txt")
