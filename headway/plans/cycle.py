@@ -18,14 +18,15 @@ from headway import DEFAULT_TIMEZONE
 from headway.plans.models import build_marts, read_hour_mart
 from headway.schemas import FEED_COLUMNS, HISTORY_COLUMNS, TRIP_UPDATES
 from headway.sources.feed import decode_snapshots, flatten_snapshots
-from headway.sources.tables import stamp_ingested_at
+from headway.sources.tables import stamp_ingested_at, table_exists
 
 _LIVE = T.StructType(TRIP_UPDATES.fields + [T.StructField("source_path", T.StringType())])
 
 
 def read_live_history(spark: SparkSession, live_path: str) -> DataFrame:
-    """The live history table, with its ``source_path`` column."""
-    spark.createDataFrame([], _LIVE).write.mode("append").parquet(live_path)
+    """The live history table, with its ``source_path`` column; empty before the first load."""
+    if not table_exists(spark, live_path):
+        return spark.createDataFrame([], _LIVE)
     return spark.read.schema(_LIVE).parquet(live_path)
 
 

@@ -15,9 +15,7 @@ from headway.sources.landing import (
     fetch_labels, landed_records, quarantine_landing_lines, split_landed_files, write_jsonl,
     read_landed_lines,
 )
-from headway.sources.tables import (
-    append_trip_updates, create_history_table, read_history, stamp_ingested_at,
-)
+from headway.sources.tables import append_trip_updates, read_history, stamp_ingested_at
 
 
 @dataclass
@@ -32,12 +30,12 @@ def ingest_feed_snapshots(spark: SparkSession, files: DataFrame, history_path: s
                           rejects_path: str | None = None) -> LoadResult:
     """Decodes landed snapshots, flattens them and appends them to the history table.
 
-    A file that does not decode adds no rows; its path and error are appended
+    The append creates the table when it is missing, even with no rows.  A
+    file that does not decode adds no rows; its path and error are appended
     to ``rejects_path`` when given.  Duplicates are kept.  The decoded
     snapshots are persisted once so the rows and the reject report share one
     decode.
     """
-    create_history_table(spark, history_path)
     snaps = decode_snapshots(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = stamp_ingested_at(flatten_snapshots(snaps).select(*FEED_COLUMNS), at)
@@ -80,7 +78,6 @@ def load_landed_jsonl(spark: SparkSession, lines: DataFrame, history_path: str,
     ``lines`` has ``file_name`` and ``line`` (see ``read_landed_lines``).  Files
     with any bad line are left out and, with ``rejects_path``, reported there.
     """
-    create_history_table(spark, history_path)
     accepted, rejected = split_landed_files(lines)
     append_trip_updates(landed_records(accepted, at), history_path)
     if rejects_path is not None:

@@ -99,12 +99,27 @@ def current_version(spark: SparkSession, root: str) -> str:
     return spark.read.text(f"{root}/{_POINTER}").agg(F.max("value")).first()[0]
 
 
+def _missing(exc: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table has been written at ``path``."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except Exception as exc:
+        if _missing(exc):
+            return False
+        raise
+
+
 def has_version(spark: SparkSession, root: str) -> bool:
     """Whether any version has been published under ``root``."""
     try:
         return current_version(spark, root) is not None
     except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        if _missing(exc):
             return False
         raise
 
