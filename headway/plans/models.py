@@ -17,7 +17,9 @@ from headway.operators.marts import order_by_hour, order_worst_first
 from headway.operators.measures import delay_counts, measures_from_counts
 from headway.operators.performance import int_trip_performance, score_predictions
 from headway.operators.staging import stg_stop_times, stg_stops, stg_trip_updates, stg_trips
-from headway.sources.tables import new_version, publish_version, read_current
+from headway.sources.tables import (
+    current_version, has_version, new_version, publish_version, read_current,
+)
 
 ROUTE_MART = "on_time_performance_by_route"
 HOUR_MART = "on_time_performance_by_hour"
@@ -35,20 +37,75 @@ def publish_models(updates: DataFrame, stop_times: DataFrame, stops: DataFrame |
     int_trip_performance(updates, stop_times, tz).createOrReplaceTempView("int_trip_performance")
 
 
-def build_marts(spark: SparkSession, updates: DataFrame, stop_times: DataFrame, marts_root: str,
-                tz: str = DEFAULT_TIMEZONE) -> str:
-    """Scores all history once and publishes both marts as one new version under ``marts_root``."""
+CUBE_KEYS = ["route_id", "scheduled_hour"]
+
+
+def delay_cube(updates: DataFrame, stop_times: DataFrame, tz: str = DEFAULT_TIMEZONE) -> DataFrame:
+    """``route_id, scheduled_hour, delay, n``: how many scored predictions share each delay."""
     scored = score_predictions(updates, stop_times, tz, extra=["scheduled_hour"])
-    cube = delay_counts(scored, ["route_id", "scheduled_hour"])
+    return delay_counts(scored, CUBE_KEYS)
+
+
+def publish_cube(spark: SparkSession, cube: DataFrame, marts_root: str,
+                 meta: DataFrame | None = None) -> str:
+    """Writes the cube, derives both marts from it and publishes them as one new version."""
     version = new_version(marts_root)
     cube.write.parquet(f"{version}/delay_counts")
     cube = spark.read.parquet(f"{version}/delay_counts")
     by_route = cube.groupBy("route_id", "delay").agg(F.sum("n").alias("n"))
     by_hour = cube.groupBy("scheduled_hour", "delay").agg(F.sum("n").alias("n"))
-    return publish_version(spark, {
+    tables = {
         ROUTE_MART: measures_from_counts(by_route, ["route_id"]),
         HOUR_MART: measures_from_counts(by_hour, ["scheduled_hour"]),
-    }, marts_root, version)
+    }
+    if meta is not None:
+        tables["meta"] = meta
+    return publish_version(spark, tables, marts_root, version)
+
+
+def build_marts(spark: SparkSession, updates: DataFrame, stop_times: DataFrame, marts_root: str,
+                tz: str = DEFAULT_TIMEZONE, meta: DataFrame | None = None) -> str:
+    """Scores all history once and publishes both marts as one new version under ``marts_root``."""
+    return publish_cube(spark, delay_cube(updates, stop_times, tz), marts_root, meta)
+
+
+def schedule_fingerprint(stop_times: DataFrame) -> str:
+    """An order-independent fingerprint of the schedule rows (count and hash sum)."""
+    cols = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in stop_times.columns]
+    row = stop_times.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("hash")).first()
+    return f"{row['rows']}:{row['hash']}"
+
+
+def update_marts(spark: SparkSession, batch: DataFrame, batch_id: int, history: DataFrame,
+                 stop_times: DataFrame, marts_root: str, fingerprint: str,
+                 tz: str = DEFAULT_TIMEZONE) -> str | None:
+    """Adds one history batch to the published cube, or rebuilds it from all history.
+
+    The cube is additive while the schedule stays the same, so the batch's own
+    cube is added to the previous one.  The whole history is re-scored when
+    the schedule fingerprint changed (old predictions are re-scored against the
+    new schedule) or when the previous version is not the batch just before
+    this one.  A batch already included is skipped, so replays count once.
+    """
+    meta = spark.createDataFrame([(fingerprint, batch_id)],
+                                 "schedule_fingerprint string, last_batch_id long")
+    if has_version(spark, marts_root):
+        version = current_version(spark, marts_root)
+        try:
+            prev = spark.read.parquet(f"{version}/meta").first()
+        except Exception:
+            prev = None
+        if prev is not None and prev["last_batch_id"] >= batch_id:
+            return None
+        if (prev is not None and prev["schedule_fingerprint"] == fingerprint
+                and prev["last_batch_id"] == batch_id - 1):
+            cube = (spark.read.parquet(f"{version}/delay_counts")
+                    .unionByName(delay_cube(batch, stop_times, tz))
+                    .groupBy(*CUBE_KEYS, "delay").agg(F.sum("n").alias("n")))
+            return publish_cube(spark, cube, marts_root, meta)
+    return build_marts(spark, history, stop_times, marts_root, tz, meta)
 
 
 def read_route_mart(spark: SparkSession, marts_root: str) -> DataFrame:

@@ -82,3 +82,26 @@ def test_latest_merge_is_idempotent(spark, scratch_dir):
     for df in (once, twice):
         assert df.count() == expected.count()
         assert df.select(*HISTORY_COLUMNS).exceptAll(expected).count() == 0
+
+
+def test_incremental_marts_equal_full_recompute(spark, scratch_dir):
+    d = sf_dir("sf0.001")
+    updates = spark.read.parquet(f"{d}/trip_updates.parquet")
+    stop_times = spark.read.parquet(f"{d}/stop_times.parquet")
+    source = f"{scratch_dir}/source"
+    updates.repartition(3).write.parquet(source)
+    stream = jobs.history_stream(spark, source, max_files_per_trigger=1)
+    jobs.stream_marts(spark, stream, stop_times, f"{scratch_dir}/h", f"{scratch_dir}/m",
+                      f"{scratch_dir}/cp", incremental=True)
+    want = [tuple(r) for r in marts.on_time_performance_by_route(updates, stop_times).collect()]
+    got = [tuple(r) for r in jobs.published_route_mart(spark, f"{scratch_dir}/m").collect()]
+    assert got == want
+    want_h = [tuple(r) for r in marts.on_time_performance_by_hour(updates, stop_times).collect()]
+    got_h = [tuple(r) for r in jobs.published_hour_mart(spark, f"{scratch_dir}/m").collect()]
+    assert got_h == want_h
+    # A replayed batch is skipped.
+    from headway.plans.models import schedule_fingerprint, update_marts
+    before = read_current(spark, f"{scratch_dir}/m", "meta").first()
+    assert before.last_batch_id == 2
+    assert update_marts(spark, updates, 1, updates, stop_times, f"{scratch_dir}/m",
+                        schedule_fingerprint(stop_times)) is None
