@@ -1,18 +1,19 @@
 """Time and text-parsing columns.
 
-Nothing here depends on the session time zone: epoch seconds are turned
-into UTC wall-clock ``timestamp_ntz`` values by adding seconds to the NTZ
-epoch, and zone changes go through ``convert_timezone`` on NTZ values.
-Durations are NTZ subtractions, never ``timestampdiff`` (which reads the
-session zone).  Casts are the strict ANSI forms, so malformed text fails
-the query instead of turning silently into null.
+Nothing here depends on the session time zone.  Local clock times are
+carried as *wall-clock seconds* (seconds since 1970-01-01 00:00 on the local
+clock): ``from_utc_timestamp`` / ``to_utc_timestamp`` shift an instant by the
+zone's offset without reading the session zone, and ``timestamp_ntz`` values
+are built by adding seconds to the NTZ epoch.  Durations are subtractions,
+never ``timestampdiff`` (which reads the session zone).  Casts are the strict
+ANSI forms, so malformed text fails the query instead of turning silently
+into null.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-
 def epoch_ntz() -> Column:
     """The Unix epoch as a ``timestamp_ntz`` literal."""
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from headway import DEFAULT_TIMEZONE, EARLY_SECONDS, LATE_SECONDS
 from headway.functions.rounding import round_ratio
 from headway.operators.measures import (
-    MEASURE_COLUMNS, delay_counts, exact_percentiles, measured, on_time_measures,
+    delay_counts, exact_percentiles, measured, on_time_measures,
 )
 from headway.operators.performance import score_predictions, with_elapsed_delay
 

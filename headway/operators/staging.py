@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from headway import DEFAULT_TIMEZONE
 from headway.functions.time import clock_part, epoch_to_local, to_double, to_int

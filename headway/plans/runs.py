@@ -13,7 +13,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from headway.operators import diagnostics, history, marts, quality, reports, staging
 from headway.operators.performance import int_trip_performance, int_trip_performance_by_sequence

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.functions.time import relationship_name
 from headway.schemas import BINARY_FILE, DECODED_SNAPSHOT, FEED_COLUMNS
 from headway.sources.gtfs_realtime import codec
 
@@ -132,6 +131,3 @@ def ingest_counts(files: DataFrame) -> DataFrame:
         F.when(F.col("decoded"), records).alias("records"),
     )
 
-
-__all__ = ["scan_feed_snapshots", "as_snapshots", "decode_snapshots", "decode_feed",
-           "flatten_feed", "flatten_snapshots", "ingest_counts", "relationship_name"]
