@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from headway.functions.rounding import round_ratio
 
 
-def reference(num, den):
+def exact_rounding(num, den):
     q = Fraction(abs(num) * 10, den)
     tenths = int(q + Fraction(1, 2))
     return (-tenths if num < 0 else tenths) / 10
@@ -21,7 +21,7 @@ def test_ties_and_signs(spark):
     df = spark.createDataFrame([(str(n), d) for n, d in cases], "n string, d long")
     got = df.select(round_ratio(F.col("n").cast("decimal(38,0)"), F.col("d")).alias("r")).collect()
     for (n, d), row in zip(cases, got):
-        assert row.r == (None if d == 0 else reference(n, d)), (n, d, row.r)
+        assert row.r == (None if d == 0 else exact_rounding(n, d)), (n, d, row.r)
 
 
 @settings(max_examples=30, deadline=None)
@@ -30,4 +30,4 @@ def test_ties_and_signs(spark):
 def test_matches_fraction_arithmetic(spark, pairs):
     df = spark.createDataFrame([(str(n), d) for n, d in pairs], "n string, d long")
     got = df.select(round_ratio(F.col("n").cast("decimal(38,0)"), F.col("d")).alias("r")).collect()
-    assert [r.r for r in got] == [reference(n, d) for n, d in pairs]
+    assert [r.r for r in got] == [exact_rounding(n, d) for n, d in pairs]
