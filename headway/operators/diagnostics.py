@@ -2,7 +2,8 @@
 
 The schedule side is always reduced to one row per ``(trip_id, stop_id)``
 (with its call count) before it meets the history, so these joins never fan
-out and the history side is read once.
+out and the history side is read once.  That side is broadcast only when its
+measured size fits the broadcast limit (``joins.size_checked``).
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from headway import DEFAULT_TIMEZONE
 from headway.functions.rounding import round_ratio
+from headway.operators.joins import fits_broadcast, size_checked
 from headway.operators.measures import measured
 from headway.operators.performance import score_predictions, with_elapsed_delay
 
@@ -27,7 +29,7 @@ def call_counts(stop_times: DataFrame, name: str = "calls") -> DataFrame:
 def unmatched_predictions_by_route(updates: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Per route: predictions and how many find no scheduled call of their trip and stop."""
     flagged = updates.select("route_id", *_PAIR).join(
-        call_counts(stop_times), _PAIR, "left")
+        size_checked(call_counts(stop_times)), _PAIR, "left")
     out = flagged.groupBy("route_id").agg(
         F.count(F.lit(1)).alias("predictions"),
         F.sum(F.when(F.col("calls").isNull(), 1).otherwise(0)).cast("long").alias("unmatched"),
@@ -37,9 +39,21 @@ def unmatched_predictions_by_route(updates: DataFrame, stop_times: DataFrame) ->
 
 
 def loop_fanout_calls(updates: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """Trip and stop pairs with several scheduled calls that predictions do reach."""
+    """Trip and stop pairs with several scheduled calls that predictions do reach.
+
+    When the (few) looping pairs fit a broadcast, the history is filtered to
+    them with a broadcast semi join before it is counted, so only their rows
+    are aggregated; otherwise the history is counted per pair first (partial
+    aggregation) and sort-merge joined.
+    """
     calls = call_counts(stop_times, "scheduled_calls").where(F.col("scheduled_calls") > 1)
-    preds = updates.groupBy(*_PAIR).agg(F.count(F.lit(1)).alias("predictions"))
+    pairs = updates.select(*_PAIR)
+    if fits_broadcast(calls):
+        calls = F.broadcast(calls)
+        pairs = pairs.join(F.broadcast(calls.select(*_PAIR)), _PAIR, "left_semi")
+    else:
+        calls = calls.hint("merge")
+    preds = pairs.groupBy(*_PAIR).agg(F.count(F.lit(1)).alias("predictions"))
     return (calls.join(preds, _PAIR)
             .withColumn("joined_rows", F.col("scheduled_calls") * F.col("predictions")))
 
@@ -62,7 +76,7 @@ def schedule_change_impact(updates: DataFrame, current_stop_times: DataFrame,
     """Per route: predictions, joined rows with the current schedule and with the next one."""
     both = call_counts(current_stop_times, "cur").join(
         call_counts(next_stop_times, "nxt"), _PAIR, "full")
-    joined = updates.select("route_id", *_PAIR).join(both, _PAIR, "left")
+    joined = updates.select("route_id", *_PAIR).join(size_checked(both), _PAIR, "left")
     return joined.groupBy("route_id").agg(
         F.count(F.lit(1)).alias("predictions"),
         F.coalesce(F.sum("cur"), F.lit(0)).cast("long").alias("matched_current"),

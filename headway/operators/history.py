@@ -80,8 +80,8 @@ def prediction_error_by_lead_time(history: DataFrame, bucket_minutes: int = 5) -
     Only rows with a real arrival (not null, not 0) and a positive feed time
     are used, and rows equal but for the load time count once.  The final
     arrival of a visit is the one with the greatest feed time (then load time,
-    then arrival).  The join back to the visit's final is a shuffle join on the
-    visit key, whose skewed partitions AQE splits.
+    then arrival).  The join back to the visit's final is a sort-merge join on
+    the visit key, whose skewed partitions AQE splits.
     """
     used = (history
             .where(F.col("arrival_time").isNotNull() & (F.col("arrival_time") != 0)
@@ -90,7 +90,9 @@ def prediction_error_by_lead_time(history: DataFrame, bucket_minutes: int = 5) -
     finals = used.groupBy(*VISIT_KEYS).agg(
         F.max(F.struct("feed_timestamp", "ingested_at", "arrival_time"))["arrival_time"]
         .alias("final_arrival"))
-    joined = used.select(*VISIT_KEYS, "feed_timestamp", "arrival_time").join(finals, VISIT_KEYS)
+    # One row per visit grows with the history, so it is never broadcast.
+    joined = used.select(*VISIT_KEYS, "feed_timestamp", "arrival_time").join(
+        finals.hint("merge"), VISIT_KEYS)
     lead = F.col("final_arrival") - F.col("feed_timestamp")
     error = F.col("arrival_time") - F.col("final_arrival")
     width = bucket_minutes * 60

@@ -52,9 +52,12 @@ def measured_size(df: DataFrame) -> int:
     return int(total or 0)
 
 
+def fits_broadcast(side: DataFrame, limit_bytes: int | None = None) -> bool:
+    """Whether the measured size of ``side`` is within the broadcast limit."""
+    limit = broadcast_limit(side) if limit_bytes is None else limit_bytes
+    return limit >= 0 and measured_size(side) <= limit
+
+
 def size_checked(side: DataFrame, limit_bytes: int | None = None) -> DataFrame:
     """``side`` hinted for broadcast when its measured size is within the limit, else for merge."""
-    limit = broadcast_limit(side) if limit_bytes is None else limit_bytes
-    if limit >= 0 and measured_size(side) <= limit:
-        return F.broadcast(side)
-    return side.hint("merge")
+    return F.broadcast(side) if fits_broadcast(side, limit_bytes) else side.hint("merge")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from headway.functions.time import utc_label
+from headway.operators.joins import size_checked
 from headway.schemas import FEED_COLUMNS, FEED_FIELDS
 from headway.sources.tables import load_time
 
@@ -57,8 +58,9 @@ def split_landed_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(accepted rows, rejected files)`` of landed lines, each file all or nothing.
 
     A file is rejected when any of its lines is bad.  The per-file verdict is
-    an aggregate (one row per file) joined back to the lines; AQE broadcasts it
-    when the number of files is small and splits skewed files otherwise.
+    an aggregate (one row per file) joined back to the lines; the list of good
+    files is broadcast when its measured size fits the broadcast limit, and the
+    join is a sort-merge join (with AQE splitting a hot file) otherwise.
     """
     checked = validated_lines(lines)
     verdict = checked.groupBy("file_name").agg(
@@ -67,7 +69,7 @@ def split_landed_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.sum(1 - F.col("ok").cast("int")).alias("bad_lines"))
     good = verdict.where(F.col("all_ok") == 1).select("file_name")
     rejected = verdict.where(F.col("all_ok") == 0).select("file_name", "lines", "bad_lines")
-    accepted = checked.join(good, "file_name", "left_semi")
+    accepted = checked.join(size_checked(good), "file_name", "left_semi")
     return accepted, rejected
 
 
