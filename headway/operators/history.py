@@ -117,7 +117,8 @@ def ingest_lag_by_load(history: DataFrame) -> DataFrame:
         F.min(positive).alias("min_feed_timestamp"),
         F.max(positive).alias("max_feed_timestamp"),
     )
-    load_epoch = seconds_between(epoch_ntz(), F.date_trunc("second", F.col("ingested_at")))
+    # The NTZ difference to the epoch, cast to whole seconds, drops any fraction.
+    load_epoch = seconds_between(epoch_ntz(), F.col("ingested_at"))
     return loads.withColumn("lag_seconds", load_epoch - F.col("max_feed_timestamp"))
 
 
