@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.functions.time import epoch_ntz, seconds_between
 from headway.operators.history import latest_prediction_per_visit
 from headway.schemas import HISTORY_COLUMNS, TRIP_UPDATES
 from headway.sources.tables import has_version, publish_version, read_current
@@ -35,8 +36,7 @@ def load_batches(history: DataFrame, batches: int = 4) -> list[DataFrame]:
     Boundaries are approximate quantiles of the load time (a handful of values
     on the driver); every row falls in exactly one range.
     """
-    epoch = F.unix_micros(F.col("ingested_at").cast("timestamp"))
-    keyed = history.withColumn("_t", epoch)
+    keyed = history.withColumn("_t", seconds_between(epoch_ntz(), F.col("ingested_at")))
     cuts = keyed.approxQuantile("_t", [i / batches for i in range(1, batches)], 0.001)
     cuts = sorted(set(c for c in cuts if c is not None))
     out = []
