@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from headway import DEFAULT_TIMEZONE, EARLY_SECONDS, LATE_SECONDS
 from headway.functions.rounding import round_ratio
+from headway.functions.time import service_day
 from headway.operators.measures import (
     delay_counts, exact_percentiles, measured, on_time_measures,
 )
@@ -52,7 +53,7 @@ def on_time_performance_by_hour(updates: DataFrame, stop_times: DataFrame,
 
 
 def _service_date():
-    return F.to_date(F.col("start_date"), "yyyyMMdd")
+    return F.date_from_unix_date(service_day("start_date"))
 
 
 def on_time_by_keys(updates: DataFrame, stop_times: DataFrame, keys, derived=None,
