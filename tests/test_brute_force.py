@@ -160,3 +160,24 @@ def test_live_cycle_loads_each_file_once(spark, scratch_dir):
     want = marts.on_time_performance_by_hour(
         history.withColumn("ingested_at", F.lit(None).cast("timestamp_ntz")), stop_times)
     assert first == [tuple(r) for r in want.collect()]
+
+
+def test_incremental_cycle_equals_full_recompute(spark, scratch_dir):
+    from pyspark.sql import functions as F
+    d = sf_dir("sf0.1")
+    files = runs.table(spark, d, "feed_files")
+    base = runs.table(spark, d, "trip_updates")
+    stop_times = runs.table(spark, d, "stop_times")
+    live, root = f"{scratch_dir}/live", f"{scratch_dir}/m"
+    early = files.where(F.col("modification_time") < F.lit("2026-03-02").cast("timestamp"))
+    first = cycle.live_update_cycle(spark, early, base, live, stop_times, root, incremental=True)
+    assert first.count() > 0
+    second = [tuple(r) for r in cycle.live_update_cycle(spark, files, base, live, stop_times,
+                                                       root, incremental=True).collect()]
+    again = [tuple(r) for r in cycle.live_update_cycle(spark, files, base, live, stop_times,
+                                                      root, incremental=True).collect()]
+    new_rows = feed.flatten_feed(feed.decode_feed(files))
+    history = base.drop("ingested_at").unionByName(new_rows).withColumn(
+        "ingested_at", F.lit(None).cast("timestamp_ntz"))
+    want = [tuple(r) for r in marts.on_time_performance_by_hour(history, stop_times).collect()]
+    assert second == want and again == want
