@@ -8,7 +8,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.sources.archives import current_archives, pick_columns, schedule_records
+from headway.sources.archives import (
+    current_archives, list_schedule_members, pick_columns, schedule_records,
+)
 from headway.sources.tables import publish_version
 
 SCHEDULE_TABLES = ["stops", "trips", "stop_times"]
@@ -31,7 +33,8 @@ def refresh_schedule(spark: SparkSession, archives: DataFrame, schedule_root: st
     Incomplete archives are written to the new version's ``rejected_archives``
     table.  Returns ``table_name, row_count`` of the rows written.
     """
-    current, rejected = current_archives(archives)
+    members = list_schedule_members(archives).persist(StorageLevel.MEMORY_AND_DISK)
+    current, rejected = current_archives(archives, members)
     records = schedule_records(current).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tables = {name: pick_columns(records, f"{name}.txt").drop("path")
@@ -40,6 +43,7 @@ def refresh_schedule(spark: SparkSession, archives: DataFrame, schedule_root: st
                                   schedule_root)
     finally:
         records.unpersist()
+        members.unpersist()
     counts = [
         spark.read.parquet(f"{version}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("table_name"), "row_count")

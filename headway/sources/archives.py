@@ -3,8 +3,9 @@
 Each archive is one zip.  Work is spread one archive per row: executors
 open the zip with ``zipfile`` and parse CSV members with the ``csv`` module
 (quoted commas, doubled quotes, line breaks, CRLF), emitting each record as
-a header array and a value array.  Spark then picks the columns by name and
-nulls the empty fields and the null tokens.
+an array of values aligned to the file's standard columns by lower-cased
+header name.  Spark then turns the array into columns and nulls the empty
+fields and the null tokens.
 """
 
 from __future__ import annotations
@@ -35,7 +36,6 @@ _RECORDS = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("member", T.StringType()),
     T.StructField("record_number", T.LongType()),
-    T.StructField("header", T.ArrayType(T.StringType())),
     T.StructField("values", T.ArrayType(T.StringType())),
 ])
 
@@ -85,7 +85,8 @@ def list_schedule_members(archives: DataFrame) -> DataFrame:
     return src.mapInArrow(_member_lister(list(REQUIRED_MEMBERS)), _MEMBERS)
 
 
-def _csv_reader(members):
+def _csv_reader(members, columns):
+    """CSV records of ``members``, each aligned to ``columns[member]`` by lower-cased header name."""
     def run(batches):
         import csv
         import io
@@ -108,15 +109,17 @@ def _csv_reader(members):
                     header = next(reader, None)
                     if header is None:
                         continue
-                    header = [h.lower() for h in header]
-                    out = {"path": [], "member": [], "record_number": [], "header": [],
-                           "values": []}
+                    position = {}
+                    for i, name in enumerate(h.lower() for h in header):
+                        position.setdefault(name, i)
+                    picks = [position.get(c) for c in columns[member]]
+                    out = {"path": [], "member": [], "record_number": [], "values": []}
                     for n, rec in enumerate(reader, start=1):
                         out["path"].append(path)
                         out["member"].append(member)
                         out["record_number"].append(n)
-                        out["header"].append(header)
-                        out["values"].append(rec)
+                        out["values"].append([rec[i] if i is not None and i < len(rec) else None
+                                              for i in picks])
                         if len(out["path"]) >= 8192:
                             yield pa.RecordBatch.from_pydict(out, schema=schema)
                             out = {k: [] for k in out}
@@ -133,27 +136,29 @@ def null_tokens_to_null(c) -> F.Column:
     return F.when((c == F.lit("")) | c.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
-def schedule_records(archives: DataFrame, members=REQUIRED_MEMBERS) -> DataFrame:
+def _columns_of(member: str, columns=None) -> list[str]:
+    return list(columns) if columns is not None else SCHEDULE_COLUMNS[member.removesuffix(".txt")]
+
+
+def schedule_records(archives: DataFrame, members=REQUIRED_MEMBERS,
+                     columns: dict | None = None) -> DataFrame:
     """CSV records of the given members of every archive, in one pass over the zips.
 
-    Columns ``path, member, record_number, header, values``; ``header`` holds
-    the lower-cased names of the member's header line.
+    Columns ``path, member, record_number, values``; ``values`` is aligned to
+    the member's columns (``columns[member]``, default the standard columns
+    of that file) by lower-cased header name, null where the header lacks one.
     """
-    return archives.select("path", "content").mapInArrow(_csv_reader(list(members)), _RECORDS)
+    columns = {m: _columns_of(m, (columns or {}).get(m)) for m in members}
+    return archives.select("path", "content").mapInArrow(
+        _csv_reader(list(members), columns), _RECORDS)
 
 
 def pick_columns(records: DataFrame, member: str, columns=None) -> DataFrame:
-    """The records of one member as ``path`` plus text columns picked by header name."""
-    table = member.removesuffix(".txt")
-    if columns is None:
-        columns = SCHEDULE_COLUMNS[table]
+    """The records of one member as ``path`` plus its text columns, null tokens as null."""
+    columns = _columns_of(member, columns)
     records = records.where(F.col("member") == member)
-    picked = []
-    for c in columns:
-        pos = F.array_position(F.col("header"), F.lit(c))
-        value = F.when((pos > 0) & (pos <= F.size("values")), F.element_at(F.col("values"), pos.cast("int")))
-        picked.append(null_tokens_to_null(value).alias(c))
-    return records.select("path", *picked)
+    return records.select("path", *[
+        null_tokens_to_null(F.col("values")[i]).alias(c) for i, c in enumerate(columns)])
 
 
 def read_schedule_member(archives: DataFrame, member: str, columns=None) -> DataFrame:
@@ -163,7 +168,8 @@ def read_schedule_member(archives: DataFrame, member: str, columns=None) -> Data
     file), matched by lower-cased header name; a column the header lacks is
     null.
     """
-    return pick_columns(schedule_records(archives, [member]), member, columns)
+    return pick_columns(schedule_records(archives, [member], {member: columns} if columns else None),
+                        member, columns)
 
 
 def read_schedule_stops(archives: DataFrame) -> DataFrame:
@@ -230,13 +236,16 @@ def _member_text(members):
     return run
 
 
-def current_archives(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
+def current_archives(archives: DataFrame,
+                     members: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """``(current, rejected)``: per feed folder the newest complete archive; the incomplete ones.
 
     A feed is the text of ``path`` before its last ``/``; ties in
-    modification time go to the greatest path.
+    modification time go to the greatest path.  ``members`` may pass a
+    listing already made by ``list_schedule_members``.
     """
-    members = list_schedule_members(archives)
+    if members is None:
+        members = list_schedule_members(archives)
     per_archive = members.groupBy("path", "modification_time").agg(
         F.count(F.lit(1)).alias("members"))
     status = (archives.select("path", F.col(_time_column(archives)).alias("modification_time"))
