@@ -4,6 +4,8 @@ import io
 import zipfile
 from datetime import datetime
 
+import pytest
+
 from headway.plans.schedule import refresh_schedule
 from headway.sources import archives
 from headway.sources.archives import NULL_TOKENS
@@ -75,3 +77,28 @@ def test_extracted_members_read_back_with_spark_csv(spark, scratch_dir):
     assert stops.columns == ["stop_id", "stop_name", "stop_desc"]
     assert [r.stop_id for r in got] == ["007", "8", None]
     assert got[0].stop_name == 'Main St, "North"' and got[1].stop_desc is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_members_match_pandas_reader(spark, folder):
+    import pandas as pd
+
+    from conftest import sf_dir
+    from headway.plans import runs
+
+    d = sf_dir(folder)
+    table = runs.table(spark, d, "schedule_archives")
+    readers = {"stops.txt": runs.run_read_schedule_stops, "trips.txt": runs.run_read_schedule_trips,
+               "stop_times.txt": runs.run_read_schedule_stop_times}
+    for member, run in readers.items():
+        want = []
+        for arch in table.select("path", "content").collect():
+            z = zipfile.ZipFile(io.BytesIO(arch.content))
+            if member not in z.namelist():
+                continue
+            frame = pd.read_csv(io.BytesIO(z.read(member)), dtype=str, encoding="utf-8-sig")
+            frame.columns = [c.lower() for c in frame.columns]
+            for rec in frame.itertuples(index=False):
+                want.append((arch.path,) + tuple(None if pd.isna(v) else v for v in rec))
+        got = [tuple(r) for r in run(spark, d).collect()]
+        assert sorted(got, key=str) == sorted(want, key=str), member
