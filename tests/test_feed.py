@@ -121,3 +121,29 @@ def test_land_as_jsonl_round_trip(spark, files, scratch_dir):
     import glob
     text = open(glob.glob(f"{scratch_dir}/landing/*.jsonl")[0]).read()
     assert '"vehicle_id":"v1"' in text and '"departure_time":null' in text
+
+
+def test_decoded_snapshots_line_up_with_the_schedule(spark):
+    """Field numbers checked against data: decoded calls exist in the schedule and score sanely."""
+    from pyspark.sql import functions as F
+
+    from conftest import sf_dir
+    from headway.operators.performance import score_predictions
+    from headway.schemas import TRIP_UPDATES
+
+    d = sf_dir("sf0.1")
+    rows = feed.flatten_feed(feed.decode_feed(spark.read.parquet(f"{d}/feed_files.parquet")))
+    stop_times = spark.read.parquet(f"{d}/stop_times.parquet")
+    total = rows.count()
+    assert total > 0
+    pairs = stop_times.select("trip_id", "stop_id").distinct()
+    assert rows.join(pairs, ["trip_id", "stop_id"], "left_semi").count() == total
+    history = rows.withColumn("ingested_at", F.lit(None).cast("timestamp_ntz")).select(
+        *TRIP_UPDATES.fieldNames())
+    scored = score_predictions(history, stop_times, extra=["start_date"])
+    same_seq = scored.join(
+        stop_times.select("trip_id", "stop_id", F.col("stop_sequence").cast("int")),
+        ["trip_id", "stop_id", "stop_sequence"], "left_semi").count()
+    assert same_seq >= 0.95 * scored.count()
+    med = scored.agg(F.median("arrival_delay_seconds")).first()[0]
+    assert abs(med) < 900
