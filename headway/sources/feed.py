@@ -35,27 +35,38 @@ def as_snapshots(files: DataFrame) -> DataFrame:
                         "content")
 
 
+# Decoded output is flushed to Spark once this many input bytes have been read.
+FLUSH_BYTES = 32 << 20
+
+
 def _decoder(arrow_schema):
     """Returns a ``mapInArrow`` function that decodes snapshot batches, one row per file."""
     build_classes, entity_row = codec()
+    flush_bytes = FLUSH_BYTES
 
     def decode(batches):
         import pyarrow as pa
-        from google.protobuf.message import DecodeError
 
         feed_cls = build_classes()["FeedMessage"]
+        names = ("path", "length", "fetched_at", "decoded", "error", "entities")
+        rows = {k: [] for k in names}
+        pending = 0
         for batch in batches:
             cols = batch.to_pydict()
-            rows = {k: [] for k in ("path", "length", "fetched_at", "decoded", "error", "entities")}
             for path, length, fetched, content in zip(cols["path"], cols["length"],
                                                       cols["fetched_at"], cols["content"]):
+                if pending >= flush_bytes:
+                    yield pa.RecordBatch.from_pydict(rows, schema=arrow_schema)
+                    rows = {k: [] for k in names}
+                    pending = 0
+                pending += len(content or b"")
                 rows["path"].append(path)
                 rows["length"].append(length)
                 rows["fetched_at"].append(fetched)
                 msg = feed_cls()
                 try:
                     msg.ParseFromString(content)
-                except (DecodeError, ValueError, RuntimeError) as exc:
+                except Exception as exc:  # any failure to parse the bytes rejects the file
                     rows["decoded"].append(False)
                     rows["error"].append(f"{type(exc).__name__}: {exc}"[:500])
                     rows["entities"].append(None)
@@ -63,6 +74,7 @@ def _decoder(arrow_schema):
                 rows["decoded"].append(True)
                 rows["error"].append(None)
                 rows["entities"].append([entity_row(e) for e in msg.entity])
+        if rows["path"]:
             yield pa.RecordBatch.from_pydict(rows, schema=arrow_schema)
 
     return decode
