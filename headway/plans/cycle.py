@@ -34,11 +34,17 @@ from headway.sources.tables import (
 )
 
 _LIVE = T.StructType(TRIP_UPDATES.fields + [T.StructField("source_path", T.StringType()),
-                                             T.StructField("load_id", T.StringType())])
+                                             T.StructField("load_id", T.StringType()),
+                                             T.StructField("load_day", T.StringType())])
 
 
 def read_live_history(spark: SparkSession, live_path: str) -> DataFrame:
-    """The live history table, with its ``source_path`` column; empty before the first load."""
+    """The live history table with ``source_path``, ``load_id`` and ``load_day``.
+
+    The table is partitioned by ``load_day`` (the UTC day of the load), so a
+    filter on recent loads reads only their partitions.  Empty before the
+    first load.
+    """
     if not table_exists(spark, live_path):
         return spark.createDataFrame([], _LIVE)
     return spark.read.schema(_LIVE).parquet(live_path)
@@ -58,9 +64,9 @@ def append_new_snapshots(spark: SparkSession, files: DataFrame, live_path: str,
     rows = flatten_snapshots(decode_snapshots(new_files))
     rows = stamp_ingested_at(rows.select(F.col("path").alias("source_path"), *FEED_COLUMNS), at)
     load_id = new_load_id()
-    rows = rows.withColumn("load_id", F.lit(load_id))
+    rows = rows.withColumns({"load_id": F.lit(load_id), "load_day": F.lit(load_id[:8])})
     rows.select(*[F.col(f.name).cast(f.dataType) for f in _LIVE.fields]) \
-        .write.mode("append").parquet(live_path)
+        .write.mode("append").partitionBy("load_day").parquet(live_path)
     return load_id
 
 
@@ -82,8 +88,9 @@ def refresh_cycle_marts(spark: SparkSession, history: DataFrame, live: DataFrame
             prev["schedule_fingerprint"] == fingerprint:
         if newest == prev["position"]:
             return version
-        new_rows = live if prev["position"] is None else \
-            live.where(F.col("load_id") > F.lit(prev["position"]))
+        position = prev["position"]
+        new_rows = live if position is None else live.where(
+            (F.col("load_day") >= F.lit(position[:8])) & (F.col("load_id") > F.lit(position)))
         cube = (spark.read.parquet(f"{version}/delay_counts")
                 .unionByName(delay_cube(new_rows.select(*HISTORY_COLUMNS), stop_times, tz))
                 .groupBy(*CUBE_KEYS, "delay").agg(F.sum("n").alias("n")))
