@@ -1,9 +1,16 @@
 """A table of the latest prediction per stop visit, merged batch by batch.
 
-Merging is ``latest(current table + batch)``: picking the maximum per visit
-is idempotent, so replaying a batch or restarting after a stop leaves the
-table unchanged.  Each merge writes a new version and then makes it current,
-so a failed merge leaves the previous table in place.
+Merging is ``latest(current rows + batch)``: picking the maximum per visit is
+idempotent, so replaying a batch or restarting after a stop leaves the table
+unchanged.
+
+A visit never spans service dates, so the table is split into buckets by a
+hash of ``start_date``.  A merge rewrites only the buckets its batch touches
+(a polling batch touches the few dates in service), writes them into a new
+version folder together with a manifest naming the folder of every bucket,
+and then makes that version current.  Untouched buckets are read from the
+folders earlier versions wrote; nothing is deleted, and a failed merge
+leaves the previous version current.
 """
 
 from __future__ import annotations
@@ -14,20 +21,48 @@ from pyspark.sql import functions as F
 from headway.functions.time import epoch_ntz, seconds_between
 from headway.operators.history import latest_prediction_per_visit
 from headway.schemas import HISTORY_COLUMNS, TRIP_UPDATES
-from headway.sources.tables import has_version, publish_version, read_current
+from headway.sources.tables import current_version, has_version, new_version, publish_version
 
 LATEST = "latest_prediction_per_visit"
+BUCKETS = 64
+
+
+def bucket_of(start_date) -> F.Column:
+    """The bucket of a service date (null dates share one bucket)."""
+    return F.pmod(F.xxhash64(F.coalesce(start_date, F.lit(""))), F.lit(BUCKETS)).cast("int")
+
+
+def _manifest(spark: SparkSession, table_root: str) -> dict[int, str]:
+    if not has_version(spark, table_root):
+        return {}
+    rows = spark.read.parquet(f"{current_version(spark, table_root)}/manifest").collect()
+    return {r["bucket"]: r["path"] for r in rows}
+
+
+def read_latest(spark: SparkSession, table_root: str) -> DataFrame:
+    """The current latest-prediction table (all buckets)."""
+    paths = sorted(_manifest(spark, table_root).values())
+    if not paths:
+        return spark.createDataFrame([], TRIP_UPDATES)
+    return spark.read.schema(TRIP_UPDATES).parquet(*paths).select(*HISTORY_COLUMNS)
 
 
 def merge_latest_batch(spark: SparkSession, batch: DataFrame, table_root: str) -> str:
     """Upserts one history batch into the latest-prediction table; returns the new version."""
-    if has_version(spark, table_root):
-        current = read_current(spark, table_root, LATEST)
-    else:
-        current = spark.createDataFrame([], TRIP_UPDATES)
-    merged = latest_prediction_per_visit(
-        current.select(*HISTORY_COLUMNS).unionByName(batch.select(*HISTORY_COLUMNS)))
-    return publish_version(spark, {LATEST: merged}, table_root)
+    batch = batch.select(*HISTORY_COLUMNS).withColumn("bucket", bucket_of(F.col("start_date")))
+    touched = sorted(r["bucket"] for r in batch.select("bucket").distinct().collect())
+    manifest = _manifest(spark, table_root)
+    old = [manifest[b] for b in touched if b in manifest]
+    current = (spark.read.schema(TRIP_UPDATES).parquet(*old).select(*HISTORY_COLUMNS)
+               if old else spark.createDataFrame([], TRIP_UPDATES))
+    merged = latest_prediction_per_visit(current.unionByName(batch.drop("bucket")))
+    version = new_version(table_root)
+    (merged.withColumn("bucket", bucket_of(F.col("start_date")))
+     .repartition("bucket").write.partitionBy("bucket").parquet(f"{version}/data"))
+    for b in touched:
+        manifest[b] = f"{version}/data/bucket={b}"
+    entries = spark.createDataFrame(sorted(manifest.items()), "bucket int, path string")
+    return publish_version(spark, {"manifest": entries}, table_root, version)
 
 
 def load_batches(history: DataFrame, batches: int = 4) -> list[DataFrame]:
@@ -59,4 +94,4 @@ def merge_latest_predictions(spark: SparkSession, history: DataFrame, table_root
     """Merges history into the latest-prediction table in load-time order; returns the table."""
     for batch in load_batches(history, batches):
         merge_latest_batch(spark, batch, table_root)
-    return read_current(spark, table_root, LATEST)
+    return read_latest(spark, table_root)

@@ -75,9 +75,9 @@ def test_latest_merge_is_idempotent(spark, scratch_dir):
     assert sum(b.count() for b in batches) == history.count()
     for b in batches:
         latest.merge_latest_batch(spark, b, root)
-    once = read_current(spark, root, latest.LATEST)
+    once = latest.read_latest(spark, root)
     latest.merge_latest_batch(spark, batches[1], root)
-    twice = read_current(spark, root, latest.LATEST)
+    twice = latest.read_latest(spark, root)
     expected = latest_prediction_per_visit(history)
     for df in (once, twice):
         assert df.count() == expected.count()
@@ -105,3 +105,20 @@ def test_incremental_marts_equal_full_recompute(spark, scratch_dir):
     assert before.last_batch_id == 2
     assert update_marts(spark, updates, 1, updates, stop_times, f"{scratch_dir}/m",
                         schedule_fingerprint(stop_times)) is None
+
+
+def test_latest_merge_rewrites_only_touched_buckets(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    d = sf_dir("sf0.001")
+    history = spark.read.parquet(f"{d}/trip_updates.parquet")
+    root = f"{scratch_dir}/latest"
+    first = latest.merge_latest_batch(spark, history, root)
+    one_day = history.where(F.col("start_date") == history.first().start_date)
+    second = latest.merge_latest_batch(spark, one_day, root)
+    paths = [r.path for r in spark.read.parquet(f"{second}/manifest").collect()]
+    assert sum(p.startswith(second) for p in paths) == 1
+    assert sum(p.startswith(first) for p in paths) == len(paths) - 1
+    expected = latest_prediction_per_visit(history)
+    assert latest.read_latest(spark, root).exceptAll(expected).count() == 0
+    assert latest.read_latest(spark, root).count() == expected.count()
