@@ -472,3 +472,10 @@ ON_TIME_BY_ROUTE_AND_DAYPART_SQL = _SCORED + f"""
 )
 select route_id, period, {_MEASURES} from parts where period is not null group by 1, 2
 """
+
+QUARANTINE_LANDING_LINES_SQL = """
+select file_name, line_number, first(line) as line, count(*) as copies
+from landing_lines
+where not case when json_valid(line) then json_type(line) = 'OBJECT' else false end
+group by 1, 2
+"""
