@@ -479,3 +479,41 @@ from landing_lines
 where not case when json_valid(line) then json_type(line) = 'OBJECT' else false end
 group by 1, 2
 """
+
+# Landed lines loaded all or nothing per file, stamped with the runs' fixed load time.
+LOAD_LANDED_JSONL_SQL = """
+with typed as (
+    select file_name, line,
+           case when json_valid(line) and json_type(line) = 'OBJECT' then
+               coalesce(json_type(line, '$.direction_id'), 'NULL') in ('NULL', 'BIGINT', 'UBIGINT')
+               and coalesce(abs(try_cast(json_extract(line, '$.direction_id') as hugeint)), 0) < 2147483648
+               and coalesce(json_type(line, '$.stop_sequence'), 'NULL') in ('NULL', 'BIGINT', 'UBIGINT')
+               and coalesce(abs(try_cast(json_extract(line, '$.stop_sequence') as hugeint)), 0) < 2147483648
+               and coalesce(json_type(line, '$.arrival_time'), 'NULL') in ('NULL', 'BIGINT', 'UBIGINT')
+               and coalesce(try_cast(json_extract(line, '$.arrival_time') as hugeint), 0)
+                   < 9223372036854775808
+               and coalesce(json_type(line, '$.departure_time'), 'NULL') in ('NULL', 'BIGINT', 'UBIGINT')
+               and coalesce(try_cast(json_extract(line, '$.departure_time') as hugeint), 0)
+                   < 9223372036854775808
+               and coalesce(json_type(line, '$.feed_timestamp'), 'NULL') in ('NULL', 'BIGINT', 'UBIGINT')
+               and coalesce(try_cast(json_extract(line, '$.feed_timestamp') as hugeint), 0)
+                   < 9223372036854775808
+           else false end as ok
+    from landing_lines
+),
+good as (select file_name from typed group by 1 having bool_and(ok))
+select json_extract_string(line, '$.trip_id') as trip_id,
+       json_extract_string(line, '$.route_id') as route_id,
+       cast(json_extract(line, '$.direction_id') as integer) as direction_id,
+       json_extract_string(line, '$.start_date') as start_date,
+       json_extract_string(line, '$.start_time') as start_time,
+       json_extract_string(line, '$.vehicle_id') as vehicle_id,
+       json_extract_string(line, '$.stop_id') as stop_id,
+       cast(json_extract(line, '$.stop_sequence') as integer) as stop_sequence,
+       cast(json_extract(line, '$.arrival_time') as bigint) as arrival_time,
+       cast(json_extract(line, '$.departure_time') as bigint) as departure_time,
+       json_extract_string(line, '$.schedule_relationship') as schedule_relationship,
+       cast(json_extract(line, '$.feed_timestamp') as bigint) as feed_timestamp,
+       timestamp '2026-03-16 00:00:00' as ingested_at
+from typed where file_name in (select file_name from good)
+"""

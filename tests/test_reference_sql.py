@@ -66,6 +66,7 @@ CASES = {
     "stream_on_time_by_hour": (runs.run_stream_on_time_by_hour, R.ON_TIME_BY_HOUR_SQL, True),
     "refresh_models": (runs.run_refresh_models, R.ON_TIME_BY_ROUTE_SQL, True),
     "daypart_summary": (runs.run_daypart_summary, R.DAYPART_SUMMARY_SQL, False),
+    "load_landed_jsonl": (runs.run_load_landed_jsonl, R.LOAD_LANDED_JSONL_SQL, False),
     "quarantine_landing_lines": (runs.run_quarantine_landing_lines,
                                  R.QUARANTINE_LANDING_LINES_SQL, False),
     "on_time_by_route_and_daypart": (runs.run_on_time_by_route_and_daypart,
