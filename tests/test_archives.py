@@ -10,6 +10,7 @@ from headway.plans.schedule import refresh_schedule
 from headway.sources import archives
 from headway.sources.archives import NULL_TOKENS
 
+# Archive members made up for the test, with a byte-order mark, quotes and null tokens.
 STOPS = ("﻿STOP_ID,STOP_NAME,STOP_DESC\r\n"
          "007,\"Main St, \"\"North\"\"\",\"two\r\nlines\"\r\n"
          "8,Depot ,NA\r\n"

@@ -58,6 +58,7 @@ def no_updates(e):
 
 @pytest.fixture
 def files(spark):
+    # Snapshots made up for the test; b.pb is deliberately cut short and c.pb is empty.
     good = encode([full_entity, bare_entity, no_trip_update, no_updates])
     rows = [
         ("file:/landing/a.pb", datetime(2026, 3, 1, 12, 0, 4), len(good), bytearray(good)),

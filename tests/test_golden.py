@@ -7,6 +7,7 @@ from headway.operators import marts
 from headway.operators.performance import int_trip_performance
 from headway.schemas import TRIP_UPDATES, STOP_TIMES_COLUMNS
 
+# The schedule and predictions below are made up for the test.
 SCHEDULE = [
     ("T1", "S1", "1", "08:00:00", "08:00:30"),
     ("T1", "S2", "2", "8:10:00", "8:10:30"),

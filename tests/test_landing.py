@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from headway.plans import ingest
 from headway.sources.landing import is_json_object, quarantine_landing_lines
 
+# Landed lines made up for the test; the variants below are deliberately broken or odd.
 GOOD = ('{"trip_id": "T1", "route_id": "R", "direction_id": 0, "start_date": "20260301", '
         '"start_time": "08:00:00", "vehicle_id": null, "stop_id": "007", "stop_sequence": 1, '
         '"arrival_time": 1772300100, "departure_time": null, "schedule_relationship": '

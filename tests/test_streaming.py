@@ -21,6 +21,7 @@ def test_snapshot_stream_restart_adds_nothing_twice(spark, scratch_dir):
     import os
     landing = f"{scratch_dir}/landing"
     os.makedirs(landing)
+    # Made-up snapshots; bad.pb is deliberately truncated.
     good = encode([full_entity, no_updates])
     write_pb(landing, "a.pb", good)
     write_pb(landing, "bad.pb", good[:-5])
