@@ -25,13 +25,12 @@ from pyspark.sql import types as T
 
 from headway import DEFAULT_TIMEZONE
 from headway.plans.models import (
-    CUBE_KEYS, build_marts, delay_cube, publish_cube, read_hour_mart, schedule_fingerprint,
+    build_marts, extended_cube, publish_cube, published_meta, read_hour_mart,
+    schedule_fingerprint,
 )
 from headway.schemas import FEED_COLUMNS, HISTORY_COLUMNS, TRIP_UPDATES
 from headway.sources.feed import decode_snapshots, flatten_snapshots
-from headway.sources.tables import (
-    current_version, has_version, stamp_ingested_at, table_exists,
-)
+from headway.sources.tables import stamp_ingested_at, table_exists
 
 _LIVE = T.StructType(TRIP_UPDATES.fields + [T.StructField("source_path", T.StringType()),
                                              T.StructField("load_id", T.StringType()),
@@ -77,23 +76,15 @@ def refresh_cycle_marts(spark: SparkSession, history: DataFrame, live: DataFrame
     newest = live.agg(F.max("load_id")).first()[0]
     meta = spark.createDataFrame([(fingerprint, newest)],
                                  "schedule_fingerprint string, position string")
-    prev = None
-    if has_version(spark, marts_root):
-        version = current_version(spark, marts_root)
-        try:
-            prev = spark.read.parquet(f"{version}/meta").first()
-        except Exception:
-            prev = None
+    version, prev = published_meta(spark, marts_root)
     if prev is not None and "position" in prev.asDict() and \
             prev["schedule_fingerprint"] == fingerprint:
-        if newest == prev["position"]:
-            return version
         position = prev["position"]
+        if newest == position:
+            return version
         new_rows = live if position is None else live.where(
             (F.col("load_day") >= F.lit(position[:8])) & (F.col("load_id") > F.lit(position)))
-        cube = (spark.read.parquet(f"{version}/delay_counts")
-                .unionByName(delay_cube(new_rows.select(*HISTORY_COLUMNS), stop_times, tz))
-                .groupBy(*CUBE_KEYS, "delay").agg(F.sum("n").alias("n")))
+        cube = extended_cube(spark, version, new_rows.select(*HISTORY_COLUMNS), stop_times, tz)
         return publish_cube(spark, cube, marts_root, meta)
     return build_marts(spark, history, stop_times, marts_root, tz, meta)
 

@@ -78,6 +78,25 @@ def schedule_fingerprint(stop_times: DataFrame) -> str:
     return f"{row['rows']}:{row['hash']}"
 
 
+def published_meta(spark: SparkSession, marts_root: str):
+    """``(version, meta row)`` of the current mart version; ``(None, None)`` before the first."""
+    if not has_version(spark, marts_root):
+        return None, None
+    version = current_version(spark, marts_root)
+    try:
+        return version, spark.read.parquet(f"{version}/meta").first()
+    except Exception:
+        return version, None
+
+
+def extended_cube(spark: SparkSession, version: str, rows: DataFrame, stop_times: DataFrame,
+                  tz: str = DEFAULT_TIMEZONE) -> DataFrame:
+    """The cube published in ``version`` plus the cube of ``rows``."""
+    return (spark.read.parquet(f"{version}/delay_counts")
+            .unionByName(delay_cube(rows, stop_times, tz))
+            .groupBy(*CUBE_KEYS, "delay").agg(F.sum("n").alias("n")))
+
+
 def update_marts(spark: SparkSession, batch: DataFrame, batch_id: int, history: DataFrame,
                  stop_times: DataFrame, marts_root: str, fingerprint: str,
                  tz: str = DEFAULT_TIMEZONE) -> str | None:
@@ -91,20 +110,13 @@ def update_marts(spark: SparkSession, batch: DataFrame, batch_id: int, history:
     """
     meta = spark.createDataFrame([(fingerprint, batch_id)],
                                  "schedule_fingerprint string, last_batch_id long")
-    if has_version(spark, marts_root):
-        version = current_version(spark, marts_root)
-        try:
-            prev = spark.read.parquet(f"{version}/meta").first()
-        except Exception:
-            prev = None
-        if prev is not None and prev["last_batch_id"] >= batch_id:
+    version, prev = published_meta(spark, marts_root)
+    if prev is not None and "last_batch_id" in prev.asDict():
+        if prev["last_batch_id"] >= batch_id:
             return None
-        if (prev is not None and prev["schedule_fingerprint"] == fingerprint
-                and prev["last_batch_id"] == batch_id - 1):
-            cube = (spark.read.parquet(f"{version}/delay_counts")
-                    .unionByName(delay_cube(batch, stop_times, tz))
-                    .groupBy(*CUBE_KEYS, "delay").agg(F.sum("n").alias("n")))
-            return publish_cube(spark, cube, marts_root, meta)
+        if prev["schedule_fingerprint"] == fingerprint and prev["last_batch_id"] == batch_id - 1:
+            return publish_cube(spark, extended_cube(spark, version, batch, stop_times, tz),
+                                marts_root, meta)
     return build_marts(spark, history, stop_times, marts_root, tz, meta)
 
 
