@@ -127,3 +127,16 @@ def has_version(spark: SparkSession, root: str) -> bool:
 def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Table ``name`` of the current version under ``root``."""
     return spark.read.parquet(f"{current_version(spark, root)}/{name}")
+
+
+def save_bucketed(df: DataFrame, table: str, buckets: int,
+                  keys: tuple[str, ...] = ("trip_id", "stop_id")) -> None:
+    """Appends ``df`` to catalog table ``table``, bucketed and sorted on the join keys.
+
+    When both the history and the schedule are stored this way with the same
+    number of buckets, the sort-merge join between them reads matching
+    buckets side by side and shuffles neither input: the layout for a
+    schedule too large to broadcast.
+    """
+    (df.write.mode("append").format("parquet")
+     .bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(table))
