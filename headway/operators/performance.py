@@ -29,7 +29,7 @@ from headway.functions.time import (
     clock_seconds, hour_of_wall, service_day, try_service_day, wall_seconds, wall_to_epoch,
     wall_to_ntz,
 )
-from headway.operators.joins import size_checked
+from headway.operators.joins import fits_broadcast, size_checked
 from headway.operators.staging import stg_stop_times
 
 PERFORMANCE_COLUMNS = [
@@ -44,14 +44,18 @@ WALL_COLUMNS = ["scheduled_arrival_wall", "actual_arrival_wall", "scheduled_hour
 
 
 def match_schedule(updates: DataFrame, calls: DataFrame, by_sequence: bool = False,
-                   broadcast_bytes: int | None = None) -> DataFrame:
+                   broadcast_bytes: int | None = None, broadcast: bool | None = None) -> DataFrame:
     """Inner, many-to-many join of predictions to scheduled calls.
 
     ``calls`` has ``trip_id, stop_id, stop_sequence`` and clock offsets.  With
     ``by_sequence`` the prediction's ``stop_sequence`` must also equal the call's.
-    ``broadcast_bytes`` overrides the session's broadcast limit for the calls.
+    ``broadcast_bytes`` overrides the session's broadcast limit for the calls;
+    ``broadcast`` passes a decision already made (see ``schedule_fits_broadcast``)
+    so the calls are not measured again.
     """
-    if not calls.isStreaming:
+    if broadcast is not None:
+        calls = F.broadcast(calls) if broadcast else calls.hint("merge")
+    elif not calls.isStreaming:
         calls = size_checked(calls, broadcast_bytes)
     if by_sequence:
         calls = calls.withColumnRenamed("stop_sequence", "scheduled_sequence")
@@ -120,10 +124,21 @@ def lenient_stop_times(raw: DataFrame) -> DataFrame:
     )
 
 
+def schedule_fits_broadcast(raw_stop_times: DataFrame, broadcast_bytes: int | None = None) -> bool:
+    """Measures the schedule side of the core join once: whether it fits the broadcast limit.
+
+    Long-running jobs call this at start and pass the answer to
+    ``score_predictions(broadcast=...)`` for every batch.
+    """
+    calls = scheduled_offsets(stg_stop_times(raw_stop_times)).drop("stop_sequence")
+    return fits_broadcast(calls, broadcast_bytes)
+
+
 def score_predictions(raw_updates: DataFrame, raw_stop_times: DataFrame,
                       tz: str = DEFAULT_TIMEZONE, extra: Sequence[str] = (),
                       by_sequence: bool = False, lenient: bool = False,
-                      broadcast_bytes: int | None = None) -> DataFrame:
+                      broadcast_bytes: int | None = None,
+                      broadcast: bool | None = None) -> DataFrame:
     """Join, anchor and delay in one plan: ``int_trip_performance`` plus ``extra`` columns.
 
     ``extra`` may name history columns (``start_date``, ``arrival_time`` ...)
@@ -148,7 +163,7 @@ def score_predictions(raw_updates: DataFrame, raw_stop_times: DataFrame,
     if not by_sequence:
         calls = calls.drop("stop_sequence")
     joined = match_schedule(updates, calls, by_sequence=by_sequence,
-                            broadcast_bytes=broadcast_bytes)
+                            broadcast_bytes=broadcast_bytes, broadcast=broadcast)
     return compute_delays(anchor_schedule(joined, lenient=lenient), extra)
 
 

@@ -40,9 +40,11 @@ def publish_models(updates: DataFrame, stop_times: DataFrame, stops: DataFrame |
 CUBE_KEYS = ["route_id", "scheduled_hour"]
 
 
-def delay_cube(updates: DataFrame, stop_times: DataFrame, tz: str = DEFAULT_TIMEZONE) -> DataFrame:
+def delay_cube(updates: DataFrame, stop_times: DataFrame, tz: str = DEFAULT_TIMEZONE,
+               broadcast: bool | None = None) -> DataFrame:
     """``route_id, scheduled_hour, delay, n``: how many scored predictions share each delay."""
-    scored = score_predictions(updates, stop_times, tz, extra=["scheduled_hour"])
+    scored = score_predictions(updates, stop_times, tz, extra=["scheduled_hour"],
+                               broadcast=broadcast)
     return delay_counts(scored, CUBE_KEYS)
 
 
@@ -64,9 +66,10 @@ def publish_cube(spark: SparkSession, cube: DataFrame, marts_root: str,
 
 
 def build_marts(spark: SparkSession, updates: DataFrame, stop_times: DataFrame, marts_root: str,
-                tz: str = DEFAULT_TIMEZONE, meta: DataFrame | None = None) -> str:
+                tz: str = DEFAULT_TIMEZONE, meta: DataFrame | None = None,
+                broadcast: bool | None = None) -> str:
     """Scores all history once and publishes both marts as one new version under ``marts_root``."""
-    return publish_cube(spark, delay_cube(updates, stop_times, tz), marts_root, meta)
+    return publish_cube(spark, delay_cube(updates, stop_times, tz, broadcast), marts_root, meta)
 
 
 def schedule_fingerprint(stop_times: DataFrame) -> str:
@@ -90,16 +93,16 @@ def published_meta(spark: SparkSession, marts_root: str):
 
 
 def extended_cube(spark: SparkSession, version: str, rows: DataFrame, stop_times: DataFrame,
-                  tz: str = DEFAULT_TIMEZONE) -> DataFrame:
+                  tz: str = DEFAULT_TIMEZONE, broadcast: bool | None = None) -> DataFrame:
     """The cube published in ``version`` plus the cube of ``rows``."""
     return (spark.read.parquet(f"{version}/delay_counts")
-            .unionByName(delay_cube(rows, stop_times, tz))
+            .unionByName(delay_cube(rows, stop_times, tz, broadcast))
             .groupBy(*CUBE_KEYS, "delay").agg(F.sum("n").alias("n")))
 
 
 def update_marts(spark: SparkSession, batch: DataFrame, batch_id: int, history: DataFrame,
                  stop_times: DataFrame, marts_root: str, fingerprint: str,
-                 tz: str = DEFAULT_TIMEZONE) -> str | None:
+                 tz: str = DEFAULT_TIMEZONE, broadcast: bool | None = None) -> str | None:
     """Adds one history batch to the published cube, or rebuilds it from all history.
 
     The cube is additive while the schedule stays the same, so the batch's own
@@ -115,9 +118,10 @@ def update_marts(spark: SparkSession, batch: DataFrame, batch_id: int, history:
         if prev["last_batch_id"] >= batch_id:
             return None
         if prev["schedule_fingerprint"] == fingerprint and prev["last_batch_id"] == batch_id - 1:
-            return publish_cube(spark, extended_cube(spark, version, batch, stop_times, tz),
-                                marts_root, meta)
-    return build_marts(spark, history, stop_times, marts_root, tz, meta)
+            return publish_cube(
+                spark, extended_cube(spark, version, batch, stop_times, tz, broadcast),
+                marts_root, meta)
+    return build_marts(spark, history, stop_times, marts_root, tz, meta, broadcast)
 
 
 def read_route_mart(spark: SparkSession, marts_root: str) -> DataFrame:
