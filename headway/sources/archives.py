@@ -104,8 +104,8 @@ def _csv_reader(members, columns):
                 for member in members:
                     if member not in names:
                         continue
-                    text = z.read(member).decode("utf-8-sig")
-                    reader = csv.reader(io.StringIO(text, newline=""))
+                    stream = io.TextIOWrapper(z.open(member), encoding="utf-8-sig", newline="")
+                    reader = csv.reader(stream)
                     header = next(reader, None)
                     if header is None:
                         continue
@@ -192,22 +192,30 @@ def extract_schedule_archives(archives: DataFrame, dest: str | None = None) -> D
 
     With ``dest``, each archive's members are also written under
     ``dest/archive=<file name>/member=<member>/`` as text, by Spark's writer.
+    Members are streamed line by line from the zip (one row per line, line
+    breaks restored by the writer), so a large member never sits in memory
+    or in one row.
     """
     listing = list_schedule_members(archives).select("path", "member", "size_bytes", "complete")
     if dest is not None:
-        text = archives.select("path", "content").mapInArrow(
-            _member_text(list(REQUIRED_MEMBERS)), _TEXT)
-        (text.withColumn("archive", F.element_at(F.split("path", "/"), -1))
-         .select("archive", "member", "text")
-         .write.partitionBy("archive", "member").text(dest))
+        lines = archives.select("path", "content").mapInArrow(
+            _member_lines(list(REQUIRED_MEMBERS)), _LINES)
+        (lines.withColumn("archive", F.element_at(F.split("path", "/"), -1))
+         .select("archive", "member", "line_number", "text")
+         .sortWithinPartitions("archive", "member", "line_number")
+         .drop("line_number")
+         .write.partitionBy("archive", "member").option("lineSep", "\n").text(dest))
     return listing
 
 
-_TEXT = T.StructType([T.StructField("path", T.StringType()), T.StructField("member", T.StringType()),
-                      T.StructField("text", T.StringType())])
+_LINES = T.StructType([T.StructField("path", T.StringType()),
+                       T.StructField("member", T.StringType()),
+                       T.StructField("line_number", T.LongType()),
+                       T.StructField("text", T.StringType())])
 
 
-def _member_text(members):
+def _member_lines(members):
+    """Lines of each member, streamed from the zip; a line keeps its ``\\r``."""
     def run(batches):
         import io
         import zipfile
@@ -215,7 +223,6 @@ def _member_text(members):
         import pyarrow as pa
         for batch in batches:
             cols = batch.to_pydict()
-            out = {"path": [], "member": [], "text": []}
             for path, content in zip(cols["path"], cols["content"]):
                 try:
                     z = zipfile.ZipFile(io.BytesIO(content))
@@ -225,14 +232,22 @@ def _member_text(members):
                 for member in members:
                     if member not in names:
                         continue
-                    out["path"].append(path)
-                    out["member"].append(member)
-                    out["text"].append(z.read(member).decode("utf-8", errors="replace")
-                                       .rstrip("\r\n"))
-            yield pa.RecordBatch.from_pydict(out, schema=schema)
+                    out = {"path": [], "member": [], "line_number": [], "text": []}
+                    stream = io.TextIOWrapper(z.open(member), encoding="utf-8",
+                                              errors="replace", newline="")
+                    for n, line in enumerate(stream, start=1):
+                        out["path"].append(path)
+                        out["member"].append(member)
+                        out["line_number"].append(n)
+                        out["text"].append(line[:-1] if line.endswith("\n") else line)
+                        if len(out["path"]) >= 8192:
+                            yield pa.RecordBatch.from_pydict(out, schema=schema)
+                            out = {k: [] for k in out}
+                    if out["path"]:
+                        yield pa.RecordBatch.from_pydict(out, schema=schema)
 
     from pyspark.sql.pandas.types import to_arrow_schema
-    schema = to_arrow_schema(_TEXT)
+    schema = to_arrow_schema(_LINES)
     return run
 
 

@@ -103,3 +103,25 @@ def test_members_match_pandas_reader(spark, folder):
                 want.append((arch.path,) + tuple(None if pd.isna(v) else v for v in rec))
         got = [tuple(r) for r in run(spark, d).collect()]
         assert sorted(got, key=str) == sorted(want, key=str), member
+
+
+def test_extracted_members_round_trip_exactly(spark, scratch_dir):
+    import glob
+
+    from conftest import sf_dir
+    from headway.plans import runs
+
+    table = runs.table(spark, sf_dir("sf0.01"), "schedule_archives")
+    dest = f"{scratch_dir}/members"
+    archives.extract_schedule_archives(table, dest).collect()
+    for arch in table.select("path", "content").collect():
+        z = zipfile.ZipFile(io.BytesIO(arch.content))
+        name = arch.path.rsplit("/", 1)[-1]
+        for member in ["stops.txt", "trips.txt", "stop_times.txt"]:
+            parts = glob.glob(f"{dest}/archive={name}/member={member}/part-*")
+            if member not in z.namelist():
+                assert parts == []
+                continue
+            written = b"".join(open(p, "rb").read() for p in sorted(parts))
+            original = z.read(member)
+            assert written == original or written == original + b"\n"
