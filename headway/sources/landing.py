@@ -23,13 +23,15 @@ from headway.sources.tables import load_time
 
 _CORRUPT = "_corrupt_record"
 _TYPED = T.StructType(FEED_FIELDS.fields + [T.StructField(_CORRUPT, T.StringType())])
-_JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+# Standard JSON only: Spark's parser otherwise also takes single quotes and NaN.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, **_STRICT}
 
 
 def is_json_object(line) -> F.Column:
     """True when the text is exactly one JSON object, whatever its keys and values."""
     wrapped = F.from_json(F.concat(F.lit("["), line, F.lit("]")),
-                          T.ArrayType(T.MapType(T.StringType(), T.StringType())))
+                          T.ArrayType(T.MapType(T.StringType(), T.StringType())), _STRICT)
     return F.coalesce(
         (F.size(wrapped) == 1) & F.element_at(wrapped, 1).isNotNull(), F.lit(False))
 

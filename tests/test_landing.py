@@ -48,3 +48,40 @@ def test_quarantine_lists_distinct_bad_lines(spark):
             ("b.jsonl", 1, ""), ("b.jsonl", 2, '{"any": ["shape"]}')]
     got = sorted(tuple(r) for r in quarantine_landing_lines(lines_df(spark, rows)).collect())
     assert got == [("a.jsonl", 2, "{cut", 2), ("b.jsonl", 1, "", 1)]
+
+
+def _python_says_object(line):
+    import json
+
+    def no_constants(name):
+        raise ValueError(name)
+    try:
+        return isinstance(json.loads(line, parse_constant=no_constants), dict)
+    except ValueError:
+        return False
+
+
+def _json_lines():
+    from hypothesis import strategies as st
+    scalars = st.one_of(st.none(), st.booleans(), st.integers(-10 ** 6, 10 ** 6),
+                        st.text(alphabet="abc é\"\\", max_size=4))
+    values = st.recursive(scalars, lambda inner: st.one_of(
+        st.lists(inner, max_size=3), st.dictionaries(st.text("xyz", max_size=3), inner, max_size=3)),
+        max_leaves=6)
+    import json
+    docs = values.map(json.dumps)
+    broken = st.tuples(docs, st.integers(0, 20), st.sampled_from(["", " ", "x", "}", ",{}", "]"]))
+    return st.one_of(docs, broken.map(lambda t: t[0][: max(0, len(t[0]) - t[1])] + t[2]),
+                     st.sampled_from(["{'a': 1}", '{"a": NaN}', '{"a": 01}', "", "  ", "null"]))
+
+
+def test_is_json_object_matches_python_json(spark):
+    from hypothesis import given, settings
+
+    @settings(max_examples=40, deadline=None)
+    @given(_json_lines())
+    def check(line):
+        df = spark.createDataFrame([(line,)], "line string")
+        got = df.select(is_json_object(F.col("line")).alias("ok")).first().ok
+        assert got == _python_says_object(line), line
+    check()
