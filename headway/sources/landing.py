@@ -90,7 +90,7 @@ def read_landed_lines(spark: SparkSession, path: str, glob: str = "*.jsonl") ->
 
 def read_jsonl(spark: SparkSession, path: str) -> DataFrame:
     """Landed JSON Lines files read strictly with the 12-field schema; a bad line fails."""
-    return spark.read.schema(FEED_FIELDS).option("mode", "FAILFAST").json(path)
+    return spark.read.schema(FEED_FIELDS).options(mode="FAILFAST", **_STRICT).json(path)
 
 
 def write_jsonl(records: DataFrame, root: str) -> list[str]:
