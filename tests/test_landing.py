@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from headway.plans import ingest
@@ -85,3 +86,19 @@ def test_is_json_object_matches_python_json(spark):
         got = df.select(is_json_object(F.col("line")).alias("ok")).first().ok
         assert got == _python_says_object(line), line
     check()
+
+
+def test_read_jsonl_fails_on_a_bad_line(spark, scratch_dir):
+    from headway.sources.landing import read_jsonl
+    good_dir, bad_dir = f"{scratch_dir}/good", f"{scratch_dir}/bad"
+    import os
+    os.makedirs(good_dir)
+    os.makedirs(bad_dir)
+    with open(f"{good_dir}/a.jsonl", "w") as fh:
+        fh.write(GOOD + "\n" + GOOD + "\n")
+    # A single-quoted string is not JSON; made up for the test.
+    with open(f"{bad_dir}/b.jsonl", "w") as fh:
+        fh.write(GOOD + "\n" + GOOD.replace('"R"', "'R'") + "\n")
+    assert read_jsonl(spark, good_dir).count() == 2
+    with pytest.raises(Exception):
+        read_jsonl(spark, bad_dir).collect()
