@@ -66,14 +66,15 @@ def _decoder(arrow_schema):
                 msg = feed_cls()
                 try:
                     msg.ParseFromString(content)
-                except Exception as exc:  # any failure to parse the bytes rejects the file
+                    entities = [entity_row(e) for e in msg.entity]
+                except Exception as exc:  # bytes that do not parse, or text that is not UTF-8
                     rows["decoded"].append(False)
                     rows["error"].append(f"{type(exc).__name__}: {exc}"[:500])
                     rows["entities"].append(None)
                     continue
                 rows["decoded"].append(True)
                 rows["error"].append(None)
-                rows["entities"].append([entity_row(e) for e in msg.entity])
+                rows["entities"].append(entities)
         if rows["path"]:
             yield pa.RecordBatch.from_pydict(rows, schema=arrow_schema)
 

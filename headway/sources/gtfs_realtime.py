@@ -57,7 +57,8 @@ def codec(fields=None, relationships=None):
     ``build_classes()`` returns ``{message name: class}``; ``entity_row(e)``
     turns one decoded ``FeedEntity`` into a dict with protobuf defaults for
     absent fields and null where presence matters (vehicle, arrival,
-    departure, trip update).
+    departure, trip update).  It raises ``ValueError`` for a string field that
+    is not UTF-8, which makes the message invalid.
     """
     fields = list(FIELDS if fields is None else fields)
     relationships = dict(RELATIONSHIPS if relationships is None else relationships)
@@ -87,9 +88,15 @@ def codec(fields=None, relationships=None):
         return {name: message_factory.GetMessageClass(
             pool.FindMessageTypeByName(f"{package}.{name}")) for name in messages}
 
+    def text(v):
+        # The runtime returns bytes for a string field that is not UTF-8.
+        if isinstance(v, bytes):
+            raise ValueError("string field is not valid UTF-8")
+        return v
+
     def entity_row(e):
         if not e.HasField("trip_update"):
-            return {"entity_id": e.id, "has_trip_update": False, "trip_id": None,
+            return {"entity_id": text(e.id), "has_trip_update": False, "trip_id": None,
                     "route_id": None, "direction_id": None, "start_date": None,
                     "start_time": None, "vehicle_id": None, "feed_timestamp": None,
                     "stop_time_updates": []}
@@ -97,17 +104,17 @@ def codec(fields=None, relationships=None):
         trip = tu.trip
         updates = [{
             "stop_sequence": stu.stop_sequence,
-            "stop_id": stu.stop_id,
+            "stop_id": text(stu.stop_id),
             "arrival_time": stu.arrival.time if stu.HasField("arrival") else None,
             "departure_time": stu.departure.time if stu.HasField("departure") else None,
             "schedule_relationship": relationships.get(stu.schedule_relationship, "SCHEDULED"),
         } for stu in tu.stop_time_update]
         return {
-            "entity_id": e.id, "has_trip_update": True,
-            "trip_id": trip.trip_id, "route_id": trip.route_id,
-            "direction_id": trip.direction_id, "start_date": trip.start_date,
-            "start_time": trip.start_time,
-            "vehicle_id": tu.vehicle.id if tu.HasField("vehicle") else None,
+            "entity_id": text(e.id), "has_trip_update": True,
+            "trip_id": text(trip.trip_id), "route_id": text(trip.route_id),
+            "direction_id": trip.direction_id, "start_date": text(trip.start_date),
+            "start_time": text(trip.start_time),
+            "vehicle_id": text(tu.vehicle.id) if tu.HasField("vehicle") else None,
             "feed_timestamp": tu.timestamp,
             "stop_time_updates": updates,
         }

@@ -148,3 +148,20 @@ def test_decoded_snapshots_line_up_with_the_schedule(spark):
     assert same_seq >= 0.95 * scored.count()
     med = scored.agg(F.median("arrival_delay_seconds")).first()[0]
     assert abs(med) < 900
+
+
+def test_text_that_is_not_utf8_rejects_the_file(spark):
+    # A snapshot made up for the test, with one byte of a trip id made invalid UTF-8.
+    cls = message_classes()
+    msg = cls["FeedMessage"]()
+    e = msg.entity.add()
+    e.id = "x"
+    e.trip_update.trip.trip_id = "T"
+    e.trip_update.stop_time_update.add().stop_id = "S"
+    data = bytearray(msg.SerializeToString())
+    data[data.index(b"T")] = 0xFF
+    rows = [("file:/landing/u.pb", datetime(2026, 3, 1), len(data), data)]
+    df = spark.createDataFrame(rows, "path string, modification_time timestamp, length long, "
+                                     "content binary")
+    got = feed.ingest_counts(df).first()
+    assert got.decoded is False and got.entities is None
