@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from headway import DEFAULT_TIMEZONE
 from headway.operators.marts import order_by_hour, order_worst_first
 from headway.operators.measures import delay_counts, measures_from_counts
-from headway.operators.performance import int_trip_performance, score_predictions
+from headway.operators.performance import schedule_fits_broadcast, score_predictions
 from headway.operators.staging import stg_stop_times, stg_stops, stg_trip_updates, stg_trips
 from headway.sources.tables import (
     current_version, has_version, new_version, publish_version, read_current,
@@ -26,7 +26,8 @@ HOUR_MART = "on_time_performance_by_hour"
 
 
 def publish_models(updates: DataFrame, stop_times: DataFrame, stops: DataFrame | None = None,
-                   trips: DataFrame | None = None, tz: str = DEFAULT_TIMEZONE) -> None:
+                   trips: DataFrame | None = None, tz: str = DEFAULT_TIMEZONE,
+                   broadcast: bool | None = None) -> None:
     """Registers the staging models and ``int_trip_performance`` as session views."""
     stg_trip_updates(updates, tz).createOrReplaceTempView("stg_trip_updates")
     stg_stop_times(stop_times).createOrReplaceTempView("stg_stop_times")
@@ -34,7 +35,8 @@ def publish_models(updates: DataFrame, stop_times: DataFrame, stops: DataFrame |
         stg_stops(stops).createOrReplaceTempView("stg_stops")
     if trips is not None:
         stg_trips(trips).createOrReplaceTempView("stg_trips")
-    int_trip_performance(updates, stop_times, tz).createOrReplaceTempView("int_trip_performance")
+    score_predictions(updates, stop_times, tz, broadcast=broadcast) \
+        .createOrReplaceTempView("int_trip_performance")
 
 
 CUBE_KEYS = ["route_id", "scheduled_hour"]
@@ -142,6 +144,7 @@ def refresh_models(spark: SparkSession, updates: DataFrame, stop_times: DataFram
     Returns the route mart.  Nothing is incremental, so a rerun with no new
     data gives the same rows.
     """
-    publish_models(updates, stop_times, stops, trips, tz)
-    build_marts(spark, updates, stop_times, marts_root, tz)
+    broadcast = schedule_fits_broadcast(stop_times)
+    publish_models(updates, stop_times, stops, trips, tz, broadcast)
+    build_marts(spark, updates, stop_times, marts_root, tz, broadcast=broadcast)
     return read_route_mart(spark, marts_root)
