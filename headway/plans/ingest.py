@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from headway.schemas import FEED_COLUMNS
@@ -18,11 +19,24 @@ from headway.sources.landing import (
 from headway.sources.tables import append_trip_updates, read_history, stamp_ingested_at
 
 
+log = logging.getLogger(__name__)
+
+
 @dataclass
 class LoadResult:
-    """What a load wrote: the history table's rows and the rejected inputs."""
+    """What a load wrote: the history table's rows, the rejected inputs and the rows appended."""
     rows: DataFrame
     rejected: DataFrame
+    appended: int = 0
+
+
+def _append_observed(rows: DataFrame, history_path: str, name: str) -> int:
+    """Appends ``rows`` and returns how many were written, counted during the write itself."""
+    seen = Observation(name)
+    append_trip_updates(rows.observe(seen, F.count(F.lit(1)).alias("rows")), history_path)
+    appended = int(seen.get.get("rows", 0))
+    log.info("%s: appended %d rows to %s", name, appended, history_path)
+    return appended
 
 
 def ingest_feed_snapshots(spark: SparkSession, files: DataFrame, history_path: str,
@@ -39,7 +53,7 @@ def ingest_feed_snapshots(spark: SparkSession, files: DataFrame, history_path: s
     snaps = decode_snapshots(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = stamp_ingested_at(flatten_snapshots(snaps).select(*FEED_COLUMNS), at)
-        append_trip_updates(rows, history_path)
+        appended = _append_observed(rows, history_path, "snapshot_load")
         rejected = snaps.where(~F.col("decoded")).select("path", "length", "error")
         if rejects_path is not None:
             rejected.write.mode("append").parquet(rejects_path)
@@ -49,7 +63,7 @@ def ingest_feed_snapshots(spark: SparkSession, files: DataFrame, history_path: s
             rejected.count()
     finally:
         snaps.unpersist()
-    return LoadResult(read_history(spark, history_path), rejected)
+    return LoadResult(read_history(spark, history_path), rejected, appended)
 
 
 def land_feed_as_jsonl(spark: SparkSession, files: DataFrame, landing_root: str) -> DataFrame:
@@ -79,11 +93,11 @@ def load_landed_jsonl(spark: SparkSession, lines: DataFrame, history_path: str,
     with any bad line are left out and, with ``rejects_path``, reported there.
     """
     accepted, rejected = split_landed_files(lines)
-    append_trip_updates(landed_records(accepted, at), history_path)
+    appended = _append_observed(landed_records(accepted, at), history_path, "jsonl_load")
     if rejects_path is not None:
         rejected.write.mode("append").parquet(rejects_path)
         rejected = spark.read.parquet(rejects_path)
-    return LoadResult(read_history(spark, history_path), rejected)
+    return LoadResult(read_history(spark, history_path), rejected, appended)
 
 
 def load_landed_folder(spark: SparkSession, landing_root: str, history_path: str,

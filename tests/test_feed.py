@@ -107,7 +107,7 @@ def test_ingest_appends_and_keeps_duplicates(spark, files, scratch_dir):
     at = datetime(2026, 3, 16)
     hist = f"{scratch_dir}/history"
     first = ingest.ingest_feed_snapshots(spark, files, hist, at, f"{scratch_dir}/rejects")
-    assert first.rows.count() == 3
+    assert first.rows.count() == 3 and first.appended == 3
     assert [r.path for r in first.rejected.collect()] == ["file:/landing/b.pb"]
     second = ingest.ingest_feed_snapshots(spark, files, hist, at)
     assert second.rows.count() == 6

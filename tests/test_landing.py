@@ -38,7 +38,7 @@ def test_file_with_a_bad_line_is_rejected_whole(spark, scratch_dir):
     out = ingest.load_landed_jsonl(spark, lines_df(spark, rows), f"{scratch_dir}/h",
                                    datetime(2026, 3, 16), f"{scratch_dir}/rej")
     got = out.rows.collect()
-    assert len(got) == 4
+    assert len(got) == 4 and out.appended == 4
     assert {r.stop_id for r in got} == {"007"}
     assert all(r.vehicle_id is None and r.direction_id == 0 for r in got)
     assert sorted(r.file_name for r in out.rejected.collect()) == ["b.jsonl", "c.jsonl"]
