@@ -165,3 +165,16 @@ def test_text_that_is_not_utf8_rejects_the_file(spark):
                                      "content binary")
     got = feed.ingest_counts(df).first()
     assert got.decoded is False and got.entities is None
+
+
+def test_jsonl_files_follow_fetch_labels(spark, scratch_dir):
+    good = encode([full_entity])
+    rows = [("file:/landing/a.pb", datetime(2026, 3, 1, 12, 0, 4, 100000), len(good), bytearray(good)),
+            ("file:/landing/b.pb", datetime(2026, 3, 1, 12, 0, 4, 900000), len(good), bytearray(good)),
+            ("file:/landing/c.pb", datetime(2026, 3, 1, 12, 15, 0), len(good), bytearray(good))]
+    files = spark.createDataFrame(rows, "path string, modification_time timestamp, length long, "
+                                        "content binary")
+    out = ingest.land_feed_as_jsonl(spark, files, f"{scratch_dir}/landing")
+    counts = {r.file_name: r["count"] for r in out.groupBy("file_name").count().collect()}
+    assert counts == {"trip_updates_20260301T120004Z.jsonl": 6,
+                      "trip_updates_20260301T121500Z.jsonl": 3}
