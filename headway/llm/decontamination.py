@@ -14,14 +14,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from headway.llm.shared import byte_slices, stored, text_bytes
+from headway.llm.shared import byte_slices, membership_filter, passes, stored, text_bytes
 from headway.llm.words import Words, mix
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 HASHES = 32
 SMALLEST = 16
-FILTER_BITS = 1 << 24
 SLICE = 2 << 20
 
 _SEEDS = np.random.default_rng(11).integers(0, 1 << 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -64,21 +63,6 @@ def item_shingles(items: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataF
             .mapInArrow(run, f"{kind}, size int, shingles array<string>, hashes array<long>, keys array<long>"))
 
 
-def membership_filter(values: DataFrame) -> np.ndarray:
-    """A bit for each hash in ``values`` (v); its FILTER_BITS bits take 2 MB, whatever the number of hashes."""
-    bit = F.pmod("v", F.lit(FILTER_BITS))
-    words = (values.groupBy((bit / 64).cast("int").alias("at"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(v, 64) as int))")).alias("bits")).toPandas())
-    out = np.zeros(FILTER_BITS // 64, np.uint64)
-    out[words["at"].to_numpy(int)] = words["bits"].to_numpy(np.int64).view(np.uint64)
-    return out
-
-
-def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes & np.uint64(FILTER_BITS - 1)
-    return (bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
 def window_keys(hashes: np.ndarray, text: np.ndarray, sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """MinHash keys of all windows in ``hashes``, shingles of several texts in order, and each key's text.
 
@@ -134,9 +118,9 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = SHINGLE
             if len(hashes) and sizes:
                 text = words.row[at]
                 keys, owner = window_keys(hashes, text, sizes)
-                hit = _passes(wanted, keys)
+                hit = passes(wanted, keys)
                 keys, owner = keys[hit], owner[hit]
-                shared = np.flatnonzero(_passes(known, hashes))
+                shared = np.flatnonzero(passes(known, hashes))
                 for doc in np.unique(owner):
                     own = shared[np.searchsorted(text[shared], doc):np.searchsorted(text[shared], doc, "right")]
                     rows.append((part.column("doc_id")[int(doc)].as_py(), number + len(rows),

@@ -8,9 +8,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 SLICE_BYTES = 16 << 20
+FILTER_BITS = 1 << 26
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,10 +46,7 @@ def byte_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
     for batch in batches:
         if not batch.num_rows:
             continue
-        lengths = np.asarray(batch.column(column).cast(pa.large_binary()).value_lengths()
-                             if hasattr(batch.column(column), "value_lengths")
-                             else [len(x) for x in batch.column(column).to_pylist()],
-                             dtype=np.int64)
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64)
         part = np.cumsum(lengths) // most
         starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
         for a, b in zip(starts, np.r_[starts[1:], batch.num_rows]):
@@ -62,3 +61,21 @@ def words_of(text: bytes) -> list[bytes]:
 def remainder_is(key: Column, modulus: int, value: int) -> Column:
     """True where the CRC-32 of the key, as text, leaves ``value`` when divided by ``modulus``."""
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % modulus == value, F.lit(False))
+
+
+def membership_filter(values: DataFrame) -> np.ndarray:
+    """A bit for each hash in ``values`` (v); its FILTER_BITS bits take 8 MB, whatever the number of hashes.
+
+    The fuller it is, the more hashes pass that are not there; those that are always do.
+    """
+    words = (values.groupBy((F.pmod("v", F.lit(FILTER_BITS)) / 64).cast("int").alias("at"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(v, 64) as int))")).alias("bits")).toPandas())
+    out = np.zeros(FILTER_BITS // 64, np.uint64)
+    out[words["at"].to_numpy(int)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    return out
+
+
+def passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of ``hashes`` may be in a membership filter."""
+    at = hashes & np.uint64(FILTER_BITS - 1)
+    return (bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
