@@ -13,6 +13,8 @@ suffix order. Streaming through the text then gives all matching statistics.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -133,9 +135,9 @@ def matching_statistics(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _filed(docs: DataFrame, length: int) -> DataFrame:
-    """Stretches of ``docs`` (row, text) that may repeat: key, digest, row, start, size and text.
+    """Stretches of ``docs`` (row, text) that may repeat: key, digest, row, start, seen and text.
 
-    The text is given once for all equal stretches close by.
+    ``seen`` counts equal stretches of the same partition so far; only the first has its text.
     """
     def count(batches):
         for part in byte_slices(batches, most=SLICE):
@@ -149,62 +151,94 @@ def _filed(docs: DataFrame, length: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(membership_filter(repeated))
 
     def file(batches):
+        seen = defaultdict(int)
         for part in byte_slices(batches, most=SLICE):
-            rows, known = [], set()
+            rows = []
             for row, text in zip(part.column("row").to_pylist(), part.column("text").to_pylist()):
                 key, start, end, _ = stretches(text, length)
                 for i in np.flatnonzero(passes(shared.value, key)):
                     own = text[start[i]:end[i] + length]
                     digest = xxhash.xxh3_128_digest(own)
-                    rows.append((int(key[i].view(np.int64)), digest, row, int(start[i]), None if digest in known else own))
-                    known.add(digest)
-            columns = list(zip(*rows)) or [[]] * 5
+                    rows.append((int(key[i].view(np.int64)), digest, row, int(start[i]), seen[digest],
+                                 None if seen[digest] else own))
+                    seen[digest] += 1
+            columns = list(zip(*rows)) or [[]] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                columns, (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.binary()))],
-                ["key", "digest", "row", "start", "text"])
+                columns, (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
+                ["key", "digest", "row", "start", "seen", "text"])
+
+    return docs.select("row", "text").mapInArrow(
+        file, "key long, digest binary, row long, start long, seen long, text binary")
 
-    return docs.select("row", "text").mapInArrow(file, "key long, digest binary, row long, start long, text binary")
 
+def _indexed(filed: DataFrame, length: int, most_stretches: int) -> DataFrame:
+    """Repeated parts of the ``filed`` stretches: key, digest, low and high.
 
-def _indexed(distinct: DataFrame, length: int) -> DataFrame:
-    """Repeated parts of the ``distinct`` stretches (key, digest, n, text): key, digest, low, high."""
-    def search(rows):
-        texts = [r[3] for r in rows]
-        found, begins = matching_statistics(texts)
-        for (key, digest, n, text), at in zip(rows, begins):
-            hit = found[at:at + len(text) - length + 1] >= length if n == 1 else np.ones(len(text) - length + 1, bool)
+    One partition sends a stretch twice at most, which is enough to tell that it repeats.
+    Where over ``most_stretches`` different ones meet under a key, low is null and text
+    has the stretch, for :func:`_counted`.
+    """
+    def search(stretches_of):
+        found, begins = matching_statistics([text for *_, text in stretches_of])
+        for (key, digest, copies, text), at in zip(stretches_of, begins):
+            strings = len(text) - length + 1
+            hit = found[at:at + strings] >= length if copies == 1 else np.ones(strings, bool)
             turn = np.flatnonzero(np.diff(np.r_[0, hit, 0]))
-            yield from ((key, digest, int(a), int(b) + length - 1) for a, b in zip(turn[::2], turn[1::2]))
+            yield from ((key, digest, int(a), int(b) + length - 1, copies, None) for a, b in zip(turn[::2], turn[1::2]))
+
+    def put_off(stretches_of):
+        return ((key, digest, None, None, copies, text) for key, digest, copies, text in stretches_of)
 
     def run(batches):
-        waiting, size = [], 0
+        waiting, size, own, crowded = [], 0, [], False
         for part in byte_slices(batches, most=SLICE):
-            for row in zip(*(part.column(c).to_pylist() for c in ("key", "digest", "n", "text"))):
-                if size >= SLICE and row[0] != waiting[-1][0]:
-                    yield batch(search(waiting))
-                    waiting, size = [], 0
-                waiting.append(row)
-                size += len(row[3])
+            out = []
+            for key, digest, text in zip(*(part.column(c).to_pylist() for c in ("key", "digest", "text"))):
+                if own and own[-1][1] == digest and own[-1][0] == key:
+                    own[-1][2:] = own[-1][2] + 1, own[-1][3] or text
+                    continue
+                if own and own[-1][0] != key:
+                    if crowded:
+                        out += put_off(own)
+                    else:
+                        waiting += own
+                        size += sum(len(t) for *_, t in own)
+                    own, crowded = [], False
+                    if size >= SLICE:
+                        out += search(waiting)
+                        waiting, size = [], 0
+                elif len(own) >= most_stretches:
+                    out += put_off(own)
+                    own, crowded = [], True
+                own.append([key, digest, 1, text])
+            yield batch(out)
+        if crowded:
+            yield batch(put_off(own))
+        else:
+            waiting += own
         if waiting:
             yield batch(search(waiting))
 
     def batch(rows):
-        columns = list(zip(*rows)) or [[]] * 4
+        columns = list(zip(*rows)) or [[]] * 6
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-            columns, (pa.int64(), pa.binary(), pa.int64(), pa.int64()))], ["key", "digest", "low", "high"])
+            columns, (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
+            ["key", "digest", "low", "high", "copies", "text"])
 
-    return (distinct.repartition("key").sortWithinPartitions("key").select("key", "digest", "n", "text")
-            .mapInArrow(run, "key long, digest binary, low long, high long"))
+    return (filed.where("seen < 2").select("key", "digest", "text").repartition("key")
+            .sortWithinPartitions("key", "digest")
+            .mapInArrow(run, "key long, digest binary, low long, high long, copies long, text binary"))
 
 
-def _counted(distinct: DataFrame, length: int) -> DataFrame:
-    """The same as :func:`_indexed` for keys of too many stretches for one index: counts each string by itself."""
+def _counted(crowded: DataFrame, length: int) -> DataFrame:
+    """Repeated parts of stretches too many for one index: counts each string by itself."""
     starts = F.explode(F.sequence(F.lit(1), F.length("text") - length + 1)).alias("at")
-    strings = distinct.select("key", "digest", "n", "text", starts).select(
-        "key", "digest", "n", "at", F.unhex(F.md5(F.expr(f"substring(text, at, {length})"))).alias("string"))
-    repeated = strings.groupBy("string").agg(F.sum("n").alias("times")).where("times > 1")
+    strings = crowded.select("key", "digest", "copies", "text", starts).select(
+        "key", "digest", "copies", F.col("at").cast("long").alias("at"),
+        F.unhex(F.md5(F.expr(f"substring(text, at, {length})"))).alias("string"))
+    repeated = strings.groupBy("string").agg(F.sum("copies").alias("times")).where("times > 1")
     return strings.join(repeated, "string").select(
-        "key", "digest", (F.col("at") - 1).cast("long").alias("low"), (F.col("at") - 1 + length).cast("long").alias("high"))
+        "key", "digest", (F.col("at") - 1).alias("low"), (F.col("at") - 1 + length).alias("high"))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH, most_stretches: int = MOST_STRETCHES) -> DataFrame:
@@ -219,10 +253,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, most_stretches: int =
     """
     docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), text_bytes(F.col("text")).alias("text"))
     filed = stored(_filed(docs, length))
-    distinct = stored(filed.groupBy("key", "digest").agg(F.count("*").alias("n"), F.max("text").alias("text")))
-    crowded = distinct.groupBy("key").count().where(F.col("count") > most_stretches).select("key")
-    marks = _indexed(distinct.join(crowded, "key", "left_anti"), length).unionByName(
-        _counted(distinct.join(crowded, "key", "left_semi"), length))
+    found = stored(_indexed(filed, length, most_stretches))
+    marks = found.where("low is not null").select("key", "digest", "low", "high").unionByName(
+        _counted(found.where("low is null"), length))
     spans = (filed.select("key", "digest", "row", "start").join(marks, ["key", "digest"])
              .groupBy("row").agg(F.collect_set(F.struct((F.col("start") + F.col("low")).alias("low"),
                                                         (F.col("start") + F.col("high")).alias("high"))).alias("found")))
