@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 SLICE_BYTES = 16 << 20
-FILTER_BITS = 1 << 26
+FILTER_BITS = 1 << 25
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,7 +64,7 @@ def remainder_is(key: Column, modulus: int, value: int) -> Column:
 
 
 def membership_filter(values: DataFrame) -> np.ndarray:
-    """A bit for each hash in ``values`` (v); its FILTER_BITS bits take 8 MB, whatever the number of hashes.
+    """A bit for each hash in ``values`` (v); its FILTER_BITS bits take 4 MB, whatever the number of hashes.
 
     The fuller it is, the more hashes pass that are not there; those that are always do.
     """
