@@ -25,8 +25,8 @@ END = TOP_WORDS
 CLASSES = 32
 UNITS = TOP_WORDS + 1 + CLASSES
 DIMENSIONS = 24
-# Counts of this many frequent words go to every task (6 MB); rarer words are joined.
-FREQUENT_WORDS = 1 << 19
+# Counts of this many frequent words go to every task (4 MB); rarer words are joined.
+FREQUENT_WORDS = 1 << 18
 SLICE = 2 << 20
 
 
@@ -93,7 +93,7 @@ def sequence_counts(docs: DataFrame, top: np.ndarray) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(counts[at])], ["code", "n"])
 
     found = (docs.select(text_bytes(F.col("text")).alias("text")).mapInArrow(run, "code int, n long")
-             .groupBy("code").agg(F.sum("n").alias("n")).toPandas())
+             .groupBy("code").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     out = np.zeros(UNITS ** 3)
     out[found.code.to_numpy(int)] = found.n
     return out.reshape(UNITS ** 2, UNITS)
@@ -186,11 +186,11 @@ def scored_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     counts = stored(word_counts(learnt))
     texts = learnt.count()
     ordered = counts.orderBy(F.desc("n"), "word")
-    frequent = ordered.limit(FREQUENT_WORDS).select("word", "n").toPandas()
+    frequent = ordered.limit(FREQUENT_WORDS).select("word", "n").toArrow().to_pandas()
     top = np.sort(frequent.word.to_numpy(np.int64)[:TOP_WORDS])
     classes = (counts.where(~F.col("word").isin([int(w) for w in top])).groupBy("ending")
                .agg(F.sum("n").alias("n"), F.count("*").alias("words"), F.count_if(F.col("n") == 1).alias("once"),
-                    F.count_if(F.col("n") == 2).alias("twice")).toPandas())
+                    F.count_if(F.col("n") == 2).alias("twice")).toArrow().to_pandas())
     by_class = np.zeros((2, UNITS))
     by_class[:, classes.ending.to_numpy(int)] = classes[["n", "words"]].to_numpy(float).T
     once, twice = float(classes.once.sum()), float(classes.twice.sum())

@@ -140,7 +140,7 @@ def learn(docs: DataFrame, labels: DataFrame, may_learn: Column, sample: int = S
 
     drawn = (docs.select("doc_id", text_bytes(F.col("text")).alias("text"))
              .join(F.broadcast(good.unionByName(mixed)), "doc_id").select("good", "text")
-             .mapInArrow(run, "good boolean, x binary").toPandas())
+             .mapInArrow(run, "good boolean, x binary").toArrow().to_pandas())
     x = np.frombuffer(b"".join(drawn.x), np.float32).reshape(-1, width)
     is_good = drawn.good.to_numpy(bool)
     if not is_good.any():

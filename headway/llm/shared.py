@@ -69,7 +69,7 @@ def membership_filter(values: DataFrame) -> np.ndarray:
     The fuller it is, the more hashes pass that are not there; those that are always do.
     """
     words = (values.groupBy((F.pmod("v", F.lit(FILTER_BITS)) / 64).cast("int").alias("at"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(v, 64) as int))")).alias("bits")).toPandas())
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(v, 64) as int))")).alias("bits")).toArrow().to_pandas())
     out = np.zeros(FILTER_BITS // 64, np.uint64)
     out[words["at"].to_numpy(int)] = words["bits"].to_numpy(np.int64).view(np.uint64)
     return out
