@@ -13,6 +13,7 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,10 @@ MAX_TOKENS = 2048
 MAX_SEGMENTS = 512
 END_ID = 1
 POOL = 512
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
+SLICE = 4 << 20
+TOGETHER = 2000
+WORD_END = "</w>"
 
 
 # Signs that end a word of plain letters or digits.
@@ -45,6 +49,30 @@ class WordTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.encoder = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        vocabulary = self.encoder.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+
+    def _encode(self, words: list[bytes]) -> None:
+        """Remembers the ids of ``words``. Those of letters alone are encoded together and told apart by word ends."""
+        texts = [w.decode("utf-8", "replace") for w in words]
+        plain = [t.isalpha() and t.lower().isalpha() and is_normalized("NFC", t) for t in texts]
+        rest = [i for i, p in enumerate(plain) if not p]
+        letters = [i for i, p in enumerate(plain) if p]
+        for at in range(0, len(letters), TOGETHER):
+            own = letters[at:at + TOGETHER]
+            found = self.encoder.encode_batch_fast([" ".join(texts[i] for i in own)], add_special_tokens=False)[0].ids
+            ids = np.array(found, "<u4")
+            cuts = [0, *(4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()]
+            if len(cuts) == len(own) + 1:
+                packed = ids.tobytes()
+                self.known.update((words[i], packed[a:b]) for i, a, b in zip(own, cuts, cuts[1:]))
+            else:
+                rest += own
+        for at in range(0, len(rest), TOGETHER):
+            own = rest[at:at + TOGETHER]
+            found = self.encoder.encode_batch_fast([texts[i] for i in own], add_special_tokens=False)
+            self.known.update((words[i], array("I", e.ids).tobytes()) for i, e in zip(own, found))
 
     @staticmethod
     def _words(text: bytes) -> list[bytes]:
@@ -57,9 +85,7 @@ class WordTokenizer:
         distinct = set().union(*words)
         if len(self.known) > CACHED_WORDS:
             self.known = {w: self.known[w] for w in distinct & self.known.keys()}
-        new = list(distinct.difference(self.known))
-        found = self.encoder.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found))
+        self._encode(list(distinct.difference(self.known)))
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
@@ -148,7 +174,7 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> Dat
     """Examples (doc_id, ids, bears_loss) of whole texts, each ended by ``end_id``; all tokens bear loss."""
     def run(batches):
         tokenizer, end = worker_tokenizer(tokenizer_path), np.array([end_id], "<u4").tobytes()
-        for part in byte_slices(batches):
+        for part in byte_slices(batches, most=SLICE):
             ids = [x + end for x in tokenizer.ids(part.column("text").to_pylist())]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary()),
                                               pa.array(np.zeros(len(ids), np.int64))], ["doc_id", "ids", "bears_loss"])
@@ -182,7 +208,7 @@ def packed(examples: DataFrame, max_tokens: int = MAX_TOKENS, max_segments: int
                 ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
         key = pa.int64()
-        for part in byte_slices(batches, "ids"):
+        for part in byte_slices(batches, "ids", SLICE):
             key = part.schema.field("doc_id").type
             rows = zip(*(part.column(c).to_pylist() for c in ("doc_id", "ids", "bears_loss")))
             yield batch(packer.add(((d, x), len(x or b"") // 4, s or 0) for d, x, s in rows))
