@@ -19,8 +19,8 @@ MAX_REPEAT_PERCENT = 30
 WINDOW = 8
 FALSE_REJECTION = 0.02
 ERROR = 0.05
-# Cutoffs tried for each rule, from lenient to strict.
-CUTOFFS = [0.85 ** k for k in range(1, 31)]
+# Cutoffs tried for each rule, from strict to lenient: a text that fails one fails all before it.
+CUTOFFS = [0.85 ** k for k in range(30, 0, -1)]
 
 
 def _let(value: Column, then) -> Column:
