@@ -167,13 +167,65 @@ def zero_epoch_arrivals(history: DataFrame) -> DataFrame:
 
 def distinct_vehicles_by_route_and_date(history: DataFrame) -> DataFrame:
     """Per route and written start date: predictions, distinct vehicles and trips."""
-    return history.groupBy("route_id", "start_date").agg(
-        F.count(F.lit(1)).alias("predictions"),
+    # A trip's many predictions shrink to one row per vehicle before the distinct counts.
+    pairs = history.groupBy("route_id", "start_date", "trip_id", "vehicle_id").agg(
+        F.count(F.lit(1)).alias("predictions"))
+    return pairs.groupBy("route_id", "start_date").agg(
+        F.sum("predictions").alias("predictions"),
         F.countDistinct("vehicle_id").alias("vehicles"),
         F.countDistinct("trip_id").alias("trips"),
     )
 
 
+def late_load_predictions(history: DataFrame, max_lag_seconds: int = 86400) -> DataFrame:
+    """Loads with predictions loaded more than ``max_lag_seconds`` after their poll, with how many.
+
+    A feed time of 0 or less is unknown and never late.
+    """
+    loaded = F.unix_seconds(F.date_trunc("second", F.col("ingested_at")).cast("timestamp"))
+    lag = F.when(F.col("feed_timestamp") > 0, loaded - F.col("feed_timestamp"))
+    late = lag > max_lag_seconds
+    return history.groupBy("ingested_at").agg(
+        F.count(F.lit(1)).alias("predictions"),
+        F.count_if(late).alias("late_predictions"),
+        F.max(F.when(late, lag)).alias("greatest_lag_seconds"),
+    ).where("late_predictions > 0")
+
+
+def headway_regularity_by_route(history: DataFrame) -> DataFrame:
+    """How evenly vehicles follow each other at a stop, per route.
+
+    A trip arrives at a stop once a day, at the time of its latest prediction; a gap is
+    the time between successive arrivals.
+    """
+    stop = ["route_id", "direction_id", "start_date", "stop_id"]
+    known = history.where("trip_id <> '' and stop_id <> '' and start_date <> ''")
+    arrivals = known.groupBy(*stop, "trip_id").agg(
+        F.max(F.struct("feed_timestamp", "arrival_time"))["arrival_time"].alias("at")).where("at <> 0")
+    before = F.lag("at").over(Window.partitionBy(*stop).orderBy("at"))
+    gaps = arrivals.select("route_id", (F.col("at") - before).alias("gap")).where("gap is not null")
+    return gaps.groupBy("route_id").agg(
+        F.count("gap").alias("gaps"), F.avg("gap").alias("avg_gap_seconds"),
+        F.stddev_pop("gap").alias("stddev_gap_seconds"),
+    ).withColumn("gap_variation", F.try_divide("stddev_gap_seconds", "avg_gap_seconds"))
+
+
+def unreported_trips_by_route_and_date(trips: DataFrame, history: DataFrame) -> DataFrame:
+    """Scheduled trips that never appear in the feed, per route and service date.
+
+    A service runs on a date if one of its trips is reported then; all of its trips are due.
+    """
+    reported = history.where("start_date <> ''").select("trip_id", "start_date").distinct()
+    listed = trips.select("route_id", "service_id", "trip_id").distinct()
+    running = listed.select("service_id", "trip_id").join(reported, "trip_id").select(
+        "service_id", "start_date").distinct()
+    due = listed.join(running, "service_id").select("route_id", "start_date", "trip_id").distinct()
+    seen = reported.withColumn("seen", F.lit(True))
+    return due.join(seen, ["trip_id", "start_date"], "left").groupBy("route_id", "start_date").agg(
+        F.count(F.lit(1)).alias("scheduled_trips"), F.count("seen").alias("reported_trips"),
+    ).withColumn("unreported_trips", F.col("scheduled_trips") - F.col("reported_trips"))
+
+
 def approx_distinct_vehicles_by_route(history: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per route: exact predictions and a HyperLogLog++ estimate of distinct vehicles."""
     return history.groupBy("route_id").agg(

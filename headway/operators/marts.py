@@ -104,6 +104,12 @@ def on_time_by_route_and_date(updates, stop_times, tz=DEFAULT_TIMEZONE):
                            {"service_date": _service_date()}, tz)
 
 
+def on_time_by_route_and_load(updates, stop_times, tz=DEFAULT_TIMEZONE):
+    """The five measures per route and load, to see a route break down at one point in time."""
+    scored = score_predictions(updates, stop_times, tz, extra=["ingested_at"])
+    return on_time_measures(scored, ["route_id", "ingested_at"])
+
+
 def on_time_by_weekday(updates, stop_times, tz=DEFAULT_TIMEZONE):
     """The five measures per ISO weekday (1 Monday to 7 Sunday) of the service date."""
     iso = ((F.dayofweek(_service_date()) + 5) % 7 + 1).cast("int")

@@ -14,7 +14,7 @@ from headway.schemas import FEED_COLUMNS
 from headway.sources.feed import decode_snapshots, flatten_snapshots
 from headway.sources.landing import (
     fetch_labels, landed_records, quarantine_landing_lines, split_landed_files, write_jsonl,
-    read_landed_lines,
+    read_jsonl, read_landed_lines,
 )
 from headway.sources.tables import append_trip_updates, read_history, stamp_ingested_at
 
@@ -78,10 +78,7 @@ def land_feed_as_jsonl(spark: SparkSession, files: DataFrame, landing_root: str)
 
 def read_back_jsonl(spark: SparkSession, landing_root: str) -> DataFrame:
     """Landed JSON Lines files under ``landing_root`` as ``file_name`` plus the 12 fields."""
-    from headway.schemas import FEED_FIELDS
-    df = (spark.read.schema(FEED_FIELDS).option("mode", "FAILFAST")
-          .option("pathGlobFilter", "*.jsonl").json(landing_root))
-    return df.select(F.col("_metadata.file_name").alias("file_name"), *FEED_COLUMNS)
+    return read_jsonl(spark, landing_root).select("file_name", *FEED_COLUMNS)
 
 
 def load_landed_jsonl(spark: SparkSession, lines: DataFrame, history_path: str,

@@ -104,6 +104,22 @@ def run_on_time_by_route_and_date(spark, d):
     return marts.on_time_by_route_and_date(_tu(spark, d), _st(spark, d))
 
 
+def run_on_time_by_route_and_load(spark, d):
+    return marts.on_time_by_route_and_load(_tu(spark, d), _st(spark, d))
+
+
+def run_late_load_predictions(spark, d):
+    return history.late_load_predictions(_tu(spark, d))
+
+
+def run_headway_regularity_by_route(spark, d):
+    return history.headway_regularity_by_route(_tu(spark, d))
+
+
+def run_unreported_trips_by_route_and_date(spark, d):
+    return history.unreported_trips_by_route_and_date(table(spark, d, "trips"), _tu(spark, d))
+
+
 def run_on_time_by_weekday(spark, d):
     return marts.on_time_by_weekday(_tu(spark, d), _st(spark, d))
 
@@ -340,6 +356,13 @@ def run_refresh_schedule(spark, d):
 
 
 # Streams over the prediction history table.
+def run_stream_feed_snapshots(spark, d):
+    ws = new_workspace(spark, "stream_feed_snapshots")
+    jobs.stream_feed_snapshots(spark, jobs.landed_table_stream(spark, d, "feed_files.parquet"),
+                               f"{ws}/history", f"{ws}/rejected", f"{ws}/checkpoint")
+    return jobs.read_stream_history(spark, f"{ws}/history")
+
+
 def run_stream_int_trip_performance(spark, d):
     ws = new_workspace(spark, "stream_int_trip_performance")
     source = jobs.history_stream(spark, d, "trip_updates.parquet")

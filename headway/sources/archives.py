@@ -93,6 +93,7 @@ def _csv_reader(members, columns):
         import zipfile
 
         import pyarrow as pa
+        csv.field_size_limit(2 ** 31 - 1)
         for batch in batches:
             cols = batch.to_pydict()
             for path, content in zip(cols["path"], cols["content"]):
@@ -106,6 +107,7 @@ def _csv_reader(members, columns):
                         continue
                     stream = io.TextIOWrapper(z.open(member), encoding="utf-8-sig", newline="")
                     reader = csv.reader(stream)
+                    reader = filter(None, reader)  # a blank line is no record
                     header = next(reader, None)
                     if header is None:
                         continue
@@ -191,7 +193,8 @@ def extract_schedule_archives(archives: DataFrame, dest: str | None = None) -> D
     """Required members per archive with sizes and completeness.
 
     With ``dest``, each archive's members are also written under
-    ``dest/archive=<file name>/member=<member>/`` as text, by Spark's writer.
+    ``dest/archive=<path>/member=<member>/`` as text, by Spark's writer, with
+    the archive's full path in escaped form, so that feeds stay apart.
     Members are streamed line by line from the zip (one row per line, line
     breaks restored by the writer), so a large member never sits in memory
     or in one row.
@@ -200,7 +203,7 @@ def extract_schedule_archives(archives: DataFrame, dest: str | None = None) -> D
     if dest is not None:
         lines = archives.select("path", "content").mapInArrow(
             _member_lines(list(REQUIRED_MEMBERS)), _LINES)
-        (lines.withColumn("archive", F.element_at(F.split("path", "/"), -1))
+        (lines.withColumnRenamed("path", "archive")
          .select("archive", "member", "line_number", "text")
          .sortWithinPartitions("archive", "member", "line_number")
          .drop("line_number")
@@ -234,7 +237,7 @@ def _member_lines(members):
                         continue
                     out = {"path": [], "member": [], "line_number": [], "text": []}
                     stream = io.TextIOWrapper(z.open(member), encoding="utf-8",
-                                              errors="replace", newline="")
+                                              errors="replace", newline="\n")
                     for n, line in enumerate(stream, start=1):
                         out["path"].append(path)
                         out["member"].append(member)

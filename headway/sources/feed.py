@@ -66,10 +66,12 @@ def _decoder(arrow_schema):
                 msg = feed_cls()
                 try:
                     msg.ParseFromString(content)
+                    if not msg.HasField("header"):
+                        raise ValueError("no feed header")
                     entities = [entity_row(e) for e in msg.entity]
-                except Exception as exc:  # bytes that do not parse, or text that is not UTF-8
+                except Exception as exc:  # bytes that do not parse, text that is not UTF-8, numbers out of range
                     rows["decoded"].append(False)
-                    rows["error"].append(f"{type(exc).__name__}: {exc}"[:500])
+                    rows["error"].append(f"{type(exc).__name__}: {exc}")
                     rows["entities"].append(None)
                     continue
                 rows["decoded"].append(True)

@@ -94,6 +94,12 @@ def codec(fields=None, relationships=None):
             raise ValueError("string field is not valid UTF-8")
         return v
 
+    def whole(v, bits):
+        """An unsigned number of the feed that must fit a signed column of ``bits`` bits."""
+        if v >= 1 << (bits - 1):
+            raise ValueError(f"number {v} does not fit {bits} bits")
+        return v
+
     def entity_row(e):
         if not e.HasField("trip_update"):
             return {"entity_id": text(e.id), "has_trip_update": False, "trip_id": None,
@@ -103,7 +109,7 @@ def codec(fields=None, relationships=None):
         tu = e.trip_update
         trip = tu.trip
         updates = [{
-            "stop_sequence": stu.stop_sequence,
+            "stop_sequence": whole(stu.stop_sequence, 32),
             "stop_id": text(stu.stop_id),
             "arrival_time": stu.arrival.time if stu.HasField("arrival") else None,
             "departure_time": stu.departure.time if stu.HasField("departure") else None,
@@ -112,10 +118,10 @@ def codec(fields=None, relationships=None):
         return {
             "entity_id": text(e.id), "has_trip_update": True,
             "trip_id": text(trip.trip_id), "route_id": text(trip.route_id),
-            "direction_id": trip.direction_id, "start_date": text(trip.start_date),
+            "direction_id": whole(trip.direction_id, 32), "start_date": text(trip.start_date),
             "start_time": text(trip.start_time),
             "vehicle_id": text(tu.vehicle.id) if tu.HasField("vehicle") else None,
-            "feed_timestamp": tu.timestamp,
+            "feed_timestamp": whole(tu.timestamp, 64),
             "stop_time_updates": updates,
         }
 

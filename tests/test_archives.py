@@ -73,7 +73,7 @@ def test_refresh_uses_newest_complete_archive(spark, scratch_dir):
 def test_extracted_members_read_back_with_spark_csv(spark, scratch_dir):
     dest = f"{scratch_dir}/members"
     archives.extract_schedule_archives(archives_df(spark), dest).collect()
-    stops = archives.read_schedule_csv(spark, f"{dest}/archive=a.zip/member=stops.txt")
+    stops = archives.read_schedule_csv(spark, f"{dest}/archive=*a.zip/member=stops.txt")
     got = stops.collect()
     assert stops.columns == ["stop_id", "stop_name", "stop_desc"]
     assert [r.stop_id for r in got] == ["007", "8", None]
@@ -118,7 +118,7 @@ def test_extracted_members_round_trip_exactly(spark, scratch_dir):
         z = zipfile.ZipFile(io.BytesIO(arch.content))
         name = arch.path.rsplit("/", 1)[-1]
         for member in ["stops.txt", "trips.txt", "stop_times.txt"]:
-            parts = glob.glob(f"{dest}/archive={name}/member={member}/part-*")
+            parts = glob.glob(f"{dest}/archive=*{name}/member={member}/part-*")
             if member not in z.namelist():
                 assert parts == []
                 continue

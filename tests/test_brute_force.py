@@ -105,7 +105,7 @@ def _fits(obj):
         if k in _INTS:
             if isinstance(v, bool) or not isinstance(v, int) or not -_INTS[k] <= v < _INTS[k]:
                 return False
-        elif isinstance(v, (dict, list)):
+        elif not isinstance(v, str):
             return False
     return True
 

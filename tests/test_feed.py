@@ -100,7 +100,7 @@ def test_ingest_counts_and_rejects(spark, files):
     assert counts["file:/landing/b.pb"].decoded is False
     assert counts["file:/landing/b.pb"].entities is None
     assert (counts["file:/landing/c.pb"].decoded, counts["file:/landing/c.pb"].entities,
-            counts["file:/landing/c.pb"].records) == (True, 0, 0)
+            counts["file:/landing/c.pb"].records) == (False, None, None)
 
 
 def test_ingest_appends_and_keeps_duplicates(spark, files, scratch_dir):
@@ -108,7 +108,7 @@ def test_ingest_appends_and_keeps_duplicates(spark, files, scratch_dir):
     hist = f"{scratch_dir}/history"
     first = ingest.ingest_feed_snapshots(spark, files, hist, at, f"{scratch_dir}/rejects")
     assert first.rows.count() == 3 and first.appended == 3
-    assert [r.path for r in first.rejected.collect()] == ["file:/landing/b.pb"]
+    assert sorted(r.path for r in first.rejected.collect()) == ["file:/landing/b.pb", "file:/landing/c.pb"]
     second = ingest.ingest_feed_snapshots(spark, files, hist, at)
     assert second.rows.count() == 6
     assert {r.ingested_at for r in second.rows.collect()} == {at}
