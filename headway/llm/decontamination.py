@@ -21,7 +21,7 @@ SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 HASHES = 32
 SMALLEST = 16
-SLICE = 2 << 20
+SLICE = 1 << 20
 
 _SEEDS = np.random.default_rng(11).integers(0, 1 << 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 

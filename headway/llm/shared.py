@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 FILTER_BITS = 1 << 25
 
 
@@ -51,6 +51,7 @@ def byte_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
         starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
         for a, b in zip(starts, np.r_[starts[1:], batch.num_rows]):
             yield batch.slice(int(a), int(b - a))
+        pa.default_memory_pool().release_unused()
 
 
 def words_of(text: bytes) -> list[bytes]:
