@@ -517,3 +517,18 @@ select json_extract_string(line, '$.trip_id') as trip_id,
        timestamp '2026-03-16 00:00:00' as ingested_at
 from typed where file_name in (select file_name from good)
 """
+
+DELAY_ADDED_BY_SEGMENT_SQL = _SCORED.replace(
+    "from trip_updates tu join st",
+    "from (" + LATEST_PREDICTION_PER_VISIT_SQL + ") tu join st") + """
+, visits as (
+    select route_id, trip_id, start_date, stop_sequence, stop_id, min(arrival_delay_seconds) as delay
+    from measured where stop_sequence = sched_sequence and arrival_time <> 0 group by all
+),
+segments as (
+    select route_id, lag(stop_id) over run as from_stop_id, stop_id as to_stop_id, delay - lag(delay) over run as added
+    from visits window run as (partition by route_id, trip_id, start_date order by stop_sequence, stop_id)
+)
+select route_id, from_stop_id, to_stop_id, count(*) as runs, avg(added) as avg_added_delay_seconds
+from segments where from_stop_id is not null group by all
+"""

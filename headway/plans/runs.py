@@ -108,6 +108,10 @@ def run_on_time_by_route_and_load(spark, d):
     return marts.on_time_by_route_and_load(_tu(spark, d), _st(spark, d))
 
 
+def run_delay_added_by_segment(spark, d):
+    return marts.delay_added_by_segment(_tu(spark, d), _st(spark, d))
+
+
 def run_late_load_predictions(spark, d):
     return history.late_load_predictions(_tu(spark, d))
 

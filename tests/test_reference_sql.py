@@ -24,6 +24,7 @@ CASES = {
     "on_time_by_vehicle": (runs.run_on_time_by_vehicle, R.ON_TIME_BY_VEHICLE_SQL, False),
     "network_on_time_summary": (runs.run_network_on_time_summary, R.NETWORK_ON_TIME_SUMMARY_SQL, False),
     "overall_median_delay": (runs.run_overall_median_delay, R.OVERALL_MEDIAN_DELAY_SQL, False),
+    "delay_added_by_segment": (runs.run_delay_added_by_segment, R.DELAY_ADDED_BY_SEGMENT_SQL, False),
     "trip_run_delays": (runs.run_trip_run_delays, R.TRIP_RUN_DELAYS_SQL, False),
     "delay_histogram_by_route": (runs.run_delay_histogram_by_route, R.DELAY_HISTOGRAM_BY_ROUTE_SQL, False),
     "delay_percentiles_by_route": (runs.run_delay_percentiles_by_route,
