@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from headway import DEFAULT_TIMEZONE
 from headway.operators.marts import order_by_hour, order_worst_first
 from headway.operators.measures import delay_counts, measures_from_counts
-from headway.operators.performance import schedule_fits_broadcast, score_predictions
+from headway.operators.performance import int_trip_performance, schedule_fits_broadcast, score_predictions
 from headway.operators.staging import stg_stop_times, stg_stops, stg_trip_updates, stg_trips
 from headway.sources.tables import (
-    current_version, has_version, new_version, publish_version, read_current,
+    current_version, has_version, new_version, publish_version, read_current, shared_root,
 )
 
 ROUTE_MART = "on_time_performance_by_route"
@@ -148,3 +148,36 @@ def refresh_models(spark: SparkSession, updates: DataFrame, stop_times: DataFram
     publish_models(updates, stop_times, stops, trips, tz, broadcast)
     build_marts(spark, updates, stop_times, marts_root, tz, broadcast=broadcast)
     return read_route_mart(spark, marts_root)
+
+
+def read_shared_model(spark: SparkSession, name: str, schema: str = "analytics") -> DataFrame:
+    """Model ``name`` as last published to ``schema``, from any session on the same storage."""
+    return read_current(spark, f"{shared_root(spark)}/headway/{schema}", name)
+
+
+def publish_shared_models(spark: SparkSession, updates: DataFrame, stop_times: DataFrame, stops: DataFrame,
+                          trips: DataFrame, schema: str = "analytics", tz: str = DEFAULT_TIMEZONE) -> DataFrame:
+    """Publishes all seven models to ``schema``, a folder on shared storage, in place of earlier ones.
+
+    Readers see the old models until all new ones are complete. Predictions are scored
+    once; both marts are built from the stored core model. Returns model_name and
+    row_count, counted from a session of its own.
+    """
+    root = f"{shared_root(spark)}/headway/{schema}"
+    version = new_version(root)
+    int_trip_performance(updates, stop_times, tz).write.parquet(f"{version}/int_trip_performance")
+    scored = (spark.read.parquet(f"{version}/int_trip_performance")
+              .withColumn("scheduled_hour", F.hour("scheduled_arrival_timestamp")))
+    models = {
+        "stg_trip_updates": stg_trip_updates(updates, tz),
+        "stg_stop_times": stg_stop_times(stop_times),
+        "stg_stops": stg_stops(stops),
+        "stg_trips": stg_trips(trips),
+        ROUTE_MART: order_worst_first(measures_from_counts(delay_counts(scored, ["route_id"]), ["route_id"])),
+        HOUR_MART: order_by_hour(measures_from_counts(delay_counts(scored, ["scheduled_hour"]), ["scheduled_hour"])),
+    }
+    publish_version(spark, models, root, version)
+    reader = spark.newSession()
+    return spark.createDataFrame(
+        [(name, read_current(reader, root, name).count()) for name in ["int_trip_performance", *models]],
+        "model_name string, row_count long")

@@ -335,6 +335,11 @@ def run_refresh_models(spark, d):
                                  table(spark, d, "trips"), f"{ws}/marts")
 
 
+def run_publish_shared_models(spark, d):
+    return models.publish_shared_models(spark, _tu(spark, d), _st(spark, d), table(spark, d, "stops"),
+                                        table(spark, d, "trips"))
+
+
 # Schedule archives.
 def run_extract_schedule_archives(spark, d):
     ws = new_workspace(spark, "extract_schedule_archives")
