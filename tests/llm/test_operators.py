@@ -144,6 +144,14 @@ def test_boilerplate_goes_but_copies_stay(spark):
     assert (got[23].text, got[50].text, got[51].text) == ("a whole page\ncopied everywhere", None, "")
 
 
+def test_boilerplate_goes_from_pages_that_are_mostly_menus(spark):
+    menu = "a long menu of links\nand a long notice below it"
+    rows = [(i, f"{menu}\nown {i}", f"s{i}") for i in range(12)] + [(20, menu, "s1"), (21, f"{menu}\n \n", "s2")]
+    got = {r.doc_id: (r.text, r.lines_removed) for r in boilerplate.without_boilerplate(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {**{i: (f"own {i}", 2) for i in range(12)}, 20: (menu, 0), 21: (f"{menu}\n \n", 0)}
+
+
 def test_language_model_base_score(docs, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", 100)
     got = language_model.scored_texts(docs, F.coalesce(F.col("doc_id") % 7 == 2, F.lit(False))).collect()
