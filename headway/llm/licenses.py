@@ -2,14 +2,17 @@
 
 Lines of a file are compared with templates of licence notices by the cosine of their
 TF-IDF vectors. Only terms of the templates need storing: a line enters with those it
-shares and with its length. A file without a notice inherits from the licence file in
-the nearest directory above it.
+shares and with its length. Licence files and the comments that open a file are also
+compared as a whole, with full licence texts and with notices of several lines. A file
+without a notice inherits from the licence file in the nearest directory above it.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -35,6 +38,15 @@ TEMPLATES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
 }
 
+# Comments that follow each other from the start of a file, each one match.
+OPENING = r"""\G\s*(?:(?s:/\*.*?\*/|<!--.*?-->|\"{3}.*?\"{3}|'{3}.*?'{3})|(?:#|//|--|;|%)[^\n]*)"""
+
+
+def whole_texts() -> list[tuple[str, str]]:
+    """Licences and their full texts or notices of several lines, from the files in license_texts."""
+    files = (f for f in resources.files("headway.llm").joinpath("license_texts").iterdir() if f.name.endswith(".txt"))
+    return sorted((f.name.removesuffix(".txt").split("_")[0], f.read_text("utf-8")) for f in files)
+
 
 def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(f"({TERM})"), F.lit(1))
@@ -99,10 +111,42 @@ def own_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
             .groupBy("row").agg(F.max(F.struct("cosine", "license")).alias("x")).select("row", "x.license", "x.cosine"))
 
 
+def whole_licenses(blocks: DataFrame, texts: list[tuple[str, str]] | None = None, cosine: float = COSINE) -> DataFrame:
+    """The best licence of each of ``blocks`` (row, its key, and text) that is a licence as a whole: row, license, cosine.
+
+    A term weighs one plus the logarithm of its count, times the logarithm of licence
+    texts by texts with it. The words that all licences share thus count for little, and
+    the result for a file does not depend on the other files.
+    """
+    counts = [(name, Counter(re.findall(TERM, text.lower()))) for name, text in texts or whole_texts()]
+    found = Counter(t for _, c in counts for t in c)
+    weight = lambda term: math.log((1 + len(counts)) / (1 + found[term])) + 1
+    parts = []
+    for name, c in counts:
+        parts_of = {t: (1 + math.log(n)) * weight(t) for t, n in c.items()}
+        norm = math.sqrt(sum(w ** 2 for w in parts_of.values()))
+        parts.append((name, {t: w / norm for t, w in parts_of.items()}))
+    # One row for each term of the texts, with its share in each text that has it.
+    vectors = blocks.sparkSession.createDataFrame(
+        [(t, weight(t), [(i, name, p[t]) for i, (name, p) in enumerate(parts) if t in p]) for t in sorted(found)],
+        "term string, weight double, texts array<struct<notice int, license string, part double>>")
+    terms = (blocks.select("row", F.explode(_terms(F.col("text"))).alias("term"))
+             .groupBy("row", "term").agg(F.count("*").alias("n"))
+             .join(F.broadcast(vectors), "term", "left")
+             .withColumn("w", (1 + F.log("n")) * F.coalesce("weight", F.lit(weight("")))))
+    terms = stored(terms.select("row", "w", "texts"))
+    norms = terms.groupBy("row").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("norm"))
+    return (terms.select("row", "w", F.explode("texts").alias("t")).groupBy("row", "t.notice", "t.license")
+            .agg(F.sum(F.col("w") * F.col("t.part")).alias("dot")).join(norms, "row")
+            .withColumn("cosine", F.col("dot") / F.col("norm")).where(F.col("cosine") >= cosine)
+            .groupBy("row").agg(F.max(F.struct("cosine", "license")).alias("x")).select("row", "x.license", "x.cosine"))
+
+
 def license_scan(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES, cosine: float = COSINE) -> DataFrame:
     """Licence of each of ``files`` (path, text and any others).
 
-    Adds license, cosine and license_from: 'notice' for a notice in the file, 'directory'
+    Adds license, cosine and license_from: 'notice' for a notice or a full licence text in
+    the file (in its opening comments, or all of it if it is a licence file), 'directory'
     for a licence file (LICENSE, LICENCE, COPYING or UNLICENSE, with any ending) in the
     nearest directory above that has one, 'none' otherwise. Of equally close templates the
     last by name counts, as among several licence files in a directory. Null or empty
@@ -111,9 +155,14 @@ def license_scan(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     """
     files = files.drop("license", "cosine", "license_from")
     key = F.xxhash64("path", "text")
-    own = stored(own_licenses(files.select(key.alias("row"), "text"), templates, cosine))
     folder = F.regexp_replace("path", "/?[^/]*$", "")
     is_license = F.lower(F.regexp_extract("path", "([^/]*)$", 1)).rlike(r"^(licen[cs]e|copying|unlicense)([.\-_].*)?$")
+    opening = F.array_join(F.regexp_extract_all("text", F.lit(OPENING), F.lit(0)), "\n")
+    blocks = (files.select(key.alias("row"), F.when(is_license, F.col("text")).otherwise(opening).alias("text"))
+              .where("text != ''").dropDuplicates(["row"]))
+    own = stored(own_licenses(files.select(key.alias("row"), "text"), templates, cosine)
+                 .unionByName(whole_licenses(blocks, cosine=cosine))
+                 .groupBy("row").agg(F.max(F.struct("cosine", "license")).alias("x")).select("row", "x.license", "x.cosine"))
     named = (files.where(is_license).select(key.alias("row"), folder.alias("above")).join(own, "row")
              .groupBy("above").agg(F.max(F.struct("cosine", "license")).alias("x")))
     folders = files.select(folder.alias("folder")).where("folder is not null").distinct()

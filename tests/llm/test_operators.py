@@ -179,6 +179,21 @@ def test_licences_are_found_and_inherited(spark):
         "a/b/COPYING.txt": ("Apache-2.0", "notice"), "a/q.c": ("GPL-3.0", "notice")}
 
 
+def test_full_licence_texts_are_found(spark):
+    texts = {}
+    for name, text in licenses.whole_texts():
+        texts.setdefault(name, []).append(text)
+    full = {name: max(t, key=len) for name, t in texts.items()}
+    notice = min(texts["GPL-3.0"], key=len)
+    # The holders are made up for the test.
+    files = [(f"{name}/LICENSE", f"Copyright 2020 Jane Example\n\n{text}", name) for name, text in full.items()]
+    files += [("GPL-2.0/src/a.c", "int a;", "GPL-2.0"), ("x/b.c", f"/* b.c */\n/*\n{notice}*/\nint b;", "GPL-3.0"),
+              ("x/c.py", "#!/bin/python\n#\n" + "".join(f"# {x}\n" for x in full["MIT"].splitlines()) + "import re", "MIT"),
+              ("x/d.py", "# Adds the two numbers of the list\nx = 1", None)]
+    got = licenses.license_scan(spark.createDataFrame([f[:2] for f in files], "path string, text string"))
+    assert {r.path: r.license for r in got.collect()} == {path: name for path, _, name in files}
+
+
 def test_classifiers_tell_held_out_texts_apart(spark):
     rng = random.Random(2)
     rows = []
