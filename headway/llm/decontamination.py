@@ -3,8 +3,9 @@
 A test item is short and a document may be very long, so the two as sets of shingles
 are hardly alike even if one holds the other. Items are therefore split by size, and
 each size is searched in document windows of about that size, where containment shows
-as likeness. Windows and items meet on equal MinHash values; the shingles themselves
-then decide.
+as likeness. Windows and items meet on equal MinHash values. The shortest items would
+often be missed that way and are looked up by some of their shingles instead. All
+shingles then decide.
 """
 
 from __future__ import annotations
@@ -36,8 +37,17 @@ def _key(size: int, function: int, least: np.ndarray) -> np.ndarray:
     return mix(least + np.uint64(1 + function + HASHES * size))
 
 
-def item_shingles(items: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Distinct shingles and MinHash keys of each item: item_id, size, shingles, hashes, keys."""
+def _looked_up(shingles: int, containment: float) -> int:
+    """Of how many shingles, whichever they are, a text with ``containment`` of the item has one at least."""
+    return shingles + 1 - next((n for n in range(1, shingles) if n / shingles >= containment), shingles)
+
+
+def item_shingles(items: DataFrame, shingle_words: int = SHINGLE_WORDS, containment: float = CONTAINMENT) -> DataFrame:
+    """Distinct shingles and search keys of each item: item_id, size, shingles, hashes, keys.
+
+    Items of class 0 have keys of their last shingles, as many questions begin alike;
+    others have MinHash keys.
+    """
     def run(batches):
         for part in byte_slices(batches, most=SLICE):
             rows = []
@@ -47,8 +57,12 @@ def item_shingles(items: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataF
                 hashes, first = np.unique(hashes, return_index=True)
                 if len(hashes):
                     size = size_class(len(hashes))
-                    keys = [int(_key(size, f, (hashes * s).min(keepdims=True)).view(np.int64)[0])
-                            for f, s in enumerate(_SEEDS)]
+                    if size:
+                        keys = [int(_key(size, f, (hashes * s).min(keepdims=True)).view(np.int64)[0])
+                                for f, s in enumerate(_SEEDS)]
+                    else:
+                        last = np.argsort(-first)[:_looked_up(len(hashes), containment)]
+                        keys = _key(0, 0, hashes[last]).view(np.int64).tolist()
                     rows.append((key.as_py(), size, [words.text(int(i), shingle_words) for i in at[first]],
                                  hashes.view(np.int64).tolist(), keys))
             columns = list(zip(*rows)) or [[]] * 5
@@ -64,12 +78,14 @@ def item_shingles(items: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataF
 
 
 def window_keys(hashes: np.ndarray, text: np.ndarray, sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """MinHash keys of all windows in ``hashes``, shingles of several texts in order, and each key's text.
+    """Search keys of ``hashes``, shingles of several texts in order, and each key's text.
 
-    Windows of a class are three blocks of half its largest item: any run of that many
+    Class 0 has a key for each shingle, the others have MinHash keys of windows. Windows of a class are three blocks of half its largest item: any run of that many
     shingles lies inside one. Blocks end with their text.
     """
-    keys, owners = [], []
+    keys, owners = ([_key(0, 0, hashes)], [text]) if 0 in sizes else ([], [])
+    if not any(sizes):
+        return np.concatenate(keys), np.concatenate(owners)
     count = np.bincount(text, minlength=int(text[-1]) + 1 if len(text) else 0)
     begin = np.cumsum(count) - count
     within = np.arange(len(text)) - begin[text]
@@ -77,7 +93,7 @@ def window_keys(hashes: np.ndarray, text: np.ndarray, sizes: list[int]) -> tuple
     for f, seed in enumerate(_SEEDS):
         least, owner, place = np.minimum.reduceat(hashes * seed, starts), text[starts], within[starts] // (SMALLEST // 2)
         for size in range(max(sizes) + 1):
-            if size in sizes:
+            if size and size in sizes:
                 window = least.copy()
                 for ahead in (1, 2):
                     same = owner[ahead:] == owner[:-ahead]
@@ -98,10 +114,11 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = SHINGLE
     the document) and containment, their ratio. Case of A to Z and white space do not
     count. Items of fewer words than a shingle, null and empty texts match nothing.
     Repeated rows give repeated pairs; other columns are ignored; ids may be null.
-    Broadcasts are two filters of fixed size. A search by 32 MinHash values misses a
-    window with a likeness of a quarter once in 10,000 times, and likenesses of half never.
+    Broadcasts are two filters of fixed size. Items of up to SMALLEST shingles are never
+    missed. For longer ones, a search by 32 MinHash values misses a window with a likeness
+    of a quarter once in 10,000 times, and likenesses of half never.
     """
-    items = stored(item_shingles(items, shingle_words))
+    items = stored(item_shingles(items, shingle_words, containment))
     sizes = [r[0] for r in items.select("size").distinct().collect()]
     known = membership_filter(items.select(F.explode("hashes").alias("v")))
     wanted = membership_filter(items.select(F.explode("keys").alias("v")))

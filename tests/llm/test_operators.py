@@ -97,6 +97,14 @@ def test_decontamination_matches_plain_containment(spark, docs, texts):
     assert want and _rows(got.select("doc_id", "item_id")) == sorted(want, key=repr)
 
 
+def test_decontamination_finds_all_short_items(spark):
+    words = _words(random.Random(8), 3000).split()
+    items = [(i, " ".join(words[i * 14:i * 14 + 5 + i % 3])) for i in range(200)]
+    got = decontamination.contaminated(spark.createDataFrame([(1, " ".join(words))], "doc_id int, text string"),
+                                       spark.createDataFrame(items, "item_id int, text string"))
+    assert sorted(r.item_id for r in got.collect()) == list(range(200))
+
+
 def test_packing_places_each_token_once(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     got = packing.packed(packing.tokenized(docs, path), 256, 4).collect()
