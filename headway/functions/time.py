@@ -71,15 +71,15 @@ def service_day(text) -> Column:
     """Days since 1970-01-01 of a ``yyyyMMdd`` service date; malformed text fails the query.
 
     The text is cast once to an integer and split arithmetically, several
-    times cheaper per row than a pattern-based parse.  It must be eight
-    digits, as the cast alone would take signs and blanks too; ``make_date``
-    rejects impossible dates.
+    times cheaper per row than a pattern-based parse.  Of texts of eight
+    characters, only eight digits reach 10,000,000, so signs and blanks fail,
+    and so do years before 1000; ``make_date`` rejects impossible dates.
     """
     s = _col(text)
     v = s.cast("int")
     day = F.make_date((v / 10000).cast("int"), (v / 100).cast("int") % 100, v % 100)
     return (F.when(s.isNull(), F.lit(None).cast("int"))
-            .when((F.length(s) == 8) & (F.translate(s, "0123456789", "") == ""), F.unix_date(day))
+            .when((F.length(s) == 8) & (v >= 10_000_000), F.unix_date(day))
             .otherwise(F.raise_error(F.concat(F.lit("malformed service date: "), s)).cast("int")))
 
 

@@ -182,7 +182,7 @@ def late_load_predictions(history: DataFrame, max_lag_seconds: int = 86400) -> D
 
     A feed time of 0 or less is unknown and never late.
     """
-    loaded = F.unix_seconds(F.date_trunc("second", F.col("ingested_at")).cast("timestamp"))
+    loaded = seconds_between(epoch_ntz(), F.col("ingested_at"))
     lag = F.when(F.col("feed_timestamp") > 0, loaded - F.col("feed_timestamp"))
     late = lag > max_lag_seconds
     return history.groupBy("ingested_at").agg(

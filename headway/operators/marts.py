@@ -223,23 +223,31 @@ def on_time_by_route_latest_prediction(updates, stop_times, tz=DEFAULT_TIMEZONE)
     return route_mart(score_predictions(latest_prediction_per_visit(updates), stop_times, tz))
 
 
-def delay_added_by_segment(updates: DataFrame, stop_times: DataFrame, tz: str = DEFAULT_TIMEZONE) -> DataFrame:
-    """Mean delay gained or regained between neighbouring stops of a run, per route.
+def visit_delays(updates: DataFrame, stop_times: DataFrame, tz: str = DEFAULT_TIMEZONE) -> DataFrame:
+    """The arrival delay of each stop visit, by its latest prediction.
 
-    Each visit counts once, by its latest prediction; one without a usable arrival or a
-    scheduled call is passed over, so a segment may span it. Where repeated schedule rows
-    give a visit several delays, the least counts. The window holds one trip on one day.
+    Visits without a usable arrival or a scheduled call are left out. Where repeated schedule
+    rows give a visit several delays, the least counts.
     """
     from headway.operators.history import latest_prediction_per_visit
     usable = latest_prediction_per_visit(updates).where("arrival_time <> 0")
-    run = ["route_id", "trip_id", "start_date"]
-    visits = (score_predictions(usable, stop_times, tz, extra=["start_date"], by_sequence=True)
-              .where("arrival_delay_seconds is not null")
-              .groupBy(*run, "stop_sequence", "stop_id").agg(F.min("arrival_delay_seconds").alias("delay")))
-    before = Window.partitionBy(*run).orderBy("stop_sequence", "stop_id")
-    return (visits.select("route_id", F.lag("stop_id").over(before).alias("from_stop_id"),
-                          F.col("stop_id").alias("to_stop_id"),
-                          (F.col("delay") - F.lag("delay").over(before)).alias("added"))
+    return (score_predictions(usable, stop_times, tz, extra=["start_date"], by_sequence=True)
+            .where("arrival_delay_seconds is not null")
+            .groupBy("route_id", "trip_id", "start_date", "stop_sequence", "stop_id")
+            .agg(F.min("arrival_delay_seconds").alias("delay")))
+
+
+def delay_added_by_segment(updates: DataFrame, stop_times: DataFrame, tz: str = DEFAULT_TIMEZONE) -> DataFrame:
+    """Mean delay gained or regained between neighbouring stops of a run, per route.
+
+    Visits that ``visit_delays`` leaves out are passed over, so a segment may span them. The
+    window holds one trip on one day.
+    """
+    before = Window.partitionBy("route_id", "trip_id", "start_date").orderBy("stop_sequence", "stop_id")
+    return (visit_delays(updates, stop_times, tz)
+            .select("route_id", F.lag("stop_id").over(before).alias("from_stop_id"),
+                    F.col("stop_id").alias("to_stop_id"),
+                    (F.col("delay") - F.lag("delay").over(before)).alias("added"))
             .where("from_stop_id is not null")
             .groupBy("route_id", "from_stop_id", "to_stop_id")
             .agg(F.count(F.lit(1)).alias("runs"), F.avg("added").alias("avg_added_delay_seconds")))

@@ -14,14 +14,14 @@ service day times 86,400 plus the clock offset, so ``25:30:00`` lands at
 01:30 of the next day.  A delay is one subtraction of two longs, and the
 ``timestamp_ntz`` columns are only built when they are selected.  Dates and
 clocks are parsed after the join, so an unmatched prediction with an empty
-``start_date`` does no harm.
+``start_date`` does no harm, nor does a malformed clock of a call that no prediction matches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway import DEFAULT_TIMEZONE
@@ -30,7 +30,6 @@ from headway.functions.time import (
     wall_to_ntz,
 )
 from headway.operators.joins import fits_broadcast, size_checked
-from headway.operators.staging import stg_stop_times
 
 PERFORMANCE_COLUMNS = [
     "trip_id", "route_id", "direction_id", "stop_id", "stop_sequence", "vehicle_id",
@@ -39,8 +38,11 @@ PERFORMANCE_COLUMNS = [
     "scheduled_departure_timestamp", "actual_departure_timestamp", "departure_delay_seconds",
 ]
 
+# Clock offset of a call whose time is not H:MM:SS; no clock of whole numbers gives it.
+MALFORMED_CLOCK = -(1 << 31)
+
 # Extra columns ``score_predictions`` can carry besides history columns.
-WALL_COLUMNS = ["scheduled_arrival_wall", "actual_arrival_wall", "scheduled_hour"]
+WALL_COLUMNS = ["scheduled_arrival_wall", "scheduled_departure_wall", "actual_arrival_wall", "scheduled_hour"]
 
 
 def match_schedule(updates: DataFrame, calls: DataFrame, by_sequence: bool = False,
@@ -68,13 +70,22 @@ def match_schedule(updates: DataFrame, calls: DataFrame, by_sequence: bool = Fal
     return updates.join(calls, ["trip_id", "stop_id"], "inner")
 
 
-def scheduled_offsets(staged_calls: DataFrame) -> DataFrame:
-    """Staged calls reduced to ``trip_id, stop_id, stop_sequence`` and two clock offsets in seconds."""
-    return staged_calls.select(
-        "trip_id", "stop_id", "stop_sequence",
-        clock_seconds("arrival_hour", "arrival_minute", "arrival_second").alias("arrival_offset"),
-        clock_seconds("departure_hour", "departure_minute", "departure_second")
-        .alias("departure_offset"))
+def scheduled_offsets(raw: DataFrame, lenient: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """Schedule calls as ``trip_id, stop_id, stop_sequence``, two clock offsets in seconds and columns to ``keep``.
+
+    A malformed clock becomes ``MALFORMED_CLOCK``, so that it fails only if a prediction
+    matches its call, or null with ``lenient``.
+    """
+    def offset(clock):
+        parts = [F.split_part(F.col(clock), F.lit(":"), F.lit(n)).try_cast("int") for n in (1, 2, 3)]
+        malformed = F.when(F.col(clock).isNotNull() & F.lit(not lenient), MALFORMED_CLOCK)
+        return F.coalesce(clock_seconds(*parts), malformed)
+
+    sequence = F.col("stop_sequence")
+    return raw.select(
+        "trip_id", "stop_id",
+        (sequence.try_cast("int") if lenient else sequence.cast("int")).alias("stop_sequence"),
+        offset("arrival_time").alias("arrival_offset"), offset("departure_time").alias("departure_offset"), *keep)
 
 
 def anchor_schedule(joined: DataFrame, lenient: bool = False) -> DataFrame:
@@ -84,9 +95,14 @@ def anchor_schedule(joined: DataFrame, lenient: bool = False) -> DataFrame:
     """
     day = try_service_day("start_date") if lenient else service_day("start_date")
     midnight = day.cast("long") * 86400
+
+    def clock(offset):
+        malformed = F.raise_error(F.concat(F.lit("malformed scheduled time of trip "), "trip_id")).cast("int")
+        return F.when(F.col(offset) == MALFORMED_CLOCK, malformed).otherwise(F.col(offset))
+
     return joined.withColumns({
-        "scheduled_arrival_wall": midnight + F.col("arrival_offset"),
-        "scheduled_departure_wall": midnight + F.col("departure_offset"),
+        "scheduled_arrival_wall": midnight + clock("arrival_offset"),
+        "scheduled_departure_wall": midnight + clock("departure_offset"),
     })
 
 
@@ -108,32 +124,22 @@ def compute_delays(anchored: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     }).select(*PERFORMANCE_COLUMNS, *extra)
 
 
-def lenient_stop_times(raw: DataFrame) -> DataFrame:
-    """``stg_stop_times`` where unparsable parts become null instead of failing."""
-    def part(c, n):
-        return F.split_part(F.col(c), F.lit(":"), F.lit(n)).try_cast("int")
-    return raw.select(
-        "trip_id", "stop_id",
-        F.col("stop_sequence").try_cast("int").alias("stop_sequence"),
-        part("arrival_time", 1).alias("arrival_hour"),
-        part("arrival_time", 2).alias("arrival_minute"),
-        part("arrival_time", 3).alias("arrival_second"),
-        part("departure_time", 1).alias("departure_hour"),
-        part("departure_time", 2).alias("departure_minute"),
-        part("departure_time", 3).alias("departure_second"),
-    )
-
-
 def schedule_fits_broadcast(raw_stop_times: DataFrame, broadcast_bytes: int | None = None) -> bool:
     """Measures the schedule side of the core join once: whether it fits the broadcast limit.
 
     Long-running jobs call this at start and pass the answer to
     ``score_predictions(broadcast=...)`` for every batch.
     """
-    calls = scheduled_offsets(stg_stop_times(raw_stop_times)).drop("stop_sequence")
+    calls = scheduled_offsets(raw_stop_times).drop("stop_sequence")
     return fits_broadcast(calls, broadcast_bytes)
 
 
+def predicted_walls(arrival: Column, departure: Column, tz: str = DEFAULT_TIMEZONE) -> list[Column]:
+    """Predicted arrival and departure, given as epoch seconds, on the local wall clock."""
+    return [wall_seconds(arrival, tz).alias("actual_arrival_wall"),
+            wall_seconds(departure, tz).alias("actual_departure_wall")]
+
+
 def score_predictions(raw_updates: DataFrame, raw_stop_times: DataFrame,
                       tz: str = DEFAULT_TIMEZONE, extra: Sequence[str] = (),
                       by_sequence: bool = False, lenient: bool = False,
@@ -154,12 +160,8 @@ def score_predictions(raw_updates: DataFrame, raw_stop_times: DataFrame,
     if lenient:
         arrival = F.nullif(arrival, F.lit(0))
         departure = F.nullif(departure, F.lit(0))
-    updates = raw_updates.select(
-        *carry,
-        wall_seconds(arrival, tz).alias("actual_arrival_wall"),
-        wall_seconds(departure, tz).alias("actual_departure_wall"))
-    staged = lenient_stop_times(raw_stop_times) if lenient else stg_stop_times(raw_stop_times)
-    calls = scheduled_offsets(staged)
+    updates = raw_updates.select(*carry, *predicted_walls(arrival, departure, tz))
+    calls = scheduled_offsets(raw_stop_times, lenient)
     if not by_sequence:
         calls = calls.drop("stop_sequence")
     joined = match_schedule(updates, calls, by_sequence=by_sequence,

@@ -532,3 +532,77 @@ segments as (
 select route_id, from_stop_id, to_stop_id, count(*) as runs, avg(added) as avg_added_delay_seconds
 from segments where from_stop_id is not null group by all
 """
+
+VEHICLE_REPORTING_SPELLS_SQL = """
+with known as (select *, feed_timestamp as t from trip_updates where vehicle_id <> '' and feed_timestamp > 0),
+marked as (
+    select vehicle_id, t, t - lag(t) over (partition by vehicle_id order by t) <= 1200 as joined
+    from (select distinct vehicle_id, t from known)
+),
+numbered as (
+    select *, count(*) filter (joined is not true) over (partition by vehicle_id order by t) as spell from marked
+)
+select vehicle_id, min(t) as spell_start, max(t) as spell_end, count(distinct t) as reports,
+       count(distinct (trip_id, start_date)) as trips
+from numbered join known using (vehicle_id, t) group by vehicle_id, spell
+"""
+
+SILENT_VEHICLE_ALERTS_SQL = """
+with reports as (
+    select vehicle_id, feed_timestamp as t, greatest(max(arrival_time), max(departure_time)) as until
+    from trip_updates where vehicle_id <> '' and feed_timestamp > 0 group by all
+),
+followed as (select *, lead(t) over (partition by vehicle_id order by t) as following from reports)
+select vehicle_id, t as last_report, following as next_report from followed
+where until > t + 1200 and coalesce(following > t + 1200, true) and (select max(t) from reports) > t + 1200
+"""
+
+MISSED_CONNECTIONS_SQL = _SCORED.replace(
+    "from trip_updates tu join st",
+    "from (" + LATEST_PREDICTION_PER_VISIT_SQL + ") tu join st") + """
+, calls as (
+    select *, row_number() over () as id from (
+        select distinct trip_id, start_date, stop_id, stop_sequence, route_id, direction_id, arrival_time, departure_time,
+               scheduled_arrival_timestamp as due, scheduled_departure_timestamp as leaves
+        from scored where stop_sequence = sched_sequence)
+),
+connections as (
+    select a.id, a.route_id as from_route_id, d.route_id as to_route_id, a.stop_id, a.arrival_time, d.departure_time,
+           row_number() over (partition by a.id, d.route_id, d.direction_id
+                              order by d.leaves, d.departure_time desc) as place
+    from calls a join calls d on a.stop_id = d.stop_id and a.route_id <> d.route_id
+        and d.leaves between a.due and a.due + interval 600 seconds
+    where a.arrival_time <> 0 and d.departure_time <> 0
+)
+select from_route_id, to_route_id, stop_id, count(*) as connections,
+       count(*) filter (departure_time < arrival_time) as missed_connections
+from connections where place = 1 group by all
+"""
+
+SUGGESTED_SCHEDULE_TIMES_SQL = _SCORED.replace(
+    "from trip_updates tu join st",
+    "from (" + LATEST_PREDICTION_PER_VISIT_SQL + ") tu join st") + """
+, visits as (
+    select trip_id, start_date, stop_sequence, stop_id, min(arrival_delay_seconds) as delay
+    from measured where stop_sequence = sched_sequence and arrival_time <> 0 group by all
+),
+observed as (
+    select trip_id, stop_id, stop_sequence, count(*) as visits, cast(round(median(delay)) as bigint) as late
+    from visits group by all
+),
+moved as (
+    select c.*, coalesce(o.visits, 0) as visits, greatest(c.planned + coalesce(o.late, 0), 0) as moved
+    from (select trip_id, stop_id, sched_sequence as stop_sequence, max(arr_s) as planned
+          from st where arr_s is not null group by all) c
+    left join observed o using (trip_id, stop_id, stop_sequence)
+),
+raised as (
+    select *, greatest(moved, max(moved) over (partition by trip_id order by stop_sequence
+                                               range between unbounded preceding and 1 preceding)) as suggested
+    from moved
+)
+select trip_id, stop_id, stop_sequence, visits,
+       printf('%02d:%02d:%02d', planned // 3600, planned // 60 % 60, planned % 60) as scheduled_arrival,
+       printf('%02d:%02d:%02d', suggested // 3600, suggested // 60 % 60, suggested % 60) as suggested_arrival
+from raised
+"""

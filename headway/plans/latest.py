@@ -9,8 +9,8 @@ hash of ``start_date``.  A merge rewrites only the buckets its batch touches
 (a polling batch touches the few dates in service), writes them into a new
 version folder together with a manifest naming the folder of every bucket,
 and then makes that version current.  Untouched buckets are read from the
-folders earlier versions wrote; nothing is deleted, and a failed merge
-leaves the previous version current.
+folders earlier versions wrote, and a failed merge leaves the previous version
+current.  ``tables.retire_versions`` deletes the buckets that no kept version names.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from headway.functions.time import epoch_ntz, seconds_between
 from headway.operators.history import latest_prediction_per_visit
 from headway.schemas import HISTORY_COLUMNS, TRIP_UPDATES
-from headway.sources.tables import current_version, has_version, new_version, publish_version
+from headway.sources.tables import current_version, has_version, new_version, publish_version, read_manifest
 
 LATEST = "latest_prediction_per_visit"
 BUCKETS = 64
@@ -35,8 +35,7 @@ def bucket_of(start_date) -> F.Column:
 def _manifest(spark: SparkSession, table_root: str) -> dict[int, str]:
     if not has_version(spark, table_root):
         return {}
-    rows = spark.read.parquet(f"{current_version(spark, table_root)}/manifest").collect()
-    return {r["bucket"]: r["path"] for r in rows}
+    return {r["bucket"]: r["path"] for r in read_manifest(spark, current_version(spark, table_root))}
 
 
 def read_latest(spark: SparkSession, table_root: str) -> DataFrame:

@@ -9,6 +9,8 @@ together as a new version.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +18,24 @@ from headway import DEFAULT_TIMEZONE
 from headway.operators.marts import order_by_hour, order_worst_first
 from headway.operators.measures import delay_counts, measures_from_counts
 from headway.operators.performance import int_trip_performance, schedule_fits_broadcast, score_predictions
+from headway.operators.quality import quality_report
 from headway.operators.staging import stg_stop_times, stg_stops, stg_trip_updates, stg_trips
 from headway.sources.tables import (
-    current_version, has_version, new_version, publish_version, read_current, shared_root,
+    current_version, has_version, new_version, publish_version, read_current, read_manifest, shared_root,
 )
 
 ROUTE_MART = "on_time_performance_by_route"
 HOUR_MART = "on_time_performance_by_hour"
+# All models, each after those that it is built from.
+MODELS = {
+    "stg_trip_updates": [],
+    "stg_stop_times": [],
+    "stg_stops": [],
+    "stg_trips": [],
+    "int_trip_performance": ["stg_trip_updates", "stg_stop_times"],
+    ROUTE_MART: ["int_trip_performance"],
+    HOUR_MART: ["int_trip_performance"],
+}
 
 
 def publish_models(updates: DataFrame, stop_times: DataFrame, stops: DataFrame | None = None,
@@ -152,32 +165,75 @@ def refresh_models(spark: SparkSession, updates: DataFrame, stop_times: DataFram
 
 def read_shared_model(spark: SparkSession, name: str, schema: str = "analytics") -> DataFrame:
     """Model ``name`` as last published to ``schema``, from any session on the same storage."""
-    return read_current(spark, f"{shared_root(spark)}/headway/{schema}", name)
+    paths = {r["model_name"]: r["path"] for r in read_manifest(
+        spark, current_version(spark, f"{shared_root(spark)}/headway/{schema}"))}
+    if name not in paths:
+        raise LookupError(f"no model {name} has been published to {schema}")
+    return spark.read.parquet(paths[name])
 
 
-def publish_shared_models(spark: SparkSession, updates: DataFrame, stop_times: DataFrame, stops: DataFrame,
-                          trips: DataFrame, schema: str = "analytics", tz: str = DEFAULT_TIMEZONE) -> DataFrame:
-    """Publishes all seven models to ``schema``, a folder on shared storage, in place of earlier ones.
+def write_models(updates: DataFrame, stop_times: DataFrame, stops: DataFrame, trips: DataFrame, version: str,
+                 tz: str = DEFAULT_TIMEZONE) -> None:
+    """Writes all seven models under a version folder that no reader looks at yet.
 
-    Readers see the old models until all new ones are complete. Predictions are scored
-    once; both marts are built from the stored core model. Returns model_name and
-    row_count, counted from a session of its own.
+    Predictions are scored once; both marts are built from the stored core model.
     """
-    root = f"{shared_root(spark)}/headway/{schema}"
-    version = new_version(root)
     int_trip_performance(updates, stop_times, tz).write.parquet(f"{version}/int_trip_performance")
-    scored = (spark.read.parquet(f"{version}/int_trip_performance")
+    scored = (updates.sparkSession.read.parquet(f"{version}/int_trip_performance")
               .withColumn("scheduled_hour", F.hour("scheduled_arrival_timestamp")))
-    models = {
+    for name, model in {
         "stg_trip_updates": stg_trip_updates(updates, tz),
         "stg_stop_times": stg_stop_times(stop_times),
         "stg_stops": stg_stops(stops),
         "stg_trips": stg_trips(trips),
         ROUTE_MART: order_worst_first(measures_from_counts(delay_counts(scored, ["route_id"]), ["route_id"])),
         HOUR_MART: order_by_hour(measures_from_counts(delay_counts(scored, ["scheduled_hour"]), ["scheduled_hour"])),
-    }
-    publish_version(spark, models, root, version)
+    }.items():
+        model.write.parquet(f"{version}/{name}")
+
+
+def _publish_models(spark: SparkSession, root: str, version: str, paths: dict[str, str]) -> None:
+    """Makes a version current in which each model is read from its path."""
+    manifest = spark.createDataFrame(sorted(paths.items()), "model_name string, path string")
+    publish_version(spark, {"manifest": manifest}, root, version)
+
+
+def publish_shared_models(spark: SparkSession, updates: DataFrame, stop_times: DataFrame, stops: DataFrame,
+                          trips: DataFrame, schema: str = "analytics", tz: str = DEFAULT_TIMEZONE) -> DataFrame:
+    """Publishes all seven models to ``schema``, a folder on shared storage, in place of earlier ones.
+
+    Readers see the old models until all new ones are complete. Returns model_name and
+    row_count, counted from a session of its own.
+    """
+    root = f"{shared_root(spark)}/headway/{schema}"
+    version = new_version(root)
+    write_models(updates, stop_times, stops, trips, version, tz)
+    _publish_models(spark, root, version, {name: f"{version}/{name}" for name in MODELS})
     reader = spark.newSession()
-    return spark.createDataFrame(
-        [(name, read_current(reader, root, name).count()) for name in ["int_trip_performance", *models]],
-        "model_name string, row_count long")
+    return spark.createDataFrame([(name, read_shared_model(reader, name, schema).count()) for name in MODELS],
+                                 "model_name string, row_count long")
+
+
+def publish_checked_models(spark: SparkSession, updates: DataFrame, stop_times: DataFrame, stops: DataFrame,
+                           trips: DataFrame, schema: str = "analytics", tz: str = DEFAULT_TIMEZONE) -> DataFrame:
+    """As ``publish_shared_models``, but holds back models whose declared checks fail.
+
+    A failed check also holds back the models built from the one that it is declared on.
+    Readers of a held-back model keep the rows last published. The results of the checks are
+    stored with the version as ``quality_checks``. Returns one row per model: model_name,
+    failed_checks, published and row_count, the rows of the rebuilt model.
+    """
+    root = f"{shared_root(spark)}/headway/{schema}"
+    version = new_version(root)
+    write_models(updates, stop_times, stops, trips, version, tz)
+    built = {name: spark.read.parquet(f"{version}/{name}") for name in MODELS}
+    quality_report(built).write.parquet(f"{version}/quality_checks")
+    failed = Counter(r.model for r in spark.read.parquet(f"{version}/quality_checks").where("not passed").collect())
+    for name, sources in MODELS.items():
+        failed[name] += sum(failed[source] for source in sources)
+    before = read_manifest(spark, current_version(spark, root)) if has_version(spark, root) else []
+    paths = {r["model_name"]: r["path"] for r in before}
+    paths.update({name: f"{version}/{name}" for name in MODELS if not failed[name]})
+    _publish_models(spark, root, version, paths)
+    return spark.createDataFrame([(name, failed[name], not failed[name], built[name].count()) for name in MODELS],
+                                 "model_name string, failed_checks long, published boolean, row_count long")

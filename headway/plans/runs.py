@@ -14,12 +14,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headway.operators import diagnostics, history, marts, quality, reports, staging
+from headway.operators import (
+    diagnostics, history, marts, quality, reports, staging, summaries, transfers, trends, versions,
+)
 from headway.operators.performance import int_trip_performance, int_trip_performance_by_sequence
 from headway.plans import cycle, ingest, latest, models, schedule
 from headway.sources import archives, feed
 from headway.sources.tables import new_workspace
-from headway.streaming import jobs
+from headway.streaming import jobs, vehicles
 
 # Load time stamped by the runs below, so that their output is reproducible.
 RUN_LOAD_TIME = datetime(2026, 3, 16, 0, 0, 0)
@@ -180,6 +182,33 @@ def run_on_time_by_route_latest_prediction(spark, d):
     return marts.on_time_by_route_latest_prediction(_tu(spark, d), _st(spark, d))
 
 
+def run_score_by_schedule_in_force(spark, d):
+    return versions.score_by_schedule_in_force(_tu(spark, d), _st(spark, d), table(spark, d, "schedule_archives"))
+
+
+def run_missed_connections(spark, d):
+    return transfers.missed_connections(_tu(spark, d), _st(spark, d))
+
+
+def run_stops_within_walking_distance(spark, d):
+    return transfers.stops_within_walking_distance(run_stg_stops(spark, d))
+
+
+def run_delay_level_shifts(spark, d):
+    return trends.delay_level_shifts(_tu(spark, d), _st(spark, d))
+
+
+def run_suggested_schedule_times(spark, d):
+    return trends.suggested_schedule_times(_tu(spark, d), _st(spark, d))
+
+
+def run_delay_percentiles_by_date_range(spark, d):
+    """Stores the daily summaries, then answers from them alone."""
+    out = f"{new_workspace(spark, 'delay_summaries')}/summaries"
+    summaries.delay_summaries(_tu(spark, d), _st(spark, d)).write.parquet(out)
+    return summaries.delay_percentiles_by_date_range(spark.read.parquet(out))
+
+
 # Reported analyses.
 def run_daypart_summary(spark, d):
     return reports.daypart_summary(run_on_time_performance_by_hour(spark, d))
@@ -340,6 +369,11 @@ def run_publish_shared_models(spark, d):
                                         table(spark, d, "trips"))
 
 
+def run_publish_checked_models(spark, d):
+    return models.publish_checked_models(spark, _tu(spark, d), _st(spark, d), table(spark, d, "stops"),
+                                         table(spark, d, "trips"), "checked")
+
+
 # Schedule archives.
 def run_extract_schedule_archives(spark, d):
     ws = new_workspace(spark, "extract_schedule_archives")
@@ -364,6 +398,14 @@ def run_refresh_schedule(spark, d):
     return schedule.refresh_schedule(spark, table(spark, d, "schedule_archives"), f"{ws}/schedule")
 
 
+def run_retire_table_versions(spark, d):
+    """Refreshes the schedule twice, as on two days, then retires all versions but the newest."""
+    root = f"{new_workspace(spark, 'retire_table_versions')}/schedule"
+    for _ in range(2):
+        schedule.refresh_schedule(spark, table(spark, d, "schedule_archives"), root)
+    return schedule.retire_schedule_versions(spark, root)
+
+
 # Streams over the prediction history table.
 def run_stream_feed_snapshots(spark, d):
     ws = new_workspace(spark, "stream_feed_snapshots")
@@ -394,3 +436,17 @@ def run_stream_on_time_by_route(spark, d):
 
 def run_stream_on_time_by_hour(spark, d):
     return jobs.published_hour_mart(spark, _stream_marts(spark, d, "stream_on_time_by_hour"))
+
+
+def run_vehicle_reporting_spells(spark, d):
+    ws = new_workspace(spark, "vehicle_reporting_spells")
+    vehicles.stream_vehicle_spells(spark, jobs.history_stream(spark, d, "trip_updates.parquet"), f"{ws}/spells",
+                                   f"{ws}/checkpoint")
+    return vehicles.read_vehicle_spells(spark, f"{ws}/spells")
+
+
+def run_silent_vehicle_alerts(spark, d):
+    ws = new_workspace(spark, "silent_vehicle_alerts")
+    vehicles.stream_silent_vehicle_alerts(spark, jobs.history_stream(spark, d, "trip_updates.parquet"), f"{ws}/alerts",
+                                          f"{ws}/checkpoint")
+    return vehicles.read_silent_vehicle_alerts(spark, f"{ws}/alerts")

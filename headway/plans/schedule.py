@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from headway.sources.archives import (
     current_archives, list_schedule_members, pick_columns, schedule_records,
 )
-from headway.sources.tables import publish_version
+from headway.sources.tables import publish_version, read_current, retire_versions, stored_versions
 
 SCHEDULE_TABLES = ["stops", "trips", "stop_times"]
 
@@ -50,3 +50,14 @@ def refresh_schedule(spark: SparkSession, archives: DataFrame, schedule_root: st
         for name in SCHEDULE_TABLES
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+def retire_schedule_versions(spark: SparkSession, schedule_root: str, keep: int = 1) -> DataFrame:
+    """Deletes all but the newest ``keep`` versions of the schedule that this process published.
+
+    Returns ``table_name, versions_left, row_count`` of the current tables.
+    """
+    retire_versions(spark, schedule_root, keep)
+    return spark.createDataFrame(
+        [(name, len(stored_versions(spark, schedule_root, name)), read_current(spark, schedule_root, name).count())
+         for name in SCHEDULE_TABLES], "table_name string, versions_left long, row_count long")

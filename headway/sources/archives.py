@@ -254,6 +254,11 @@ def _member_lines(members):
     return run
 
 
+def complete_archives(archives: DataFrame) -> DataFrame:
+    """``path, modification_time`` of the archives that hold all required members."""
+    return list_schedule_members(archives).where("complete").select("path", "modification_time").distinct()
+
+
 def current_archives(archives: DataFrame,
                      members: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """``(current, rejected)``: per feed folder the newest complete archive; the incomplete ones.

@@ -3,8 +3,9 @@
 No transactional table format is assumed.  Appends are plain Parquet
 appends (loading a batch twice doubles it, as a plain insert does).  Tables
 that are replaced whole are written to a fresh version folder and then made
-current by overwriting a one-line pointer, so readers switch to a complete
+current by adding a line to a pointer table, so readers switch to a complete
 new version at once and a failed write leaves the old version current.
+``retire_versions`` frees the storage of versions that newer ones replace.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from headway.schemas import HISTORY_COLUMNS, TRIP_UPDATES
 
 _POINTER = "_current"
+# Version folders that this process published; no others are ever deleted.
+_published: set[str] = set()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -84,16 +87,65 @@ def publish_version(spark: SparkSession, tables: dict[str, DataFrame], root: str
     Returns the version folder.  The version is made current last, by adding
     a one-line file to ``root/_current``; readers take the newest entry, so
     they see either the old set of tables or the complete new one, and
-    nothing is deleted.
+    nothing is deleted.  A table named ``manifest`` lists, in its column
+    ``path``, folders of earlier versions that this one still needs.
     """
     version = version or new_version(root)
     for name, df in tables.items():
         df.write.parquet(f"{version}/{name}")
     spark.createDataFrame([(version,)], "value string").coalesce(1) \
         .write.mode("append").text(f"{root}/{_POINTER}")
+    _published.add(version)
     return version
 
 
+def _files(spark: SparkSession, folder: str):
+    """The Hadoop path of a folder and the file system that holds it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def stored_versions(spark: SparkSession, root: str, name: str = "") -> list[str]:
+    """Published versions of ``root`` that are still stored, oldest first; with ``name``, those with that table."""
+    versions = sorted({r.value for r in spark.read.text(f"{root}/{_POINTER}").collect()})
+    return [v for v in versions if (files := _files(spark, f"{v}/{name}"))[1].exists(files[0])]
+
+
+def read_manifest(spark: SparkSession, version: str) -> list:
+    """Rows of the version's ``manifest``, none if it has no such table."""
+    path, files = _files(spark, f"{version}/manifest")
+    return spark.read.parquet(f"{version}/manifest").collect() if files.exists(path) else []
+
+
+def retire_versions(spark: SparkSession, root: str, keep: int = 1) -> list[str]:
+    """Deletes all but the newest ``keep`` versions under ``root``; returns the versions still stored.
+
+    Folders that a kept version's ``manifest`` names stay.  Only versions that
+    this process published are deleted, never what it finds in storage, so a
+    scheduler that starts a process for each refresh keeps theirs.  A reader
+    still busy with a retired version fails; ``keep`` leaves it time.
+    """
+    if keep < 1:
+        raise ValueError("at least one version must be kept")
+    versions = stored_versions(spark, root)
+    needed = {r["path"] for v in versions[-keep:] for r in read_manifest(spark, v)}
+
+    def retire(folder: str) -> None:
+        path, files = _files(spark, folder)
+        if folder in needed:
+            return
+        if any(n.startswith(f"{folder}/") for n in needed):
+            for child in files.listStatus(path):
+                retire(f"{folder}/{child.getPath().getName()}")
+        else:
+            files.delete(path, True)
+
+    for version in versions[:-keep]:
+        if version in _published:
+            retire(version)
+    return stored_versions(spark, root)
+
+
 def current_version(spark: SparkSession, root: str) -> str:
     """The newest version folder registered under ``root``."""
     return spark.read.text(f"{root}/{_POINTER}").agg(F.max("value")).first()[0]

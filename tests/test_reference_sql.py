@@ -83,6 +83,10 @@ CASES = {
                                            R.ON_TIME_BY_ROUTE_LATEST_PREDICTION_SQL, True),
     "on_time_by_route_lenient": (runs.run_on_time_by_route_lenient,
                                  R.ON_TIME_BY_ROUTE_LENIENT_SQL, True),
+    "vehicle_reporting_spells": (runs.run_vehicle_reporting_spells, R.VEHICLE_REPORTING_SPELLS_SQL, False),
+    "silent_vehicle_alerts": (runs.run_silent_vehicle_alerts, R.SILENT_VEHICLE_ALERTS_SQL, False),
+    "missed_connections": (runs.run_missed_connections, R.MISSED_CONNECTIONS_SQL, False),
+    "suggested_schedule_times": (runs.run_suggested_schedule_times, R.SUGGESTED_SCHEDULE_TIMES_SQL, False),
 }
 
 

@@ -120,6 +120,21 @@ SCHEMAS = {
     "departure_performance_by_route": "route_id string, " + FIVE,
     "stream_on_time_by_route": "route_id string, " + FIVE,
     "stream_on_time_by_hour": "scheduled_hour int, " + FIVE,
+    "score_by_schedule_in_force": "route_id string, " + FIVE,
+    "retire_table_versions": "table_name string, versions_left bigint, row_count bigint",
+    "publish_checked_models": "model_name string, failed_checks bigint, published boolean, row_count bigint",
+    "silent_vehicle_alerts": "vehicle_id string, last_report bigint, next_report bigint",
+    "vehicle_reporting_spells": "vehicle_id string, spell_start bigint, spell_end bigint, reports bigint, "
+                                "trips bigint",
+    "delay_percentiles_by_date_range": "route_id string, first_date date, last_date date, total_stop_events bigint, "
+                                       "p10_delay_seconds bigint, p50_delay_seconds bigint, p90_delay_seconds bigint",
+    "missed_connections": "from_route_id string, to_route_id string, stop_id string, connections bigint, "
+                          "missed_connections bigint",
+    "stops_within_walking_distance": "from_stop_id string, to_stop_id string, distance_metres double",
+    "delay_level_shifts": "route_id string, first_date date, last_date date, dates bigint, level_seconds double, "
+                          "shift_seconds double",
+    "suggested_schedule_times": "trip_id string, stop_id string, stop_sequence int, visits bigint, "
+                                "scheduled_arrival string, suggested_arrival string",
 }
 
 
