@@ -9,7 +9,6 @@ are spent on pieces that need them. A gap that no piece fits is filled by cuttin
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -17,6 +16,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
@@ -27,28 +27,29 @@ MAX_TOKENS = 2048
 MAX_SEGMENTS = 512
 END_ID = 1
 POOL = 512
-CACHED_WORDS = 300_000
-SLICE = 4 << 20
+CACHED_WORDS = 400_000
+SLICE = 1 << 22
 TOGETHER = 2000
 WORD_END = "</w>"
 
 
-# Signs that end a word of plain letters or digits.
-_SIGNS = re.compile(rb"([a-z0-9])([.,;:!?]+)(?=\s)")
+_SIGNS = b".,;:!?"
+_PLAIN = frozenset(b"abcdefghijklmnopqrstuvwxyz0123456789")
 
 
 class WordTokenizer:
     """Token ids of whole texts as packed little-endian 32-bit numbers.
 
     For tokenizers that ignore case and white space and never join text across it, nor
-    letters with signs. Words are then encoded once and remembered, signs at their end
-    apart, which gives the same ids as encoding the text at once.
+    letters with signs. Each word of a slice is looked up once, and encoded if it was not
+    met lately, signs at its end apart. That gives the same ids as encoding the text at once.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.encoder = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.once: set[bytes] = set()
         vocabulary = self.encoder.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
@@ -74,19 +75,44 @@ class WordTokenizer:
             found = self.encoder.encode_batch_fast([texts[i] for i in own], add_special_tokens=False)
             self.known.update((words[i], array("I", e.ids).tobytes()) for i, e in zip(own, found))
 
-    @staticmethod
-    def _words(text: bytes) -> list[bytes]:
-        if b"<|" in text:  # may be a special token, which case matters for
-            return text.split()
-        return _SIGNS.sub(rb"\1 \2", text.lower()).split()
-
-    def ids(self, texts: list[bytes]) -> list[bytes]:
-        words = [self._words(t) for t in texts]
-        distinct = set().union(*words)
+    def _learn(self, words: set[bytes]) -> None:
+        """Makes the ids of ``words`` known. When space runs out, those met in one slice only are forgotten first."""
         if len(self.known) > CACHED_WORDS:
-            self.known = {w: self.known[w] for w in distinct & self.known.keys()}
-        self._encode(list(distinct.difference(self.known)))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+            for word in self.once:
+                del self.known[word]
+            self.once = set()
+            if len(self.known) > CACHED_WORDS // 2:
+                self.known = {}
+        new = words.difference(self.known)
+        self.once -= words
+        self.once |= new
+        self._encode(list(new))
+
+    def ids(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text of a binary array, as a binary array."""
+        texts = texts.view(pa.string())
+        # Case matters for special tokens.
+        lower = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        lists = pc.ascii_split_whitespace(lower)
+        words = lists.flatten().dictionary_encode()
+        letters, edges = words.dictionary.buffers()[2], words.dictionary.buffers()[1]
+        letters, edges = (letters or b"") and letters.to_pybytes(), np.frombuffer(edges, np.int32).tolist()
+        distinct = [letters[a:b] for a, b in zip(edges[:len(words.dictionary)], edges[1:])]
+        signed = {}
+        for i, word in enumerate(distinct):
+            if word[-1:] in _SIGNS:
+                stem = word.rstrip(_SIGNS)
+                if stem and stem[-1] in _PLAIN:
+                    distinct[i], signed[i] = stem, word[len(stem):]
+        self._learn({*distinct, *signed.values()})
+        each = list(map(self.known.__getitem__, distinct))
+        for i, end in signed.items():
+            each[i] += self.known[end]
+        found = pa.array(each, pa.binary()).take(words.indices)
+        # The words of a text lie side by side, so its ids reach from its first word to the next text's.
+        edges = np.frombuffer(found.buffers()[1], np.int32)[found.offset:found.offset + len(found) + 1]
+        offsets = edges[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets.tobytes()), found.buffers()[2]])
 
 
 @cache
@@ -175,7 +201,7 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> Dat
     def run(batches):
         tokenizer, end = worker_tokenizer(tokenizer_path), np.array([end_id], "<u4").tobytes()
         for part in byte_slices(batches, most=SLICE):
-            ids = [x + end for x in tokenizer.ids(part.column("text").to_pylist())]
+            ids = [x + end for x in tokenizer.ids(part.column("text")).to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary()),
                                               pa.array(np.zeros(len(ids), np.int64))], ["doc_id", "ids", "bears_loss"])
 

@@ -11,7 +11,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C1B)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTE = np.random.default_rng(20240607).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
-_powers = {}
+_LOW = 1 << 12
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -21,11 +21,14 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def _powers_to(n: int, base: np.uint64) -> np.ndarray:
-    """Powers 0 to n of ``base`` modulo 2**64; the longest table so far is kept."""
-    if len(_powers.get(base, ())) <= n:
-        _powers[base] = np.cumprod(np.r_[np.uint64(1), np.full(n, base, np.uint64)], dtype=np.uint64)
-    return _powers[base]
+def _powers(base: np.uint64, at: np.ndarray) -> np.ndarray:
+    """``base`` to the powers ``at`` modulo 2**64, from two short tables."""
+    def table(step, n):
+        return np.cumprod(np.r_[np.uint64(1), np.full(n, step, np.uint64)], dtype=np.uint64)
+
+    low = table(base, _LOW)
+    high = table(low[_LOW], int(at[-1]) // _LOW if len(at) else 0)
+    return high[at // _LOW] * low[at % _LOW]
 
 
 @dataclass
@@ -51,8 +54,8 @@ class Words:
         start, end = turn[::2], turn[1::2]
         sums = np.empty(len(b) + 1, np.uint64)
         sums[0] = 0
-        np.cumsum(_BYTE[b] * _powers_to(len(b), _BASE)[:len(b)], out=sums[1:])
-        hashes = mix((sums[end] - sums[start]) * _powers_to(len(b), _INVERSE)[start])
+        np.cumsum(_BYTE[b] * _powers(_BASE, np.arange(len(b))), out=sums[1:])
+        hashes = mix((sums[end] - sums[start]) * _powers(_INVERSE, start))
         ends = np.cumsum([len(t) + 1 for t in texts])
         row = np.searchsorted(ends, start, side="right")
         return cls(data, start, end, row, hashes, np.searchsorted(row, np.arange(len(texts) + 1)))
