@@ -24,26 +24,30 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
-def _row_keys(docs: DataFrame) -> DataFrame:
-    """Documents with a key of their id and text, as ids may be missing or repeat."""
-    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """Each document as one column, so that no name can clash, with two hashes of its id and text.
+
+    Ids may be missing or repeat, and one hash of 64 bits is not enough to tell all texts of a large corpus apart.
+    """
+    return docs.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("key"),
+                       F.xxhash64(F.lit(1), "doc_id", "text").alias("second"), "text")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    keyed = _row_keys(docs)
-    groups = simhash.near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"),
+    """One document of each group of near copies; of repeated rows, one. Texts without words are one group."""
+    keyed = _with_keys(docs)
+    groups = simhash.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"),
                                      simhash.SHINGLE_WORDS, simhash.DISTANCE)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
-    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key", "second"]).select("document.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no item of the benchmark."""
-    keyed = _row_keys(docs)
-    leaks = decontamination.contaminated(keyed.select(F.col("_row").alias("doc_id"), "text"),
+    """Documents that hold no item of the benchmark; null and empty texts hold none."""
+    keyed = _with_keys(docs).withColumn("both", F.concat_ws(" ", "key", "second"))
+    leaks = decontamination.contaminated(keyed.select(F.col("both").alias("doc_id"), "text"),
                                          spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return keyed.join(leaks.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
+    return keyed.join(leaks.select(F.col("doc_id").alias("both")), "both", "left_anti").select("document.*")
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
