@@ -196,17 +196,49 @@ class Packer:
             self.sequence += 1
 
 
+def _tokenized(batches: Iterable[pa.RecordBatch], tokenizer_path: str, end_id: int) -> Iterator[pa.RecordBatch]:
+    tokenizer, end = worker_tokenizer(tokenizer_path), np.array([end_id], "<u4").tobytes()
+    for part in byte_slices(batches, most=SLICE):
+        ids = [x + end for x in tokenizer.ids(part.column("text")).to_pylist()]
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary()),
+                                          pa.array(np.zeros(len(ids), np.int64))], ["doc_id", "ids", "bears_loss"])
+
+
+def _packed(batches: Iterable[pa.RecordBatch], max_tokens: int, max_segments: int,
+            max_loss: int | None) -> Iterator[pa.RecordBatch]:
+    packer = Packer(max_tokens, max_segments, max_loss or max_tokens, TaskContext.get().partitionId() << 40)
+
+    def batch(pieces):
+        pieces = list(pieces)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([e[0][0] for e, *_ in pieces], key), pa.array([s for _, s, *_ in pieces], pa.int64()),
+             pa.array([b - a for _, a, b, *_ in pieces], pa.int64()),
+             pa.array([e[0][1][4 * a:4 * b] for e, a, b, *_ in pieces], pa.binary()),
+             pa.array([e[1] for e, *_ in pieces], pa.int64()), pa.array([q for *_, q, _ in pieces], pa.int64()),
+             pa.array([o for *_, o in pieces], pa.int64())],
+            ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+
+    key = pa.int64()
+    for part in byte_slices(batches, "ids", SLICE):
+        key = part.schema.field("doc_id").type
+        rows = zip(*(part.column(c).to_pylist() for c in ("doc_id", "ids", "bears_loss")))
+        yield batch(packer.add(((d, x), len(x or b"") // 4, s or 0) for d, x, s in rows))
+    yield batch(packer.finish())
+
+
+def _columns(table: DataFrame, others: str) -> str:
+    """The type of ``doc_id`` in ``table`` and further columns, as a schema."""
+    return f"{table.select('doc_id').schema.simpleString()[7:-1]}, {others}"
+
+
+PIECE = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+
+
 def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
     """Examples (doc_id, ids, bears_loss) of whole texts, each ended by ``end_id``; all tokens bear loss."""
-    def run(batches):
-        tokenizer, end = worker_tokenizer(tokenizer_path), np.array([end_id], "<u4").tobytes()
-        for part in byte_slices(batches, most=SLICE):
-            ids = [x + end for x in tokenizer.ids(part.column("text")).to_pylist()]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary()),
-                                              pa.array(np.zeros(len(ids), np.int64))], ["doc_id", "ids", "bears_loss"])
-
     return (docs.select("doc_id", text_bytes(F.col("text")).alias("text"))
-            .mapInArrow(run, docs.select("doc_id").schema.simpleString()[7:-1] + ", ids binary, bears_loss long"))
+            .mapInArrow(lambda batches: _tokenized(batches, tokenizer_path, end_id),
+                        _columns(docs, "ids binary, bears_loss long")))
 
 
 def packed(examples: DataFrame, max_tokens: int = MAX_TOKENS, max_segments: int = MAX_SEGMENTS,
@@ -220,39 +252,21 @@ def packed(examples: DataFrame, max_tokens: int = MAX_TOKENS, max_segments: int
     doc_tokens, sequence_id, offset. Examples without tokens have no piece; repeated
     examples are packed as often as they occur.
     """
-    def run(batches):
-        packer = Packer(max_tokens, max_segments, max_loss or max_tokens, TaskContext.get().partitionId() << 40)
-
-        def batch(pieces):
-            pieces = list(pieces)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([e[0][0] for e, *_ in pieces], key), pa.array([s for _, s, *_ in pieces], pa.int64()),
-                 pa.array([b - a for _, a, b, *_ in pieces], pa.int64()),
-                 pa.array([e[0][1][4 * a:4 * b] for e, a, b, *_ in pieces], pa.binary()),
-                 pa.array([e[1] for e, *_ in pieces], pa.int64()), pa.array([q for *_, q, _ in pieces], pa.int64()),
-                 pa.array([o for *_, o in pieces], pa.int64())],
-                ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
-
-        key = pa.int64()
-        for part in byte_slices(batches, "ids", SLICE):
-            key = part.schema.field("doc_id").type
-            rows = zip(*(part.column(c).to_pylist() for c in ("doc_id", "ids", "bears_loss")))
-            yield batch(packer.add(((d, x), len(x or b"") // 4, s or 0) for d, x, s in rows))
-        yield batch(packer.finish())
-
     return examples.select("doc_id", "ids", "bears_loss").mapInArrow(
-        run, examples.select("doc_id").schema.simpleString()[7:-1]
-        + ", start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+        lambda batches: _packed(batches, max_tokens, max_segments, max_loss), _columns(examples, PIECE))
 
 
 def packed_documents(docs: DataFrame, tokenizer_path: str | None = None, end_id: int = END_ID) -> DataFrame:
     """Tokenises and packs whole texts of ``docs`` (doc_id, text); ids appear as their CRC-32.
 
-    Null and empty texts are one end token. Repeated rows are packed each time, other
-    columns are ignored, no rows give no rows, ids may be null.
+    Both steps run in one Python process per task, as two would need twice the memory. Null
+    and empty texts are one end token. Repeated rows are packed each time, other columns are
+    ignored, no rows give no rows, ids may be null.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return (packed(tokenized(docs, path, end_id))
+    return (docs.select("doc_id", text_bytes(F.col("text")).alias("text"))
+            .mapInArrow(lambda batches: _packed(_tokenized(batches, path, end_id), MAX_TOKENS, MAX_SEGMENTS, None),
+                        _columns(docs, PIECE))
             .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                     "offset"))
 
