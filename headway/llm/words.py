@@ -11,7 +11,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C1B)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTE = np.random.default_rng(20240607).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
-_LOW = 1 << 12
+_LOW_BITS = 12
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -26,9 +26,9 @@ def _powers(base: np.uint64, at: np.ndarray) -> np.ndarray:
     def table(step, n):
         return np.cumprod(np.r_[np.uint64(1), np.full(n, step, np.uint64)], dtype=np.uint64)
 
-    low = table(base, _LOW)
-    high = table(low[_LOW], int(at[-1]) // _LOW if len(at) else 0)
-    return high[at // _LOW] * low[at % _LOW]
+    low = table(base, 1 << _LOW_BITS)
+    high = table(low[-1], int(at[-1]) >> _LOW_BITS if len(at) else 0)
+    return high[at >> _LOW_BITS] * low[at & (1 << _LOW_BITS) - 1]
 
 
 @dataclass
