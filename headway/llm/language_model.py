@@ -1,15 +1,19 @@
 """Scores texts with a log-bilinear language model trained by noise-contrastive estimation.
 
-The network predicts the unit of the next token from the units of the two before it.
-Units are the most frequent words, the end of a text, and classes of all other words by
-their last letters. Within a class a word has its discounted share of the class's
-tokens in the corpus, and words never seen share what the discount frees. Every token
-of the corpus enters these counts and the counts of unit sequences that the network
-learns from, so both grow with the corpus in coverage but not in size.
+The network predicts each token from the two before it. It knows the end of a text, every
+word that is frequent enough, up to MOST_WORDS of them, and classes of all other words by
+their last letters. Within such a class a word has its discounted share of the class's
+tokens in the corpus, and words never seen share what the discount frees.
+
+Probabilities are normalised in two steps, over bands of equally frequent units and over
+the units of one band, so a token costs about the square root of the vocabulary. Every
+token of the training texts is learnt from: tasks train copies of the network on their own
+texts, and after each round the copies are averaged.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,30 +24,25 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from headway.llm.shared import byte_slices, remainder_is, stored, text_bytes
 from headway.llm.words import Words
 
-TOP_WORDS = 63
-END = TOP_WORDS
-CLASSES = 32
-UNITS = TOP_WORDS + 1 + CLASSES
+# The network's words take 200 bytes each, in every task and on Spark's driver.
+MOST_WORDS = 1 << 17
+LEAST_COUNT = 3
+ENDINGS = 32
 DIMENSIONS = 24
-# Counts of this many frequent words go to every task (4 MB); rarer words are joined.
-FREQUENT_WORDS = 1 << 18
+ROUNDS = 3
+NOISE = 48
 SLICE = 2 << 20
+_BLOCK = 4096  # rows of a table that travel together
+_ROWS = 512  # tokens scored at once, few enough for a processor's cache
+_LEVELS_PER_DOUBLING = 16
 
 
 def _endings(words: Words) -> np.ndarray:
-    """The class of each word by its last two bytes, as a unit."""
+    """The class of each word by its last two bytes."""
     b = np.frombuffer(words.data, np.uint8)
     last, before = b[words.end - 1].astype(np.uint32), b[np.maximum(words.end - 2, 0)].astype(np.uint32)
     before = np.where(words.end - words.start > 1, before, 0)
-    return (TOP_WORDS + 1 + ((last * np.uint32(256) + before) * np.uint32(2654435761) >> np.uint32(27))).astype(np.int8)
-
-
-def _lookup(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of ``keys`` in the sorted ``table`` and whether they are there."""
-    if not len(table):
-        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return at, table[at] == keys
+    return ((last * np.uint32(256) + before) * np.uint32(2654435761) >> np.uint32(27)).astype(np.int8)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -59,106 +58,227 @@ def word_counts(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n")))
 
 
-def _units(words: Words, texts: int, top: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Units of all tokens, each text's end included, and the places of words among them."""
-    at, found = _lookup(top, words.hashes.view(np.int64))
-    place = np.arange(len(words.row)) + words.row
-    units = np.full(len(words.row) + texts, END, np.int64)
-    units[place] = np.where(found, at, _endings(words))
-    return units, place
-
-
-def _contexts(units: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """The two units before each token as one number; before its start a text has ends."""
-    out = np.full((2, len(units)), END)
-    for back in (1, 2):
-        same = owner[back:] == owner[:-back]
-        out[back - 1, back:][same] = units[:-back][same]
-    return out[1] * UNITS + out[0]
+def least_count(counts: DataFrame, most: int) -> int:
+    """The smallest count, LEAST_COUNT at least, that at most ``most`` words of ``counts`` (n) reach.
 
-
-def _owners(words: Words, texts: int) -> np.ndarray:
-    return np.repeat(np.arange(texts), np.diff(words.first) + 1)
-
-
-def sequence_counts(docs: DataFrame, top: np.ndarray) -> np.ndarray:
-    """How often each unit follows each pair of units in all of ``docs`` (text), as a table of fixed size."""
-    def run(batches):
-        counts = np.zeros(UNITS ** 3, np.int64)
-        for part in byte_slices(batches, most=SLICE):
-            words = Words.of(part.column("text").to_pylist())
-            units, _ = _units(words, part.num_rows, top)
-            counts += np.bincount(_contexts(units, _owners(words, part.num_rows)) * UNITS + units, minlength=UNITS ** 3)
-        at = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(counts[at])], ["code", "n"])
-
-    found = (docs.select(text_bytes(F.col("text")).alias("text")).mapInArrow(run, "code int, n long")
-             .groupBy("code").agg(F.sum("n").alias("n")).toArrow().to_pandas())
-    out = np.zeros(UNITS ** 3)
-    out[found.code.to_numpy(int)] = found.n
-    return out.reshape(UNITS ** 2, UNITS)
+    Counts are told apart to about 4 %, so that their histogram stays small.
+    """
+    level = F.floor(F.log2("n") * _LEVELS_PER_DOUBLING)
+    reached, least = 0, None
+    for row in (counts.where(F.col("n") >= LEAST_COUNT).groupBy(level.alias("level"))
+                .agg(F.count("*").alias("words"), F.min("n").alias("n")).orderBy(F.desc("level")).collect()):
+        reached += row.words
+        if reached > most:
+            return least or row.n + 1
+        least = row.n
+    return LEAST_COUNT
+
+
+class Vocabulary:
+    """Numbers the units of the network by falling frequency and cuts them into bands."""
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray, texts: int, class_tokens: np.ndarray):
+        every = np.r_[counts, texts, class_tokens].astype(float)
+        order = np.argsort(-every, kind="stable")
+        number = np.empty(len(every), np.int32)
+        number[order] = np.arange(len(every))
+        by_hash = np.argsort(words)
+        self.words, self.counts, self.unit = words[by_hash], counts[by_hash], number[:len(words)][by_hash]
+        self.end, self.endings = number[len(words)], number[len(words) + 1:]
+        self.chance = (every[order] + 1) / (every.sum() + len(every))
+        share = np.cumsum(np.sqrt(self.chance))
+        bands = int(np.ceil(np.sqrt(len(every))))
+        self.band = np.unique(np.minimum(share / share[-1] * bands, bands - 1).astype(int), return_inverse=True)[1]
+        self.first = np.searchsorted(self.band, np.arange(self.band[-1] + 2))
+
+    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the words in ``self.words`` and whether they are there."""
+        keys = words.hashes.view(np.int64)
+        if not len(self.words):
+            return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+        at = np.minimum(np.searchsorted(self.words, keys), len(self.words) - 1)
+        return at, self.words[at] == keys
+
+    def tokens(self, words: Words, at: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The unit of each token, ends included, with the two before it, and the text it belongs to."""
+        texts = len(words.first) - 1
+        owner = np.repeat(np.arange(texts), np.diff(words.first) + 1)
+        units = np.full((3, len(owner)), self.end, np.int32)
+        own = self.endings[_endings(words)]
+        own[found] = self.unit[at[found]]
+        units[0, np.arange(len(own)) + words.row] = own
+        for back in (1, 2):
+            same = owner[back:] == owner[:-back]
+            units[back, back:][same] = units[0, :-back][same]
+        return units, owner
 
 
 class LogBilinearModel:
-    """A context is a sum of linear maps of its units' vectors; its dot product with a unit scores the unit."""
+    """A weighted sum of the vectors of the two units before a token; its dot product with a unit scores the unit.
 
-    def __init__(self, seed: int = 7):
-        rng = np.random.default_rng(seed)
-        self.context = rng.normal(0, 0.1, (UNITS, DIMENSIONS))
-        self.maps = [np.eye(DIMENSIONS), np.eye(DIMENSIONS) * 0.5]  # for the last unit and the one before
-        self.target = rng.normal(0, 0.1, (UNITS, DIMENSIONS))
-        self.bias = np.zeros(UNITS)
-
-    def fit(self, counts: np.ndarray, steps: int = 1500, batch: int = 2000, noise: int = 8, rate: float = 5e-3,
-            seed: int = 7) -> LogBilinearModel:
-        """Learns to tell real next units, drawn as ``counts`` has them, from units drawn by frequency alone."""
-        if not counts.sum():
-            return self
+    Bands have scores of their own, in the last rows of ``target`` and ``bias``.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, seed: int = 7):
+        self.vocabulary = vocabulary
+        units, bands = len(vocabulary.band), len(vocabulary.first) - 1
+        chance = np.r_[vocabulary.chance, np.add.reduceat(vocabulary.chance, vocabulary.first[:-1])]
+        self.log_chance = np.log(chance).astype(np.float32)
         rng = np.random.default_rng(seed)
-        chance = (counts.sum(axis=0) + 1) / (counts.sum() + UNITS)
-        self.bias = np.log(chance)
-        share = np.cumsum(counts.ravel()) / counts.sum()
-        frequency = np.cumsum(chance)
-        parts = [self.context, *self.maps, self.target, self.bias]
-        moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parts]
-        label = np.zeros((batch, noise + 1))
-        label[:, 0] = 1
-        for step in range(1, steps + 1):
-            code = np.minimum(np.searchsorted(share, rng.random(batch)), counts.size - 1)
-            before, last = code // UNITS ** 2, code // UNITS % UNITS
-            drawn = np.minimum(np.searchsorted(frequency, rng.random((batch, noise))), UNITS - 1)
-            unit = np.c_[code % UNITS, drawn]
-            ahead = self.context[last] @ self.maps[0] + self.context[before] @ self.maps[1]
-            target = self.target[unit]
-            logit = np.einsum("bd,bkd->bk", ahead, target) + self.bias[unit] - np.log(noise * chance[unit])
-            error = (0.5 * (1 + np.tanh(0.5 * logit)) - label) / batch
-            to_ahead = np.einsum("bk,bkd->bd", error, target)
-            slopes = [np.zeros_like(p) for p in parts]
-            np.add.at(slopes[0], last, to_ahead @ self.maps[0].T)
-            np.add.at(slopes[0], before, to_ahead @ self.maps[1].T)
-            slopes[1], slopes[2] = self.context[last].T @ to_ahead, self.context[before].T @ to_ahead
-            one_hot = np.zeros((UNITS, batch))
-            for k in range(noise + 1):
-                np.add.at(one_hot, (unit[:, k], np.arange(batch)), error[:, k])
-            slopes[3], slopes[4] = one_hot @ ahead, one_hot.sum(axis=1)
-            pace = rate * (1 - step / (steps + 1)) ** 0.5
-            for p, (m, v), g in zip(parts, moments, slopes):
-                m += 0.1 * (g - m)
-                v += 0.001 * (g ** 2 - v)
-                p -= pace * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-9)
-        return self
-
-    def log_probabilities(self) -> np.ndarray:
-        """Normalised log10 probabilities of all units after all contexts, by one matrix product."""
-        last, before = self.context @ self.maps[0], self.context @ self.maps[1]
-        scores = (before[:, None] + last[None]).reshape(-1, DIMENSIONS) @ self.target.T + self.bias
-        scores -= scores.max(axis=1, keepdims=True)
-        return (scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.log(10)
+        # Each table's last column sums the squared slopes of its rows, which slows their steps.
+        self.vector = np.c_[rng.normal(0, 0.3, (units, DIMENSIONS)), np.full(units, 1e-2)].astype(np.float32)
+        self.target = np.zeros((units + bands, DIMENSIONS + 2), np.float32)
+        self.target[:, -2], self.target[:, -1] = self.log_chance, 1e-2
+        self.weight = np.c_[np.outer([1, 0.5], np.ones(DIMENSIONS)), np.full(2, 1e-2)].astype(np.float32)
+
+    def ahead(self, last: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """What the network expects after two units; a last column of ones meets the units' biases."""
+        out = self.vector.take(last, 0) * self.weight[0] + self.vector.take(before, 0) * self.weight[1]
+        out[:, -1] = 1
+        return out
+
+    @staticmethod
+    def _step(table: np.ndarray, rows: np.ndarray, slopes: np.ndarray, rate: float) -> None:
+        """Moves ``rows`` of ``table`` against their summed slopes, by steps that shrink as slopes add up."""
+        number, wide = np.arange(len(rows)), slopes.shape[1]
+        slot = np.empty(len(table), np.int64)
+        slot[rows] = number  # equal rows share the place of the last of them
+        place = slot.take(rows)
+        total = np.bincount((place[:, None] * wide + np.arange(wide)).ravel(), slopes.ravel(), slopes.size)
+        last = place == number
+        total, rows = total.reshape(-1, wide)[last].astype(np.float32), rows[last]
+        seen = table.take(rows, 0)
+        seen[:, -1] += np.einsum("nd,nd->n", total, total) / wide
+        seen[:, :-1] -= rate * total / np.sqrt(seen[:, -1:])
+        table[rows] = seen
+
+    def fit(self, units: np.ndarray, rng: np.random.Generator, rate: float = 0.05, batch: int = 2048) -> None:
+        """Learns to tell real tokens from units drawn by frequency alone, in one pass over ``units`` in random order.
+
+        ``units`` has three rows: the tokens, those just before them and those before these.
+        """
+        units = units.take(rng.permutation(units.shape[1]), 1)
+        frequency = np.cumsum(self.vocabulary.chance)
+        bands, many = self.vocabulary.band + len(self.vocabulary.band), np.float32(np.log(NOISE))
+        for at in range(0, units.shape[1], batch):
+            real, last, before = units[:, at:at + batch]
+            drawn = np.minimum(np.searchsorted(frequency, rng.random(NOISE)), len(frequency) - 1)
+            ahead = self.ahead(last, before)
+            back = np.zeros_like(ahead)
+            rows, slopes = [], []
+            for yes, no in ((real, drawn), (bands.take(real), bands.take(drawn))):
+                to, off = self.target.take(yes, 0)[:, :-1], self.target[no, :-1]
+                right = np.einsum("nd,nd->n", ahead, to) - self.log_chance.take(yes) - many
+                wrong = ahead @ off.T - (self.log_chance[no] + many)
+                right, wrong = 0.5 * np.tanh(0.5 * right) - 0.5, 0.5 * np.tanh(0.5 * wrong) + 0.5
+                back += right[:, None] * to + wrong @ off
+                rows += [yes, no]
+                slopes += [right[:, None] * ahead, wrong.T @ ahead]
+            back = back[:, :-1]
+            own = np.stack([np.einsum("nd,nd->d", back, self.vector.take(u, 0)[:, :-1]) for u in (last, before)])
+            self._step(self.vector, np.r_[last, before],
+                       np.concatenate([back * self.weight[0, :-1], back * self.weight[1, :-1]]), rate)
+            self._step(self.target, np.concatenate(rows), np.concatenate(slopes), rate)
+            self._step(self.weight, np.arange(2), own, rate * 0.1)
+
+    def log_probabilities(self, units: np.ndarray) -> np.ndarray:
+        """Normalised log10 probabilities of the tokens in ``units``, by matrix products over bands and within them."""
+        v = self.vocabulary
+        band = v.band[units[0]]
+        order = np.argsort(band, kind="stable")
+        real, last, before = units.take(order, 1)
+        ahead, band = self.ahead(last, before), band[order]
+        total, ones = np.zeros(len(real)), np.ones(len(self.target), np.float32)
+
+        def add(start: int, stop: int, chosen: np.ndarray, a: int, b: int) -> None:
+            targets = np.ascontiguousarray(self.target[start:stop, :-1].T)
+            for a in range(a, b, _ROWS):
+                scores = ahead[a:min(a + _ROWS, b)] @ targets
+                if np.abs(scores).max() > 60:  # beyond this, powers may leave the range of 32 bits
+                    scores -= scores.max(axis=1, keepdims=True)
+                own = scores[np.arange(len(scores)), chosen[a:a + len(scores)]]
+                total[a:a + len(scores)] += own - np.log(np.exp(scores, out=scores) @ ones[:stop - start])
+
+        add(len(v.band), len(self.target), band, 0, len(real))
+        cuts = np.searchsorted(band, np.arange(len(v.first)))
+        inside = real - v.first[band]
+        for b in np.flatnonzero((np.diff(v.first) > 1) & (np.diff(cuts) > 0)):
+            add(v.first[b], v.first[b + 1], inside, cuts[b], cuts[b + 1])
+        out = np.empty(len(real))
+        out[order] = total / np.log(10)
+        return out
+
+    def tables(self) -> list[np.ndarray]:
+        return [self.vector, self.target, self.weight]
+
+
+def _changes(model: LogBilinearModel, old: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Blocks of rows of each table: how much they changed, weighted by how much was learnt about each row."""
+    for t, (new, was) in enumerate(zip(model.tables(), old)):
+        for a in range(0, len(new), _BLOCK):
+            change = new[a:a + _BLOCK] - was[a:a + _BLOCK]
+            learnt = change[:, -1:].copy()
+            if learnt.any():
+                yield _block(t, a, np.c_[change * learnt, learnt])
+
+
+def _block(table: int, start: int, values: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([table], pa.int32()), pa.array([start], pa.int32()),
+                                       pa.array([values.astype(np.float32).tobytes()], pa.binary())],
+                                      ["table", "start", "sums"])
+
+
+def _added(batches):
+    """Sums blocks of the same rows; at most one whole network is held."""
+    sums = {}
+    for batch in batches:
+        for table, start, block in zip(*(c.to_pylist() for c in batch.columns)):
+            values = np.frombuffer(block, np.float32)
+            sums[table, start] = sums[table, start] + values if (table, start) in sums else values.astype(float)
+    for (table, start), values in sums.items():
+        yield _block(table, start, values)
+
+
+def trained(docs: DataFrame, vocabulary: Vocabulary) -> LogBilinearModel:
+    """A network that learnt from every token of ``docs`` (text), in ROUNDS rounds of different texts."""
+    context = docs.sparkSession.sparkContext
+    model = LogBilinearModel(vocabulary)
+    texts = docs.select(text_bytes(F.col("text")).alias("text"), F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)).alias("turn"))
+    # A few long tasks for each core: every task sends a whole network.
+    texts = texts.coalesce(4 * context.defaultParallelism)
+    for turn in range(ROUNDS):
+        shared = context.broadcast(model)
+
+        def run(batches, shared=shared, turn=turn):
+            old = shared.value.tables()
+            own = LogBilinearModel.__new__(LogBilinearModel)
+            own.__dict__.update(shared.value.__dict__)
+            own.vector, own.target, own.weight = (t.copy() for t in old)
+            rng = np.random.default_rng((turn, TaskContext.get().partitionId()))
+            for part in byte_slices(batches, most=SLICE):
+                words = Words.of(part.column("text").to_pylist())
+                own.fit(vocabulary_tokens(own.vocabulary, words), rng)
+            yield from _changes(own, old)
+
+        blocks = "table int, start int, sums binary"
+        found = (texts.where(F.col("turn") == turn).select("text").mapInArrow(run, blocks)
+                 .repartition("table", "start").mapInArrow(_added, blocks).toArrow())
+        for table, start, block in zip(*(c.to_pylist() for c in found.columns)):
+            rows = model.tables()[table][start:start + _BLOCK]
+            sums = np.frombuffer(block, np.float32).reshape(len(rows), -1)
+            rows += sums[:, :-1] / np.maximum(sums[:, -1:], 1e-12)
+        shared.unpersist()
+    return model
+
+
+def vocabulary_tokens(vocabulary: Vocabulary, words: Words) -> np.ndarray:
+    """The units of all tokens of ``words`` and of the two before each."""
+    return vocabulary.tokens(words, *vocabulary.find(words))[0]
 
 
 @dataclass
 class Corpus:
-    """Totals of the training texts, by class of words where they are arrays."""
+    """Totals of the training texts; arrays hold one number for each class of rarer words."""
 
     tokens: int
     distinct: int
@@ -185,48 +305,40 @@ def scored_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     learnt = docs.where("not held_out")
     counts = stored(word_counts(learnt))
     texts = learnt.count()
-    ordered = counts.orderBy(F.desc("n"), "word")
-    frequent = ordered.limit(FREQUENT_WORDS).select("word", "n").toArrow().to_pandas()
-    top = np.sort(frequent.word.to_numpy(np.int64)[:TOP_WORDS])
-    classes = (counts.where(~F.col("word").isin([int(w) for w in top])).groupBy("ending")
+    least = least_count(counts, MOST_WORDS)
+    frequent = counts.where(F.col("n") >= least).select("word", "n").toArrow()
+    words, n = (frequent.column(c).to_numpy() for c in ("word", "n"))
+    classes = (counts.where(F.col("n") < least).groupBy("ending")
                .agg(F.sum("n").alias("n"), F.count("*").alias("words"), F.count_if(F.col("n") == 1).alias("once"),
                     F.count_if(F.col("n") == 2).alias("twice")).toArrow().to_pandas())
-    by_class = np.zeros((2, UNITS))
+    by_class = np.zeros((2, ENDINGS))
     by_class[:, classes.ending.to_numpy(int)] = classes[["n", "words"]].to_numpy(float).T
     once, twice = float(classes.once.sum()), float(classes.twice.sum())
-    corpus = Corpus(int(by_class[0].sum() + frequent.n[:TOP_WORDS].sum()) + texts,
-                    int(by_class[1].sum()) + len(top) + bool(texts), texts, by_class[0], by_class[1],
-                    min(once / (once + 2 * twice), 0.9) if once else 0.5)
-    model = LogBilinearModel().fit(sequence_counts(learnt, top))
-    order = np.argsort(frequent.word.to_numpy(np.int64))
+    corpus = Corpus(int(by_class[0].sum() + n.sum()) + texts, int(by_class[1].sum()) + len(words) + bool(texts), texts,
+                    *by_class, min(once / (once + 2 * twice), 0.9) if once else 0.5)
+    order = np.argsort(words)
+    model = trained(learnt, Vocabulary(words[order], n[order], texts, corpus.class_tokens))
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((frequent.word.to_numpy(np.int64)[order], frequent.n.to_numpy(np.int64)[order],
-                                           top, model, corpus))
+    shared = spark.sparkContext.broadcast((model, texts))
 
     def run(batches):
-        frequent, frequent_n, top, model, corpus = shared.value
-        table, number = model.log_probabilities(), TaskContext.get().partitionId() << 40
+        (model, texts), number = shared.value, TaskContext.get().partitionId() << 40
         for part in byte_slices(batches, most=SLICE):
             rows = part.num_rows
             words = Words.of(part.column("text").to_pylist())
-            units, place = _units(words, rows, top)
-            owner = _owners(words, rows)
-            ahead = np.bincount(owner, table[_contexts(units, owner), units], rows)
-            at, known = _lookup(frequent, words.hashes.view(np.int64))
-            own = units[place]
-            n = frequent_n[at[known]]
-            inside = np.where(own[known] <= END, 0, np.log10((n - np.where(own[known] <= END, 0, corpus.discount))
-                                                            / (corpus.class_tokens[own[known]] + 1)))
-            base = np.bincount(words.row[known], np.log10(n + 1.0), rows) + np.log10(corpus.texts + 1)
+            at, known = model.vocabulary.find(words)
+            units, owner = model.vocabulary.tokens(words, at, known)
+            ahead = np.bincount(owner, model.log_probabilities(units), rows)
+            base = np.bincount(words.row[known], np.log10(model.vocabulary.counts[at[known]] + 1.0), rows)
             rest = np.flatnonzero(~known)
             cuts = np.searchsorted(words.row[rest], np.arange(rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("held_out"), pa.array(np.arange(number, number + rows)),
                  pa.array(np.bincount(owner, minlength=rows)),
-                 pa.array(np.bincount(words.row[known], minlength=rows) + int(corpus.texts > 0)), pa.array(base),
-                 pa.array(ahead + np.bincount(words.row[known], inside, rows)),
+                 pa.array(np.bincount(words.row[known], minlength=rows) + int(texts > 0)),
+                 pa.array(base + np.log10(texts + 1)), pa.array(ahead),
                  pa.ListArray.from_arrays(cuts, pa.array(words.hashes[rest].view(np.int64))),
-                 pa.ListArray.from_arrays(cuts, pa.array(own[rest].astype(np.int8)))],
+                 pa.ListArray.from_arrays(cuts, pa.array(_endings(words)[rest]))],
                 ["doc_id", "held_out", "row", "n_tokens", "known", "base", "ahead", "rare", "ending"])
             number += rows
 
@@ -234,13 +346,13 @@ def scored_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     parts = stored(docs.select("doc_id", "held_out", text_bytes(F.col("text")).alias("text")).mapInArrow(
         run, f"{kind}, held_out boolean, row long, n_tokens long, known long, base double, ahead double, "
              "rare array<long>, ending array<byte>"))
-    by_unit = lambda values: F.element_at(F.array(*[F.lit(float(v)) for v in values]), F.col("unit") + 1)
+    by_class = lambda values: F.element_at(F.array(*[F.lit(float(v)) for v in values]), F.col("ending") + 1)
     rare = parts.select("row", F.explode(F.arrays_zip("rare", "ending")).alias("w")).select(
-        "row", F.col("w.rare").alias("word"), F.col("w.ending").cast("int").alias("unit"))
+        "row", F.col("w.rare").alias("word"), F.col("w.ending").cast("int").alias("ending"))
     n = F.coalesce(F.col("n"), F.lit(0))
-    inside = F.when(n > 0, F.log10((n - corpus.discount) / (by_unit(corpus.class_tokens) + 1))).otherwise(
-        by_unit(corpus.unseen()))
-    looked_up = (rare.join(counts.select("word", "n"), "word", "left").groupBy("row")
+    inside = F.when(n > 0, F.log10((n - corpus.discount) / (by_class(corpus.class_tokens) + 1))).otherwise(
+        by_class(corpus.unseen()))
+    looked_up = (rare.join(counts.where(F.col("n") < least).select("word", "n"), "word", "left").groupBy("row")
                  .agg(F.count_if(n > 0).alias("more_known"), F.sum(F.log10(n + 1)).alias("more_base"),
                       F.sum(inside).alias("more")))
     none = lambda c: F.coalesce(F.col(c), F.lit(0))

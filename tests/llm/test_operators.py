@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from headway.llm import (boilerplate, components, decontamination, language_model, licenses, packing, quality, repeats,
                          rules, simhash, toxicity)
+from headway.llm.words import Words
 
 DOCS = "doc_id long, text string, lang string, source string, score double, row long, component_id long"
 
@@ -161,7 +162,7 @@ def test_boilerplate_goes_from_pages_that_are_mostly_menus(spark):
 
 
 def test_language_model_base_score(docs, monkeypatch):
-    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 100)
+    monkeypatch.setattr(language_model, "MOST_WORDS", 100)
     got = language_model.scored_texts(docs, F.coalesce(F.col("doc_id") % 7 == 2, F.lit(False))).collect()
     tokens = lambda r: [*(r.text or "").encode().lower().split(), None]
     own = docs.collect()
@@ -172,10 +173,49 @@ def test_language_model_base_score(docs, monkeypatch):
     assert sorted((r.doc_id or -1, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 4)) for r in got) == want
 
 
+def _tokens(vocabulary, texts):
+    return language_model.vocabulary_tokens(vocabulary, Words.of([t.encode() for t in texts]))
+
+
 def test_language_model_probabilities_add_up():
-    counts = np.random.default_rng(1).integers(0, 9, (language_model.UNITS ** 2, language_model.UNITS)).astype(float)
-    table = language_model.LogBilinearModel().fit(counts, steps=20).log_probabilities()
-    assert np.allclose((10 ** table).sum(axis=1), 1)
+    words = Words.of([f"w{i}".encode() for i in range(300)])
+    vocabulary = language_model.Vocabulary(np.sort(words.hashes.view(np.int64)), np.arange(300) % 17 + 3, 5, np.arange(32))
+    model = language_model.LogBilinearModel(vocabulary)
+    model.fit(_tokens(vocabulary, ["w1 w2 w3 w4 other " * 200]), np.random.default_rng(1))
+    units = np.arange(333)
+    for last, before in ((4, 9), (0, 332)):
+        each = model.log_probabilities(np.stack([units, np.full(333, last), np.full(333, before)]))
+        assert math.isclose((10 ** each).sum(), 1, rel_tol=1e-4)
+
+
+def test_language_model_keeps_the_most_frequent_words(spark):
+    counts = spark.createDataFrame([(i, i) for i in range(1, 1001)], "word long, n long")
+    assert language_model.least_count(counts, 5000) == language_model.LEAST_COUNT
+    least = language_model.least_count(counts, 100)
+    assert 901 <= least <= 960
+    assert language_model.least_count(counts, 1) > 960
+
+
+def test_language_model_learns_word_order(spark):
+    """Made-up texts in which each word follows from the one before: their order must matter to the model."""
+    rng = random.Random(3)
+    follow = [rng.sample(range(200), 3) for _ in range(200)]
+
+    def text():
+        out = [rng.randrange(200)]
+        while len(out) < 80:
+            out.append(rng.choice(follow[out[-1]]))
+        return [f"w{w}" for w in out]
+
+    own = [text() for _ in range(3000)]
+    shuffled = [rng.sample(t, len(t)) for t in own[-100:]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(own + shuffled)], "doc_id long, text string")
+    got = {r.doc_id: r for r in language_model.scored_texts(docs.repartition(4), F.col("doc_id") >= 2900).collect()}
+    held = range(2900, 3000)
+    mean = lambda ids, column: sum(getattr(got[i], column) for i in ids) / len(ids)
+    assert mean(held, "score") > mean(held, "base_score") + 10
+    assert all(math.isclose(got[i].base_score, got[i + 100].base_score, rel_tol=1e-6) for i in held)
+    assert all(got[i].score > got[i + 100].score for i in held)
 
 
 def test_licences_are_found_and_inherited(spark):
