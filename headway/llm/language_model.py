@@ -213,30 +213,40 @@ class LogBilinearModel:
 
 
 def _changes(model: LogBilinearModel, old: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Blocks of rows of each table: how much they changed, weighted by how much was learnt about each row."""
+    """Blocks of rows of each table: how far they moved, and how much was learnt about each row as its weight."""
     for t, (new, was) in enumerate(zip(model.tables(), old)):
         for a in range(0, len(new), _BLOCK):
             change = new[a:a + _BLOCK] - was[a:a + _BLOCK]
-            learnt = change[:, -1:].copy()
-            if learnt.any():
-                yield _block(t, a, np.c_[change * learnt, learnt])
+            weight = change[:, -1].copy()
+            change[:, -1] = np.sqrt(weight)
+            if weight.any():
+                yield _block(t, a, change, weight)
 
 
-def _block(table: int, start: int, values: np.ndarray) -> pa.RecordBatch:
+def _block(table: int, start: int, change: np.ndarray, weight: np.ndarray) -> pa.RecordBatch:
+    """One row of a few hundred KB: changes in 16 bits, and the logarithm of each weight."""
+    with np.errstate(divide="ignore"):
+        packed = np.c_[change, np.log2(weight)].astype(np.float16)
     return pa.RecordBatch.from_arrays([pa.array([table], pa.int32()), pa.array([start], pa.int32()),
-                                       pa.array([values.astype(np.float32).tobytes()], pa.binary())],
-                                      ["table", "start", "sums"])
+                                       pa.array([packed.tobytes()], pa.binary())], ["table", "start", "block"])
 
 
-def _added(batches):
-    """Sums blocks of the same rows; at most one whole network is held."""
+def _unpacked(block: bytes, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    values = np.frombuffer(block, np.float16).reshape(rows, -1).astype(np.float32)
+    return values[:, :-1], np.exp2(values[:, -1:])
+
+
+def _averaged(batches, sizes: list[int]):
+    """Weighted means of the blocks of the same rows; at most one whole network is held."""
     sums = {}
     for batch in batches:
         for table, start, block in zip(*(c.to_pylist() for c in batch.columns)):
-            values = np.frombuffer(block, np.float32)
-            sums[table, start] = sums[table, start] + values if (table, start) in sums else values.astype(float)
-    for (table, start), values in sums.items():
-        yield _block(table, start, values)
+            change, weight = _unpacked(block, min(_BLOCK, sizes[table] - start))
+            total = sums.setdefault((table, start), [np.zeros_like(change), np.zeros_like(weight)])
+            total[0] += change * weight
+            total[1] += weight
+    for (table, start), (change, weight) in sums.items():
+        yield _block(table, start, change / np.maximum(weight, 1e-12), weight)
 
 
 def trained(docs: DataFrame, vocabulary: Vocabulary) -> LogBilinearModel:
@@ -244,8 +254,9 @@ def trained(docs: DataFrame, vocabulary: Vocabulary) -> LogBilinearModel:
     context = docs.sparkSession.sparkContext
     model = LogBilinearModel(vocabulary)
     texts = docs.select(text_bytes(F.col("text")).alias("text"), F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)).alias("turn"))
-    # A few long tasks for each core: every task sends a whole network.
-    texts = texts.coalesce(4 * context.defaultParallelism)
+    # One long task for each core, since every task sends a whole network. A lost one repeats its share of a round.
+    texts = texts.coalesce(context.defaultParallelism)
+    sizes = [len(t) for t in model.tables()]
     for turn in range(ROUNDS):
         shared = context.broadcast(model)
 
@@ -260,13 +271,14 @@ def trained(docs: DataFrame, vocabulary: Vocabulary) -> LogBilinearModel:
                 own.fit(vocabulary_tokens(own.vocabulary, words), rng)
             yield from _changes(own, old)
 
-        blocks = "table int, start int, sums binary"
+        blocks = "table int, start int, block binary"
         found = (texts.where(F.col("turn") == turn).select("text").mapInArrow(run, blocks)
-                 .repartition("table", "start").mapInArrow(_added, blocks).toArrow())
+                 .repartition("table", "start").mapInArrow(lambda b: _averaged(b, sizes), blocks).toArrow())
         for table, start, block in zip(*(c.to_pylist() for c in found.columns)):
             rows = model.tables()[table][start:start + _BLOCK]
-            sums = np.frombuffer(block, np.float32).reshape(len(rows), -1)
-            rows += sums[:, :-1] / np.maximum(sums[:, -1:], 1e-12)
+            change = _unpacked(block, len(rows))[0]
+            change[:, -1] **= 2
+            rows += change
         shared.unpersist()
     return model
 
