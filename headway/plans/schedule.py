@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.sources.archives import (
-    current_archives, list_schedule_members, pick_columns, schedule_records,
+    current_archives, list_schedule_members, pick_columns, read_schedule_member, schedule_records,
 )
 from headway.sources.tables import publish_version, read_current, retire_versions, stored_versions
 
@@ -20,11 +20,11 @@ def next_schedule(archives: DataFrame) -> dict[str, DataFrame]:
     """The three schedule tables that a refresh would write from ``archives``.
 
     Per feed folder the newest complete archive is used, and the tables are
-    the union over feeds; every data row is kept.
+    the union over feeds; every data row is kept.  Each table parses its own
+    member only.
     """
     current, _ = current_archives(archives)
-    records = schedule_records(current)
-    return {name: pick_columns(records, f"{name}.txt").drop("path") for name in SCHEDULE_TABLES}
+    return {name: read_schedule_member(current, f"{name}.txt").drop("path") for name in SCHEDULE_TABLES}
 
 
 def refresh_schedule(spark: SparkSession, archives: DataFrame, schedule_root: str) -> DataFrame:
