@@ -3,7 +3,8 @@
 The network predicts each token from the two before it. It knows the end of a text, every
 word that is frequent enough, up to MOST_WORDS of them, and classes of all other words by
 their last letters. Within such a class a word has its discounted share of the class's
-tokens in the corpus, and words never seen share what the discount frees.
+tokens in the corpus. A word never seen counts as the class's one unknown word, which gets
+what the discount frees.
 
 Probabilities are normalised in two steps, over bands of equally frequent units and over
 the units of one band, so a token costs about the square root of the vocabulary. Every
