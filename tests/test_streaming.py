@@ -1,10 +1,12 @@
 """Streams equal the batch jobs and a restart from the checkpoint repeats nothing."""
 
-from conftest import sf_dir
+import pytest
+
+from conftest import assert_same_rows, sf_dir
 from headway.operators import marts
 from headway.operators.performance import score_predictions
 from headway.operators.history import latest_prediction_per_visit
-from headway.plans import latest
+from headway.plans import latest, runs
 from headway.sources.tables import read_current
 from headway.schemas import FEED_COLUMNS, HISTORY_COLUMNS
 from headway.sources import feed
@@ -123,3 +125,15 @@ def test_latest_merge_rewrites_only_touched_buckets(spark, scratch_dir):
     expected = latest_prediction_per_visit(history)
     assert latest.read_latest(spark, root).exceptAll(expected).count() == 0
     assert latest.read_latest(spark, root).count() == expected.count()
+
+
+@pytest.mark.parametrize("run", [
+    runs.run_stream_feed_snapshots,
+    runs.run_silent_vehicle_alerts,
+])
+def test_streams_follow_tables_stored_as_folders(spark, scratch_dir, run):
+    d = sf_dir("sf0.001")
+    for name in ("trip_updates", "stop_times", "feed_files"):
+        spark.read.parquet(f"{d}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    whole, parts = [run(spark, tables).drop("ingested_at") for tables in (d, scratch_dir)]
+    assert_same_rows(parts, (whole.columns, whole.collect()))
