@@ -130,6 +130,7 @@ def test_latest_merge_rewrites_only_touched_buckets(spark, scratch_dir):
 @pytest.mark.parametrize("run", [
     runs.run_stream_feed_snapshots,
     runs.run_silent_vehicle_alerts,
+    runs.run_stream_int_trip_performance,
 ])
 def test_streams_follow_tables_stored_as_folders(spark, scratch_dir, run):
     d = sf_dir("sf0.001")
