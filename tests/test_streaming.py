@@ -132,6 +132,7 @@ def test_latest_merge_rewrites_only_touched_buckets(spark, scratch_dir):
     runs.run_silent_vehicle_alerts,
     runs.run_stream_int_trip_performance,
     runs.run_stream_on_time_by_hour,
+    runs.run_stream_on_time_by_route,
 ])
 def test_streams_follow_tables_stored_as_folders(spark, scratch_dir, run):
     d = sf_dir("sf0.001")
