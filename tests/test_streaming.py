@@ -133,6 +133,7 @@ def test_latest_merge_rewrites_only_touched_buckets(spark, scratch_dir):
     runs.run_stream_int_trip_performance,
     runs.run_stream_on_time_by_hour,
     runs.run_stream_on_time_by_route,
+    runs.run_vehicle_reporting_spells,
 ])
 def test_streams_follow_tables_stored_as_folders(spark, scratch_dir, run):
     d = sf_dir("sf0.001")
