@@ -35,50 +35,62 @@ def as_snapshots(files: DataFrame) -> DataFrame:
                         "content")
 
 
-# Decoded output is flushed to Spark once this many input bytes have been read.
-FLUSH_BYTES = 32 << 20
+# Decoded files are passed on once their input adds up to this many bytes.
+FLUSH_BYTES = 4 << 20
+# Entities are Python objects only in groups of this many; these take some fifty times their input.
+ENTITY_GROUP = 200
 
 
 def _decoder(arrow_schema):
     """Returns a ``mapInArrow`` function that decodes snapshot batches, one row per file."""
     build_classes, entity_row = codec()
-    flush_bytes = FLUSH_BYTES
+    flush_bytes, group = FLUSH_BYTES, ENTITY_GROUP
 
     def decode(batches):
         import pyarrow as pa
 
         feed_cls = build_classes()["FeedMessage"]
-        names = ("path", "length", "fetched_at", "decoded", "error", "entities")
-        rows = {k: [] for k in names}
-        pending = 0
+        entities_type = arrow_schema.field("entities").type
+        entity_type = entities_type.value_type
+
+        def entities_of(content):
+            msg = feed_cls()
+            msg.ParseFromString(content)
+            if not msg.HasField("header"):
+                raise ValueError("no feed header")
+            return pa.concat_arrays([pa.array([], entity_type)] + [
+                pa.array([entity_row(e) for e in msg.entity[at:at + group]], entity_type)
+                for at in range(0, len(msg.entity), group)])
+
+        def flushed(files, parts):
+            # A null offset makes the list that starts there null.
+            offsets, end = [], 0
+            for part in parts:
+                offsets.append(None if part is None else end)
+                end += 0 if part is None else len(part)
+            values = pa.concat_arrays([pa.array([], entity_type)] + [p for p in parts if p is not None])
+            lists = pa.ListArray.from_arrays(pa.array(offsets + [end], pa.int32()), values).cast(entities_type)
+            columns = [pa.array(c, arrow_schema.field(i).type) for i, c in enumerate(zip(*files))]
+            return pa.RecordBatch.from_arrays([*columns, lists], schema=arrow_schema)
+
+        files, parts, pending = [], [], 0
         for batch in batches:
-            cols = batch.to_pydict()
-            for path, length, fetched, content in zip(cols["path"], cols["length"],
-                                                      cols["fetched_at"], cols["content"]):
+            # One file at a time becomes Python bytes, however many the batch holds.
+            for row in range(batch.num_rows):
+                path, length, fetched, content = (batch.column(c)[row].as_py()
+                                                  for c in ("path", "length", "fetched_at", "content"))
                 if pending >= flush_bytes:
-                    yield pa.RecordBatch.from_pydict(rows, schema=arrow_schema)
-                    rows = {k: [] for k in names}
-                    pending = 0
+                    yield flushed(files, parts)
+                    files, parts, pending = [], [], 0
                 pending += len(content or b"")
-                rows["path"].append(path)
-                rows["length"].append(length)
-                rows["fetched_at"].append(fetched)
-                msg = feed_cls()
                 try:
-                    msg.ParseFromString(content)
-                    if not msg.HasField("header"):
-                        raise ValueError("no feed header")
-                    entities = [entity_row(e) for e in msg.entity]
+                    parts.append(entities_of(content))
+                    files.append((path, length, fetched, True, None))
                 except Exception as exc:  # bytes that do not parse, text that is not UTF-8, numbers out of range
-                    rows["decoded"].append(False)
-                    rows["error"].append(f"{type(exc).__name__}: {exc}")
-                    rows["entities"].append(None)
-                    continue
-                rows["decoded"].append(True)
-                rows["error"].append(None)
-                rows["entities"].append(entities)
-        if rows["path"]:
-            yield pa.RecordBatch.from_pydict(rows, schema=arrow_schema)
+                    parts.append(None)
+                    files.append((path, length, fetched, False, f"{type(exc).__name__}: {exc}"))
+        if files:
+            yield flushed(files, parts)
 
     return decode
 

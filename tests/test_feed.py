@@ -150,6 +150,30 @@ def test_decoded_snapshots_line_up_with_the_schedule(spark):
     assert abs(med) < 900
 
 
+def _peak_of_decoding(snapshots):
+    """Most bytes of Python objects while one batch of snapshots is decoded, and the entities of each file."""
+    import tracemalloc
+
+    import pyarrow as pa
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    n = len(snapshots)
+    batch = pa.RecordBatch.from_pydict({"path": ["p"] * n, "length": [1] * n, "fetched_at": [datetime(2026, 3, 1)] * n,
+                                        "content": snapshots})
+    decode = feed._decoder(to_arrow_schema(feed.DECODED_SNAPSHOT))
+    tracemalloc.start()
+    counts = [c for out in decode([batch]) for c in out.column("entities").value_lengths().to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return peak, counts
+
+
+def test_a_long_snapshot_is_decoded_in_little_memory():
+    snapshot = encode([full_entity] * 20_000)
+    peak, counts = _peak_of_decoding([snapshot])
+    assert counts == [20_000] and peak < 4 * len(snapshot)
+
+
 def test_text_that_is_not_utf8_rejects_the_file(spark):
     # A snapshot made up for the test, with one byte of a trip id made invalid UTF-8.
     cls = message_classes()
