@@ -174,6 +174,12 @@ def test_a_long_snapshot_is_decoded_in_little_memory():
     assert counts == [20_000] and peak < 4 * len(snapshot)
 
 
+def test_many_snapshots_in_one_batch_are_decoded_in_little_memory():
+    snapshot = encode([full_entity] * 2_000)
+    peak, counts = _peak_of_decoding([snapshot] * 60)
+    assert counts == [2_000] * 60 and peak < 10 * len(snapshot)
+
+
 def test_text_that_is_not_utf8_rejects_the_file(spark):
     # A snapshot made up for the test, with one byte of a trip id made invalid UTF-8.
     cls = message_classes()
