@@ -180,6 +180,20 @@ def test_many_snapshots_in_one_batch_are_decoded_in_little_memory():
     assert counts == [2_000] * 60 and peak < 10 * len(snapshot)
 
 
+@pytest.fixture
+def long_files(spark):
+    """Snapshots longer than one group of entities, around one that is cut off for the test."""
+    good = encode([full_entity, no_trip_update] * (feed.ENTITY_GROUP + 1))
+    rows = [(p, datetime(2026, 3, 1), len(c), bytearray(c)) for p, c in (("a", good), ("b", good[:-5]), ("c", good))]
+    return spark.createDataFrame(rows, "path string, modification_time timestamp, length long, content binary").coalesce(1)
+
+
+def test_counts_of_long_snapshots(long_files):
+    n = feed.ENTITY_GROUP + 1
+    got = [(r.path, r.decoded, r.entities, r.records) for r in feed.ingest_counts(long_files).collect()]
+    assert got == [("a", True, 2 * n, 3 * n), ("b", False, None, None), ("c", True, 2 * n, 3 * n)]
+
+
 def test_text_that_is_not_utf8_rejects_the_file(spark):
     # A snapshot made up for the test, with one byte of a trip id made invalid UTF-8.
     cls = message_classes()
