@@ -194,6 +194,11 @@ def test_counts_of_long_snapshots(long_files):
     assert got == [("a", True, 2 * n, 3 * n), ("b", False, None, None), ("c", True, 2 * n, 3 * n)]
 
 
+def test_entities_of_long_snapshots_keep_their_order(long_files):
+    got = [(r.path, r.entity_id) for r in feed.decode_feed(long_files).collect()]
+    assert got == [(p, e) for p in "ac" for _ in range(feed.ENTITY_GROUP + 1) for e in ("e1", "e3")]
+
+
 def test_text_that_is_not_utf8_rejects_the_file(spark):
     # A snapshot made up for the test, with one byte of a trip id made invalid UTF-8.
     cls = message_classes()
