@@ -1,9 +1,10 @@
 """Operators over the raw prediction history: duplicates, visits and freshness.
 
-Grouping is always done with aggregates that combine map-side, so a visit or
-a duplicated row that holds a large share of the history is reduced in each
-task before any shuffle.  "Latest" rows are picked with ``max`` over a
-struct that lists the tie-break order, never with a window over a group.
+Grouping to few rows is done with aggregates that combine map-side, so a visit
+that holds a large share of the history is reduced in each task before any
+shuffle.  Operators that keep most rows shuffle them once, by trip and poll or
+by trip run.  "Latest" rows are picked with ``max`` over a struct that lists
+the tie-break order.
 """
 
 from __future__ import annotations
@@ -80,19 +81,16 @@ def prediction_error_by_lead_time(history: DataFrame, bucket_minutes: int = 5) -
     Only rows with a real arrival (not null, not 0) and a positive feed time
     are used, and rows equal but for the load time count once.  The final
     arrival of a visit is the one with the greatest feed time (then load time,
-    then arrival).  The join back to the visit's final is a sort-merge join on
-    the visit key, whose skewed partitions AQE splits.
+    then arrival).  One shuffle by trip run serves all steps, and keeps rows
+    that differ little side by side.
     """
     used = (history
             .where(F.col("arrival_time").isNotNull() & (F.col("arrival_time") != 0)
                    & (F.col("feed_timestamp") > 0))
+            .repartition("trip_id", "start_date")
             .groupBy(*FEED_COLUMNS).agg(F.max("ingested_at").alias("ingested_at")))
-    finals = used.groupBy(*VISIT_KEYS).agg(
-        F.max(F.struct("feed_timestamp", "ingested_at", "arrival_time"))["arrival_time"]
-        .alias("final_arrival"))
-    # One row per visit grows with the history, so it is never broadcast.
-    joined = used.select(*VISIT_KEYS, "feed_timestamp", "arrival_time").join(
-        finals.hint("merge"), VISIT_KEYS)
+    final = F.max(F.struct("feed_timestamp", "ingested_at", "arrival_time")).over(Window.partitionBy(*VISIT_KEYS))
+    joined = used.select("feed_timestamp", "arrival_time", final["arrival_time"].alias("final_arrival"))
     lead = F.col("final_arrival") - F.col("feed_timestamp")
     error = F.col("arrival_time") - F.col("final_arrival")
     width = bucket_minutes * 60

@@ -1,5 +1,6 @@
 """Small hand-built cases for history operators, under several session zones."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -54,3 +55,15 @@ def test_predictions_per_visit_spread_ignores_zero(spark):
     r = history.predictions_per_visit(spark.createDataFrame(rows, TRIP_UPDATES)).first()
     assert (r.predictions, r.polls, r.first_feed_timestamp, r.last_feed_timestamp,
             r.arrival_spread_seconds) == (4, 3, 1, 3, 20)
+
+
+def _shuffles(df):
+    """The columns by which each shuffle of a plan spreads its rows."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [re.sub(r"#\d+L?", "", found) for found in re.findall(r"hashpartitioning\((.*), \d+\)", plan)]
+
+
+def test_lead_time_error_shuffles_the_history_once(spark):
+    updates = spark.createDataFrame([row()], TRIP_UPDATES)
+    assert [s for s in _shuffles(history.prediction_error_by_lead_time(updates)) if "trip_id" in s] == [
+        "trip_id, start_date"]
