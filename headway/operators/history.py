@@ -22,6 +22,16 @@ _LATEST_ORDER = ["feed_timestamp", "ingested_at"] + [
 ]
 
 
+def _by_poll(history: DataFrame) -> DataFrame:
+    """The history with each trip's rows of one poll in the same partition.
+
+    These rows arrive together and differ little, so they stay side by side and take far
+    less room in a shuffle than rows spread by all their columns. Grouping by any columns
+    that include these three needs no other shuffle.
+    """
+    return history.select(*HISTORY_COLUMNS).repartition("trip_id", "start_date", "feed_timestamp")
+
+
 def repeated_history_rows(history: DataFrame) -> DataFrame:
     """Each distinct 13-column row stored more than once, with its number of copies."""
     return (history.groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
@@ -35,7 +45,7 @@ def deduplicated_history(history: DataFrame) -> DataFrame:
 
 def reloaded_predictions(history: DataFrame) -> DataFrame:
     """Feed rows stored under more than one load time."""
-    per_load = history.groupBy(*FEED_COLUMNS, "ingested_at").agg(F.count(F.lit(1)).alias("n"))
+    per_load = _by_poll(history).groupBy(*FEED_COLUMNS, "ingested_at").agg(F.count(F.lit(1)).alias("n"))
     return (per_load.groupBy(*FEED_COLUMNS).agg(
         F.count(F.lit(1)).alias("loads"),
         F.sum("n").alias("stored_rows"),
