@@ -40,7 +40,7 @@ def repeated_history_rows(history: DataFrame) -> DataFrame:
 
 def deduplicated_history(history: DataFrame) -> DataFrame:
     """Every distinct 13-column row exactly once; rows differing only in load time stay."""
-    return history.select(*HISTORY_COLUMNS).distinct()
+    return _by_poll(history).distinct()
 
 
 def reloaded_predictions(history: DataFrame) -> DataFrame:

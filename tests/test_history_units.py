@@ -63,6 +63,11 @@ def _shuffles(df):
     return [re.sub(r"#\d+L?", "", found) for found in re.findall(r"hashpartitioning\((.*), \d+\)", plan)]
 
 
+def test_deduplication_keeps_the_rows_of_a_poll_together(spark):
+    updates = spark.createDataFrame([row()], TRIP_UPDATES)
+    assert _shuffles(history.deduplicated_history(updates)) == ["trip_id, start_date, feed_timestamp"]
+
+
 def test_reloaded_predictions_shuffle_the_history_once(spark):
     updates = spark.createDataFrame([row()], TRIP_UPDATES)
     assert _shuffles(history.reloaded_predictions(updates)) == ["trip_id, start_date, feed_timestamp"]
