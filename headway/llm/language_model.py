@@ -14,7 +14,6 @@ texts, and after each round the copies are averaged.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from headway.llm.averaging import changes, learn_from
 from headway.llm.shared import byte_slices, remainder_is, stored, text_bytes
 from headway.llm.words import Words
 
@@ -33,7 +33,6 @@ DIMENSIONS = 24
 ROUNDS = 3
 NOISE = 48
 SLICE = 2 << 20
-_BLOCK = 4096  # rows of a table that travel together
 _ROWS = 512  # tokens scored at once, few enough for a processor's cache
 _LEVELS_PER_DOUBLING = 16
 
@@ -213,43 +212,6 @@ class LogBilinearModel:
         return [self.vector, self.target, self.weight]
 
 
-def _changes(model: LogBilinearModel, old: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Blocks of rows of each table: how far they moved, and how much was learnt about each row as its weight."""
-    for t, (new, was) in enumerate(zip(model.tables(), old)):
-        for a in range(0, len(new), _BLOCK):
-            change = new[a:a + _BLOCK] - was[a:a + _BLOCK]
-            weight = change[:, -1].copy()
-            change[:, -1] = np.sqrt(weight)
-            if weight.any():
-                yield _block(t, a, change, weight)
-
-
-def _block(table: int, start: int, change: np.ndarray, weight: np.ndarray) -> pa.RecordBatch:
-    """One row of a few hundred KB: changes in 16 bits, and the logarithm of each weight."""
-    with np.errstate(divide="ignore"):
-        packed = np.c_[change, np.log2(weight)].astype(np.float16)
-    return pa.RecordBatch.from_arrays([pa.array([table], pa.int32()), pa.array([start], pa.int32()),
-                                       pa.array([packed.tobytes()], pa.binary())], ["table", "start", "block"])
-
-
-def _unpacked(block: bytes, rows: int) -> tuple[np.ndarray, np.ndarray]:
-    values = np.frombuffer(block, np.float16).reshape(rows, -1).astype(np.float32)
-    return values[:, :-1], np.exp2(values[:, -1:])
-
-
-def _averaged(batches, sizes: list[int]):
-    """Weighted means of the blocks of the same rows; at most one whole network is held."""
-    sums = {}
-    for batch in batches:
-        for table, start, block in zip(*(c.to_pylist() for c in batch.columns)):
-            change, weight = _unpacked(block, min(_BLOCK, sizes[table] - start))
-            total = sums.setdefault((table, start), [np.zeros_like(change), np.zeros_like(weight)])
-            total[0] += change * weight
-            total[1] += weight
-    for (table, start), (change, weight) in sums.items():
-        yield _block(table, start, change / np.maximum(weight, 1e-12), weight)
-
-
 def trained(docs: DataFrame, vocabulary: Vocabulary) -> LogBilinearModel:
     """A network that learnt from every token of ``docs`` (text), in ROUNDS rounds of different texts."""
     context = docs.sparkSession.sparkContext
@@ -257,7 +219,6 @@ def trained(docs: DataFrame, vocabulary: Vocabulary) -> LogBilinearModel:
     texts = docs.select(text_bytes(F.col("text")).alias("text"), F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)).alias("turn"))
     # One long task for each core, since every task sends a whole network. A lost one repeats its share of a round.
     texts = texts.coalesce(context.defaultParallelism)
-    sizes = [len(t) for t in model.tables()]
     for turn in range(ROUNDS):
         shared = context.broadcast(model)
 
@@ -270,16 +231,9 @@ def trained(docs: DataFrame, vocabulary: Vocabulary) -> LogBilinearModel:
             for part in byte_slices(batches, most=SLICE):
                 words = Words.of(part.column("text").to_pylist())
                 own.fit(vocabulary_tokens(own.vocabulary, words), rng)
-            yield from _changes(own, old)
-
-        blocks = "table int, start int, block binary"
-        found = (texts.where(F.col("turn") == turn).select("text").mapInArrow(run, blocks)
-                 .repartition("table", "start").mapInArrow(lambda b: _averaged(b, sizes), blocks).toArrow())
-        for table, start, block in zip(*(c.to_pylist() for c in found.columns)):
-            rows = model.tables()[table][start:start + _BLOCK]
-            change = _unpacked(block, len(rows))[0]
-            change[:, -1] **= 2
-            rows += change
+            yield from changes(own, old)
+
+        learn_from(model, texts.where(F.col("turn") == turn).select("text"), run)
         shared.unpersist()
     return model
 

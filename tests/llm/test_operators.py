@@ -264,6 +264,21 @@ def test_classifiers_tell_held_out_texts_apart(spark):
         assert len(got) == 150 and np.mean([got[r[0]] == r[truth] for r in rows if r[0] in got]) > 0.9
 
 
+def test_toxicity_learns_from_every_labelled_text(spark, monkeypatch):
+    df = spark.range(15_000).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.expr(
+        "concat('word', id % 7)").alias("text"), F.expr("int(id % 5 = 0)").alias("toxic"))
+    seen, train = [], toxicity.trained
+
+    def trained(texts, number):
+        seen.append((texts.count(), number))
+        return train(texts.limit(100), 20_000)
+
+    monkeypatch.setattr(toxicity, "trained", trained)
+    toxicity.learn(df, df, F.lit(True))
+    kept = df.where(F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(4)) != 3).count()
+    assert seen == [(kept, kept)] and kept > 11_000
+
+
 def test_operators_take_empty_tables(spark, docs):
     none, labels = docs.limit(0), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     held = F.lit(False)
