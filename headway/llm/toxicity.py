@@ -255,15 +255,24 @@ def trained(texts: DataFrame, number: int) -> ConvolutionalModel:
     return model
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, may_learn: Column) -> DataFrame:
+    """Texts to learn from, one row each: lang, text, toxic (0 or 1), and back, true for a quarter kept for calibration.
+
+    Labels grow with the texts, so both are dealt by id whatever their size; texts that may not be learnt from stay behind.
+    """
+    known = labels.where(may_learn & F.col("toxic").isin(0, 1)).select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    texts = docs.where(may_learn).select("doc_id", "lang", text_bytes(F.col("text")).alias("text"))
+    return texts.join(known.hint("merge"), "doc_id").select(
+        "lang", "text", F.col("toxic").cast("int").alias("toxic"),
+        (F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(4)) == 3).alias("back"))
+
+
 def learn(docs: DataFrame, labels: DataFrame, may_learn: Column):
     """Fits the network on all texts labelled toxic or not, but for a quarter that calibrates scores and thresholds.
 
     Returns the model and thresholds by language; (None, {}) unless there are texts of both kinds.
     """
-    known = labels.where(may_learn & F.col("toxic").isin(0, 1)).select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    rows = stored(docs.select("doc_id", "lang", text_bytes(F.col("text")).alias("text")).join(known, "doc_id").select(
-        "lang", "text", F.col("toxic").cast("int").alias("toxic"),
-        (F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(4)) == 3).alias("back")))
+    rows = stored(labelled_texts(docs, labels, may_learn))
     counts = {(r.back, r.toxic): r["count"] for r in rows.groupBy("back", "toxic").count().collect()}
     if len({toxic for _, toxic in counts}) < 2:
         return None, {}

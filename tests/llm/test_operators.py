@@ -279,6 +279,15 @@ def test_toxicity_learns_from_every_labelled_text(spark, monkeypatch):
     assert seen == [(kept, kept)] and kept > 11_000
 
 
+def test_toxicity_deals_few_labels_like_many(spark):
+    df = spark.range(40).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.lit("word").alias("text"),
+                                F.expr("int(id % 5)").alias("toxic"))
+    rows = toxicity.labelled_texts(df, df.unionByName(df), F.col("doc_id") % 4 != 2)
+    assert sorted(r.toxic for r in rows.collect()) == sorted(i % 5 for i in range(40) if i % 4 != 2 and i % 5 < 2)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_operators_take_empty_tables(spark, docs):
     none, labels = docs.limit(0), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     held = F.lit(False)
